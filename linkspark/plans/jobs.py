@@ -16,6 +16,7 @@ from linkspark.graph import load_graph, read_table
 from linkspark.operators import (classify, degrees, inventory, profile, repurpose, sketches,
                                  similarity, algorithms, feed)
 from linkspark.session import work_path
+from linkspark.sources import store
 
 # Parameters of the standard reports.
 TOP_K = 5
@@ -245,3 +246,36 @@ def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return classify.compare_classifiers(_records(spark, folder), work_path(spark, "models"))
+
+
+# Graph store.
+def load_nodes_store(spark: SparkSession, folder: str) -> DataFrame:
+    stored, _quarantine, _report = store.load_nodes(load_graph(spark, folder).nodes,
+                                                    work_path(spark, "node_store"))
+    return stored.select("id", "name", "kind")
+
+
+def load_edges_store(spark: SparkSession, folder: str) -> DataFrame:
+    stored, _report = store.load_edges(_edges(spark, folder), work_path(spark, "edge_store"))
+    return stored.select("source", "metaedge", "target")
+
+
+def import_graph(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_path(spark, "graph_store")
+    report = store.import_graph(load_graph(spark, folder), path)
+    return store.read_store_edges(spark, path, report.version)
+
+
+def resume_edge_import(spark: SparkSession, folder: str) -> DataFrame:
+    return store.resume_edge_import(load_graph(spark, folder), work_path(spark, "batched_import"))
+
+
+def layout_edges_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return store.layout_edges_for_lookup(_edges(spark, folder), work_path(spark, "edge_layout"))
+
+
+def upsert_edges_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_path(spark, "distinct_edges")
+    store.init_distinct_edges(_edges(spark, folder), path)
+    store.upsert_edges(read_table(spark, folder, "edge_feed"), path)
+    return store.read_distinct_edges(spark, path)
