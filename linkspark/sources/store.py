@@ -153,7 +153,7 @@ def current_version(spark: SparkSession, store: str) -> str | None:
     """The newest version folder of ``store`` whose write finished."""
     done = [name for name in list_children(spark, store)
             if name.startswith("v=") and path_exists(spark, f"{store}/{name}/{VERSION_MARKER}")]
-    return max(done) if done else None
+    return max(done)[len("v="):] if done else None
 
 
 def import_graph(graph: Graph, store: str) -> ImportReport:
