@@ -113,8 +113,8 @@ def code_kinds(metaedge_col: str = "metaedge") -> tuple:
     runs = F.regexp_extract_all(F.col(metaedge_col), F.lit("[A-Z]+"), 0)
     abbreviations = _abbreviation_map()
     known = (F.size(runs) >= 2) & F.forall(runs, lambda r: F.map_contains_key(abbreviations, r))
-    source_kind = F.element_at(abbreviations, F.element_at(runs, 1))
-    target_kind = F.element_at(abbreviations, F.element_at(runs, -1))
+    source_kind = F.try_element_at(abbreviations, F.try_element_at(runs, F.lit(1)))
+    target_kind = F.try_element_at(abbreviations, F.try_element_at(runs, F.lit(-1)))
     return known, source_kind, target_kind
 
 
@@ -213,6 +213,30 @@ SELECT split_part(source, '::', 1) AS source_kind, metaedge, split_part(target,
 FROM bio_edges GROUP BY 1, 2, 3
 """
 
+EDGE_TYPE_VIOLATIONS_SQL = """
+WITH k AS (SELECT * FROM (VALUES ('C', 'Compound'), ('D', 'Disease'), ('G', 'Gene'), ('A', 'Anatomy'),
+                                 ('BP', 'Biological Process'), ('PW', 'Pathway'), ('MF', 'Molecular Function'),
+                                 ('CC', 'Cellular Component'), ('SE', 'Side Effect'), ('S', 'Symptom'),
+                                 ('PC', 'Pharmacologic Class')) t(abbr, kind)),
+nk AS (SELECT id, coalesce(list(kind) FILTER (WHERE kind IS NOT NULL), []) AS kinds FROM bio_nodes GROUP BY id),
+e AS (SELECT e.*, regexp_extract_all(e.metaedge, '[A-Z]+') AS runs, s.kinds AS sk, t.kinds AS tk
+      FROM bio_edges e LEFT JOIN nk s ON s.id = e.source LEFT JOIN nk t ON t.id = e.target
+      WHERE e.metaedge IS NOT NULL),
+c AS (SELECT *, len(runs) >= 2 AND len(list_filter(runs, lambda r: NOT list_contains(['C', 'D', 'G', 'A', 'BP', 'PW', 'MF', 'CC', 'SE', 'S', 'PC'], r))) = 0 AS known,
+             (SELECT kind FROM k WHERE abbr = runs[1]) AS src_kind,
+             (SELECT kind FROM k WHERE abbr = runs[-1]) AS tgt_kind
+      FROM e),
+f AS (SELECT *, sk IS NULL OR coalesce(list_contains(sk, src_kind), false) AS s_ok,
+             tk IS NULL OR coalesce(list_contains(tk, tgt_kind), false) AS t_ok,
+             metaedge = 'DaG' AND (sk IS NULL OR coalesce(list_contains(sk, tgt_kind), false))
+               AND (tk IS NULL OR coalesce(list_contains(tk, src_kind), false)) AS rev_ok
+      FROM c)
+SELECT source, metaedge, target,
+       CASE WHEN NOT known THEN 'unknown_code' WHEN NOT s_ok AND NOT t_ok THEN 'both_kinds'
+            WHEN NOT s_ok THEN 'source_kind' ELSE 'target_kind' END AS problem
+FROM f WHERE NOT known OR NOT (rev_ok OR (s_ok AND t_ok))
+"""
+
 ADJACENCY_LISTS_SQL = """
 SELECT metaedge, target, list_sort(list(source)) AS sources
 FROM bio_edges WHERE metaedge IS NOT NULL GROUP BY metaedge, target

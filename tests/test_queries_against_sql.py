@@ -34,6 +34,7 @@ CASES = {
     "graph_counts": (jobs.graph_counts, inventory.GRAPH_COUNTS_SQL),
     "dedupe_edges": (jobs.dedupe_edges, inventory.DEDUPE_EDGES_SQL),
     "metagraph_summary": (jobs.metagraph_summary, inventory.METAGRAPH_SUMMARY_SQL),
+    "edge_type_violations": (jobs.edge_type_violations, inventory.EDGE_TYPE_VIOLATIONS_SQL),
     "adjacency_lists": (jobs.adjacency_lists, inventory.ADJACENCY_LISTS_SQL),
     "dag_neighbors": (jobs.dag_neighbors, inventory.DAG_NEIGHBORS_SQL),
     "disease_profile": (jobs.disease_profile, profile.DISEASE_PROFILE_SQL),
