@@ -24,43 +24,48 @@ def _links(graph: Graph) -> tuple[DataFrame, DataFrame]:
     return vertices, links
 
 
-def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200,
+def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 200,
              checkpoint_every: int = 5) -> DataFrame:
     """``(id, rank)``: the PageRank fixed point over distinct links between vertices.
 
     Vertices without out-links spread their rank evenly over all vertices, so ranks stay
     positive and sum to 1. Iteration stops once no rank moves by more than ``tol`` of its
-    value (the remaining error is then below ``tol * damping / (1 - damping)``).
+    value (the remaining error is then below ``tol * damping / (1 - damping)``, far under
+    1e-4 relative). The link table is hash-partitioned on its source once and reused;
+    each round is one join, one aggregate and one action that returns both the largest
+    relative change and the rank mass of vertices without out-links.
     """
     spark = graph.nodes.sparkSession
     parts = spark.sparkContext.defaultParallelism
     vertices, links = _links(graph)
-    vertices = cut_lineage(vertices.repartition(parts, "id"))
-    n = vertices.count()
     out_deg = links.groupBy("source").agg(F.count("*").alias("out"))
     weighted = cut_lineage(links.join(out_deg, "source")
                            .select("source", "target", (1.0 / F.col("out")).alias("w"))
                            .repartition(parts, "source"))
-    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank"))
     has_out = out_deg.select(F.col("source").alias("id"), F.lit(True).alias("has_out"))
-    flags = cut_lineage(vertices.join(has_out, "id", "left")
-                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = cut_lineage(ranks)
+    state = cut_lineage(vertices.join(has_out, "id", "left")
+                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+                        .repartition(parts, "id"))
+    stats = state.agg(F.count("*").alias("n"), F.count_if(~F.col("has_out")).alias("d")).first()
+    n = stats["n"]
+    ranks = state.withColumn("rank", F.lit(1.0 / n))
+    dangling = stats["d"] / n
     for i in range(max_iter):
-        dangling = (ranks.join(flags, "id").where(~F.col("has_out"))
-                    .agg(F.sum("rank")).first()[0] or 0.0)
-        contrib = (weighted.join(ranks.withColumnRenamed("id", "source"), "source")
+        contrib = (weighted.join(ranks.select(F.col("id").alias("source"), "rank"), "source")
                    .groupBy("target").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (vertices.join(contrib.withColumnRenamed("target", "id"), "id", "left")
-               .select("id", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        new = (ranks.join(contrib.withColumnRenamed("target", "id"), "id", "left")
+               .select("id", "has_out", F.col("rank").alias("old"),
+                       (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
-        ranks = new
-        if delta is not None and delta < tol:
+        step = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                       F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))
+                       .alias("dangling")).first()
+        ranks = new.drop("old")
+        dangling = step["dangling"] or 0.0
+        if step["delta"] is not None and step["delta"] < tol:
             break
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def _star_round(pairs: DataFrame) -> DataFrame:

@@ -136,20 +136,22 @@ def new_repurposing_pairs(edges: DataFrame, added: DataFrame) -> DataFrame:
                     .alias("change")))
 
 
-def approx_repurposing_pair_count(edges: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_repurposing_pair_count(edges: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated numbers of repurposing pairs and candidate compounds, without a final distinct.
 
-    The pair bag after the anti-join feeds two HyperLogLog++ sketches that merge map-side,
-    so no shuffle of distinct pairs is needed; the relative standard deviation ``rsd``
-    keeps both estimates well inside 2% of the exact counts.
+    The pair bag after the anti-join feeds two HyperLogLog sketches (Apache DataSketches,
+    ``2**lg_k`` buckets, relative standard error about ``1.04 / 2**(lg_k / 2)``, 0.4% at
+    the default) that merge map-side, so no shuffle of distinct pairs is needed. A pair
+    enters its sketch as the 64-bit hash of its two ids.
     """
     reach = opposing_regulation(edges).select("compound", "anatomy").distinct()
     pairs = reach.join(localizations(edges), "anatomy").select("compound", "disease")
     pairs = exclude_treated(pairs, edges)
     return pairs.agg(
-        F.approx_count_distinct(F.struct("compound", "disease"), rsd).cast("bigint")
-        .alias("pairs_estimate"),
-        F.approx_count_distinct("compound", rsd).cast("bigint").alias("compounds_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("compound", "disease"), lg_k))
+        .cast("bigint").alias("pairs_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("compound", lg_k)).cast("bigint")
+        .alias("compounds_estimate"))
 
 
 # DuckDB statements over views named after the tables, stating what each query returns.

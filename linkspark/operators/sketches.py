@@ -1,6 +1,6 @@
 """Approximate summaries of the edge bag with mergeable sketches.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile summary
+HyperLogLog (Apache DataSketches, ``hll_sketch_agg``) and the Greenwald-Khanna quantile summary
 (``percentile_approx``) are aggregated map-side and merged, so a metaedge holding a third
 of all rows costs one small sketch per task rather than a shuffle of its ids.
 """
@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_neighbors(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and estimated distinct sources and targets per metaedge (error well within 5%)."""
+def approx_distinct_neighbors(edges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact rows and estimated distinct sources and targets per metaedge.
+
+    With ``2**14`` buckets the relative standard error is about 0.8%, so the 5% bound
+    is more than six standard errors away.
+    """
+    def estimate(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+
     return (edges.where(F.col("metaedge").isNotNull()).groupBy("metaedge")
-            .agg(F.count("*").alias("rows"),
-                 F.approx_count_distinct("source", rsd).cast("bigint").alias("sources_estimate"),
-                 F.approx_count_distinct("target", rsd).cast("bigint").alias("targets_estimate")))
+            .agg(F.count("*").alias("rows"), estimate("source").alias("sources_estimate"),
+                 estimate("target").alias("targets_estimate")))
 
 
 def approx_degree_quantiles(edges: DataFrame, accuracy: int = 10000) -> DataFrame:
