@@ -148,6 +148,17 @@ def training_sets(df: DataFrame) -> tuple[DataFrame, DataFrame]:
             rows.where(F.col("split") == "test").drop("split"))
 
 
+def spread(train: DataFrame) -> DataFrame:
+    """Hash-partition the training rows on their id over all cores, and cache them.
+
+    Tree fitting makes many passes over the training set; spreading it lets every pass
+    use every core (a small export is often a single file and a single partition), and
+    hashing on the id keeps the partitioning, hence a seeded fit, reproducible.
+    """
+    parts = train.sparkSession.sparkContext.defaultParallelism
+    return train.repartition(parts, "id").persist()
+
+
 def random_forest(num_trees: int = 100, seed: int = SEED) -> RandomForestClassifier:
     """100 trees, depth 5, 32 bins, Gini, bootstrap samples, square-root feature subsets."""
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
@@ -171,7 +182,7 @@ def predict(model, test: DataFrame) -> DataFrame:
 def fit_and_predict(estimator, df: DataFrame, model_path: str | None = None):
     """Fit ``estimator`` on the train side, optionally save the model, and score the test side."""
     train, test = training_sets(df)
-    train = train.persist()
+    train = spread(train)
     try:
         model = estimator.fit(train)
     finally:
@@ -191,7 +202,7 @@ def compare_classifiers(df: DataFrame, model_root: str | None = None,
                         num_trees: int = 100, max_iter: int = 100) -> DataFrame:
     """Both ensembles trained on one split; per model, its test metrics rounded to 4 decimals."""
     train, test = training_sets(df)
-    train = train.persist()
+    train = spread(train)
     results = []
     try:
         for name, est in (("random_forest", random_forest(num_trees)),
