@@ -7,7 +7,7 @@ same edge and observation time and was sent first (smaller ``sent_at``, then sma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.operators.ordering import running_max_before
@@ -19,11 +19,14 @@ LATE_SECONDS = 3600
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The feed without resends: of each group of equal deliveries, the first sent.
 
-    Resends share the whole key, so the window partitions stay as small as the number
-    of copies of one delivery.
+    The first row is the minimum of ``(sent_at, delivery_id, ...)`` per resend key, an
+    aggregate that combines map-side, so even a key delivered millions of times leaves
+    each task as a single row.
     """
-    w = Window.partitionBy(*RESEND_KEY).orderBy("sent_at", "delivery_id")
-    return feed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    rest = [c for c in feed.columns if c not in RESEND_KEY and c not in ("sent_at", "delivery_id")]
+    first = F.min(F.struct("sent_at", "delivery_id", *rest)).alias("_first")
+    return (feed.groupBy(*RESEND_KEY).agg(first)
+            .select(*RESEND_KEY, "_first.*").select(*feed.columns))
 
 
 def feed_batch_audit(feed: DataFrame) -> DataFrame:

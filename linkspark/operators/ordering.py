@@ -18,14 +18,21 @@ from linkspark.session import cut_lineage
 _PART = "_range_part"
 
 
+_TIE = "_range_tie"
+
+
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Range-partition ``df`` on ``order`` and tag each row with its range number.
 
-    The tagged rows are checkpointed so that every later use sees the same ranges, even
-    when a task is re-run after an executor is lost.
+    A row id is added as the last sort key, so that many rows with equal keys (copies)
+    still spread over several ranges instead of landing in one. The tagged rows are
+    checkpointed so that every later use sees the same ranges and ids, even when a task
+    is re-run after an executor is lost.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    tagged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    tagged = (df.withColumn(_TIE, F.monotonically_increasing_id())
+              .repartitionByRange(n, *order, F.col(_TIE))
+              .withColumn(_PART, F.spark_partition_id()))
     return cut_lineage(tagged)
 
 
@@ -34,7 +41,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None =
     """Add ``position`` (1..N without gaps, in ``order``) and ``total`` (N) to every row."""
     tagged = _ranged(df, order, partitions)
     local = tagged.withColumn("_local", F.row_number().over(
-        Window.partitionBy(_PART).orderBy(*order)))
+        Window.partitionBy(_PART).orderBy(*order, F.col(_TIE))))
     sizes = tagged.groupBy(_PART).agg(F.count("*").alias("_size"))
     offsets = sizes.select(
         _PART,
@@ -45,7 +52,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None =
             .withColumn(position, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
                         .cast("bigint"))
             .withColumn(total, F.col(total).cast("bigint"))
-            .drop(_PART, "_local", "_offset")
+            .drop(_PART, _TIE, "_local", "_offset")
             .orderBy(position))
 
 
@@ -58,11 +65,11 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[Column], out:
     """
     tagged = _ranged(df, order, partitions)
     within = tagged.withColumn("_within", F.max(value).over(
-        Window.partitionBy(_PART).orderBy(*order)
+        Window.partitionBy(_PART).orderBy(*order, F.col(_TIE))
         .rowsBetween(Window.unboundedPreceding, -1)))
     maxima = tagged.groupBy(_PART).agg(F.max(value).alias("_part_max"))
     before = maxima.select(_PART, F.max("_part_max").over(
         Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     return (within.join(F.broadcast(before), _PART)
             .withColumn(out, F.greatest("_within", "_before"))
-            .drop(_PART, "_within", "_before"))
+            .drop(_PART, _TIE, "_within", "_before"))
