@@ -18,13 +18,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED = 42
-
+from linkspark.functions.columns import encode_label, split_side
 
-def encode_label(col: Column | str = "diagnosis", positive: str = "M") -> Column:
-    """1 for exactly ``positive``, 0 for anything else, null included."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c == positive, F.lit(1)).otherwise(F.lit(0)).cast("int")
+SEED = 42
 
 
 def feature_columns(df: DataFrame, exclude: Sequence[str] = ("id", "diagnosis")) -> list[str]:
@@ -57,14 +53,6 @@ def assemble_features(df: DataFrame, features: Sequence[str] | None = None) -> A
     return Assembled(rows, quarantine)
 
 
-def split_side(id_col: Column | str = "id", seed: int = SEED, test_percent: int = 20) -> Column:
-    """``'test'`` or ``'train'`` from the first eight hex digits of ``md5('<seed>:<id>')``."""
-    c = F.col(id_col) if isinstance(id_col, str) else id_col
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), c.cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.when(F.pmod(h, F.lit(100)) >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
-
-
 def keyed_split(df: DataFrame) -> DataFrame:
     """``(id, split)`` for every row, repeats included."""
     return df.select("id", split_side().alias("split"))

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkspark.graph import COMPOUND, DISEASE, GENE, Graph, id_prefix
+from linkspark.functions.columns import id_prefix
+from linkspark.graph import COMPOUND, DISEASE, GENE, Graph
 
 
 def _contains(col: str, text: str):

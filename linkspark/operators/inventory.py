@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkspark.graph import ASSOCIATES, KIND_ABBREVIATIONS, Graph, id_kind
+from linkspark.functions.columns import id_kind
+from linkspark.graph import ASSOCIATES, KIND_ABBREVIATIONS, Graph
 
 
 def nodes_per_kind(nodes: DataFrame) -> DataFrame:

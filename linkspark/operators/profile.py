@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkspark.functions.columns import format_list, strip_lower, utc_date
 from linkspark.graph import (ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, LOCALIZES, TREATS,
                              Graph)
 
@@ -78,12 +79,6 @@ def disease_profile_typed(graph: Graph) -> DataFrame:
     return disease_profile(graph, typed=True)
 
 
-def format_list(c: Column | str) -> Column:
-    """Join a list of names with ``', '``; an empty or null list gives the text ``None``."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(F.size(col) > 0, F.array_join(col, ", ")).otherwise(F.lit("None"))
-
-
 def profile_report_lines(graph: Graph) -> DataFrame:
     """The document-semantics profiles rendered as report text."""
     prof = disease_profile(graph)
@@ -117,10 +112,6 @@ def answer_profile_requests_typed(graph: Graph, requests: DataFrame) -> DataFram
     return answer_profile_requests(graph, requests, typed=True)
 
 
-def _strip_lower(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
 def classify_profile_requests(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     """Status of each typed disease id: ``null``, ``disease``, ``other_kind``, ``fixable`` or ``unknown``.
 
@@ -130,10 +121,10 @@ def classify_profile_requests(nodes: DataFrame, requests: DataFrame) -> DataFram
     exact = nodes.groupBy(F.col("id").alias("disease_id")).agg(
         F.max(F.coalesce(F.col("kind") == DISEASE, F.lit(False))).alias("_is_disease"))
     folded = (nodes.where(F.col("kind") == DISEASE).select("id").distinct()
-              .groupBy(_strip_lower(F.col("id")).alias("_key"))
+              .groupBy(strip_lower(F.col("id")).alias("_key"))
               .agg(F.count("*").alias("_ids"), F.min("id").alias("_fixed")))
     req = (requests.select("request_id", "disease_id")
-           .withColumn("_key", _strip_lower(F.col("disease_id"))))
+           .withColumn("_key", strip_lower(F.col("disease_id"))))
     joined = req.join(exact, "disease_id", "left").join(folded, "_key", "left")
     status = (F.when(F.col("disease_id").isNull(), F.lit("null"))
               .when(F.col("_is_disease"), F.lit("disease"))
@@ -146,7 +137,7 @@ def classify_profile_requests(nodes: DataFrame, requests: DataFrame) -> DataFram
 
 def daily_request_counts(requests: DataFrame) -> DataFrame:
     """Distinct submissions ``(disease_id, asked_at)`` per UTC day and id as typed."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("asked_at") / 86400).cast("int"))
+    day = utc_date("asked_at")
     return (requests.select("disease_id", "asked_at").distinct()
             .groupBy(day.alias("day"), "disease_id").agg(F.count("*").alias("requests")))
 
