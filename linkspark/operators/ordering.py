@@ -37,8 +37,13 @@ def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
-                position: str = "position", total: str = "total") -> DataFrame:
-    """Add ``position`` (1..N without gaps, in ``order``) and ``total`` (N) to every row."""
+                position: str = "position", total: str = "total",
+                sort: bool = True) -> DataFrame:
+    """Add ``position`` (1..N without gaps, in ``order``) and ``total`` (N) to every row.
+
+    With ``sort`` false the rows are returned in range order without a final sort, for
+    callers that only need the numbers (for example to cut batches).
+    """
     tagged = _ranged(df, order, partitions)
     local = tagged.withColumn("_local", F.row_number().over(
         Window.partitionBy(_PART).orderBy(*order, F.col(_TIE))))
@@ -48,12 +53,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None =
         (F.sum("_size").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
         F.sum("_size").over(Window.partitionBy()).alias(total))
-    return (local.join(F.broadcast(offsets), _PART)
-            .withColumn(position, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-                        .cast("bigint"))
-            .withColumn(total, F.col(total).cast("bigint"))
-            .drop(_PART, _TIE, "_local", "_offset")
-            .orderBy(position))
+    numbered = (local.join(F.broadcast(offsets), _PART)
+                .withColumn(position, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
+                            .cast("bigint"))
+                .withColumn(total, F.col(total).cast("bigint"))
+                .drop(_PART, _TIE, "_local", "_offset"))
+    return numbered.orderBy(position) if sort else numbered
 
 
 def running_max_before(df: DataFrame, value: str, order: Sequence[Column], out: str,

@@ -219,7 +219,7 @@ def _plan_batches(edges: DataFrame, plan_path: str, batch_rows: int) -> None:
 
     order = [F.col("source").asc_nulls_first(), F.col("metaedge").asc_nulls_first(),
              F.col("target").asc_nulls_first()]
-    numbered = number_rows(edges.select("source", "metaedge", "target"), order)
+    numbered = number_rows(edges.select("source", "metaedge", "target"), order, sort=False)
     (numbered.withColumn("batch", ((F.col("position") - 1) / batch_rows).cast("bigint"))
      .drop("total").write.partitionBy("batch").parquet(plan_path))
 

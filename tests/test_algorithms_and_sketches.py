@@ -139,3 +139,34 @@ def test_approx_pair_count_close_to_exact(spark, sf001):
     est = repurpose.approx_repurposing_pair_count(g.edges).first()
     assert abs(est.pairs_estimate - exact_pairs) <= 0.02 * exact_pairs
     assert abs(est.compounds_estimate - exact_compounds) <= 0.02 * exact_compounds
+
+
+def test_approx_similarity_bounds_on_generated_families(spark):
+    import random
+    rnd = random.Random(5)
+    sets = {}
+    # Made-up families: members share a core of genes and differ by a few private ones,
+    # so pair similarities spread from about 0.2 to 1.0.
+    for fam in range(12):
+        core = [f"f{fam}g{i}" for i in range(rnd.randint(6, 20))]
+        for m in range(6):
+            keep = [g for g in core if rnd.random() < 0.85]
+            extra = [f"f{fam}m{m}x{i}" for i in range(rnd.randint(0, 6))]
+            sets[f"Compound::f{fam}m{m}"] = set(keep + extra + ["hub"])
+    rows = [(c, "CuG", f"Gene::{g}") for c, genes in sets.items() for g in genes]
+    edges = spark.createDataFrame(rows, "source string, metaedge string, target string")
+
+    def jac(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+    names = sorted(sets)
+    exact = {(a, b) for i, a in enumerate(names) for b in names[i + 1:]
+             if len(sets[a] & sets[b]) >= 2 and jac(a, b) >= 0.6}
+    approx = {(r.compound_a, r.compound_b): r.jaccard_estimate
+              for r in similarity.similar_compounds_approx(edges).collect()}
+    assert len(exact) > 20
+    assert len(exact & set(approx)) >= 0.9 * len(exact)
+    assert all(jac(a, b) >= 0.3 for a, b in approx)
+    close = sum(abs(e - jac(a, b)) <= 0.1 for (a, b), e in approx.items())
+    assert close >= 0.95 * len(approx)
+    assert all(a < b for a, b in approx)
