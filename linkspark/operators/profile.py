@@ -108,6 +108,31 @@ def answer_profile_requests(graph: Graph, requests: DataFrame, typed: bool = Fal
                     "disease", *ROLES))
 
 
+def profile_index(graph: Graph, typed: bool = False) -> DataFrame:
+    """The answer rows for every id that can be asked for: ``(disease_id, found, disease, lists)``.
+
+    One row per distinct ``(id, name)`` of the nodes (of Disease nodes under typed
+    semantics), with the same lists as :func:`answer_profile_requests`. Built once and
+    stored, it turns answering a stream of requests into a keyed lookup join.
+    """
+    nodes = graph.nodes if not typed else graph.nodes.where(F.col("kind") == DISEASE)
+    names = nodes.select(F.col("id").alias("disease_id"), F.col("name").alias("disease")).distinct()
+    anchors = names.select(F.col("disease_id").alias("anchor")).distinct()
+    lists = _profile_lists(graph, anchors, typed).withColumnRenamed("anchor", "disease_id")
+    return (names.join(lists, "disease_id", "left")
+            .select("disease_id", F.lit(True).alias("found"), "disease",
+                    *[_empty_if_null(r) for r in ROLES]))
+
+
+def answer_from_index(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer requests by looking their ids up in a stored :func:`profile_index`."""
+    return (requests.select("request_id", "disease_id")
+            .join(index, "disease_id", "left")
+            .select("request_id", "disease_id",
+                    F.coalesce("found", F.lit(False)).alias("found"),
+                    "disease", *ROLES))
+
+
 def answer_profile_requests_typed(graph: Graph, requests: DataFrame) -> DataFrame:
     return answer_profile_requests(graph, requests, typed=True)
 
@@ -172,8 +197,25 @@ FROM d LEFT JOIN l ON l.anchor = d.id
 """
 
 
+def _answer_sql(typed: bool) -> str:
+    lists = _profile_sql(typed).split("d AS (")[0].rstrip().rstrip(",")
+    names = ("SELECT DISTINCT id, name FROM bio_nodes WHERE kind = 'Disease'" if typed
+             else "SELECT DISTINCT id, name FROM bio_nodes")
+    return f"""
+{lists},
+m AS ({names})
+SELECT r.request_id, r.disease_id, m.id IS NOT NULL AS found, m.name AS disease,
+       CASE WHEN m.id IS NOT NULL THEN coalesce(l.drugs, []) END AS drugs,
+       CASE WHEN m.id IS NOT NULL THEN coalesce(l.genes, []) END AS genes,
+       CASE WHEN m.id IS NOT NULL THEN coalesce(l.locations, []) END AS locations
+FROM profile_requests r LEFT JOIN m ON m.id = r.disease_id LEFT JOIN l ON l.anchor = m.id
+"""
+
+
 DISEASE_PROFILE_SQL = _profile_sql(False)
 DISEASE_PROFILE_TYPED_SQL = _profile_sql(True)
+ANSWER_PROFILE_REQUESTS_SQL = _answer_sql(False)
+ANSWER_PROFILE_REQUESTS_TYPED_SQL = _answer_sql(True)
 
 PROFILE_REPORT_LINES_SQL = f"""
 SELECT id, disease,

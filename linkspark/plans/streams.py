@@ -61,7 +61,7 @@ def answer_profile_requests_stream(spark: SparkSession, folder: str) -> DataFram
     root = work_path(spark, "request_answers")
     stream = request_streams.request_stream(spark, folder, "profile_requests.parquet")
     q = request_streams.answer_requests(stream, load_graph(spark, folder), f"{root}/out",
-                                        f"{root}/checkpoint")
+                                        f"{root}/checkpoint", f"{root}/index")
     q.awaitTermination()
     return request_streams.read_answers(spark, f"{root}/out")
 

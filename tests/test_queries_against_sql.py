@@ -40,6 +40,11 @@ CASES = {
     "disease_profile": (jobs.disease_profile, profile.DISEASE_PROFILE_SQL),
     "disease_profile_typed": (jobs.disease_profile_typed, profile.DISEASE_PROFILE_TYPED_SQL),
     "profile_report_lines": (jobs.profile_report_lines, profile.PROFILE_REPORT_LINES_SQL),
+    "answer_profile_requests": (jobs.answer_profile_requests, profile.ANSWER_PROFILE_REQUESTS_SQL),
+    "answer_profile_requests_typed": (jobs.answer_profile_requests_typed,
+                                      profile.ANSWER_PROFILE_REQUESTS_TYPED_SQL),
+    "answer_profile_requests_stream": (streams.answer_profile_requests_stream,
+                                       profile.ANSWER_PROFILE_REQUESTS_SQL),
     "classify_profile_requests": (jobs.classify_profile_requests,
                                   profile.CLASSIFY_PROFILE_REQUESTS_SQL),
     "daily_request_counts": (jobs.daily_request_counts, profile.DAILY_REQUEST_COUNTS_SQL),

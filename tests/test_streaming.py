@@ -119,7 +119,8 @@ def test_request_stream_equals_batch_answers(spark, sf001, tmp_path):
     for upto in (2, 5):
         _stage(parts, str(landing), upto)
         s = request_streams.request_stream(spark, str(landing), max_files_per_trigger=1)
-        request_streams.answer_requests(s, graph, f"{root}/a", f"{root}/c").awaitTermination()
+        request_streams.answer_requests(s, graph, f"{root}/a", f"{root}/c",
+                                        f"{root}/index").awaitTermination()
     got = request_streams.read_answers(spark, f"{root}/a")
     expected = answer_profile_requests(graph, read_table(spark, sf001, "profile_requests"))
     assert bag(got.collect()) == bag(expected.collect())
