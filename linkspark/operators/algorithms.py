@@ -97,8 +97,9 @@ def connected_components(graph: Graph, max_rounds: int = 100) -> DataFrame:
                                      F.least("source", "target").alias("v")).distinct())
     for _ in range(max_rounds):
         nxt = cut_lineage(_star_round(pairs))
-        changed = (nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count()
-                   + pairs.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(pairs.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
         pairs = nxt
         if changed == 0:
             break

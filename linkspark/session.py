@@ -64,7 +64,14 @@ def cut_lineage(df):
     """Materialize ``df`` in the shared checkpoint folder and return the reloaded frame.
 
     Iterative jobs call this so that a lost executor recomputes from the saved copy
-    rather than from the start of a long plan.
+    rather than from the start of a long plan. The frame is cached while it is written,
+    because writing a checkpoint otherwise computes the whole plan a second time.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
