@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkspark.functions.columns import id_kind
 from linkspark.graph import ASSOCIATES, KIND_ABBREVIATIONS, Graph
+from linkspark.operators.skew import skew_join
 
 
 def nodes_per_kind(nodes: DataFrame) -> DataFrame:
@@ -36,11 +37,15 @@ def node_conflicts(nodes: DataFrame) -> DataFrame:
 
 
 def flag_known_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``source_known`` and ``target_known``: whether each end equals some node id."""
+    """Add ``source_known`` and ``target_known``: whether each end equals some node id.
+
+    Both lookups are skew-aware joins, so a hub id on a large share of the edges is
+    spread over many tasks.
+    """
     ids = nodes.select("id").distinct()
     src = ids.select(F.col("id").alias("source"), F.lit(True).alias("source_known"))
     tgt = ids.select(F.col("id").alias("target"), F.lit(True).alias("target_known"))
-    return (edges.join(src, "source", "left").join(tgt, "target", "left")
+    return (skew_join(skew_join(edges, src, "source", "left"), tgt, "target", "left")
             .withColumn("source_known", F.coalesce("source_known", F.lit(False)))
             .withColumn("target_known", F.coalesce("target_known", F.lit(False))))
 
@@ -129,8 +134,8 @@ def edge_type_violations(graph: Graph) -> DataFrame:
     src = kinds.select(F.col("id").alias("source"), F.col("kinds").alias("source_kinds"))
     tgt = kinds.select(F.col("id").alias("target"), F.col("kinds").alias("target_kinds"))
     known, source_kind, target_kind = code_kinds()
-    rows = (graph.edges.where(F.col("metaedge").isNotNull())
-            .join(src, "source", "left").join(tgt, "target", "left")
+    rows = (skew_join(skew_join(graph.edges.where(F.col("metaedge").isNotNull()),
+                                src, "source", "left"), tgt, "target", "left")
             .select("*", known.alias("_known"), source_kind.alias("_sk"), target_kind.alias("_tk")))
 
     def fits(kinds_col: str, kind) -> F.Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.functions.columns import format_list, strip_lower, utc_date
+from linkspark.operators.skew import skew_join
 from linkspark.graph import (ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, LOCALIZES, TREATS,
                              Graph)
 
@@ -101,8 +102,7 @@ def answer_profile_requests(graph: Graph, requests: DataFrame, typed: bool = Fal
     answers = (matched.join(lists, "disease_id", "left")
                .select("disease_id", F.lit(True).alias("found"), "disease",
                        *[_empty_if_null(r) for r in ROLES]))
-    return (requests.select("request_id", "disease_id")
-            .join(answers, "disease_id", "left")
+    return (skew_join(requests.select("request_id", "disease_id"), answers, "disease_id", "left")
             .select("request_id", "disease_id",
                     F.coalesce("found", F.lit(False)).alias("found"),
                     "disease", *ROLES))
@@ -126,8 +126,7 @@ def profile_index(graph: Graph, typed: bool = False) -> DataFrame:
 
 def answer_from_index(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer requests by looking their ids up in a stored :func:`profile_index`."""
-    return (requests.select("request_id", "disease_id")
-            .join(index, "disease_id", "left")
+    return (skew_join(requests.select("request_id", "disease_id"), index, "disease_id", "left")
             .select("request_id", "disease_id",
                     F.coalesce("found", F.lit(False)).alias("found"),
                     "disease", *ROLES))
@@ -150,7 +149,7 @@ def classify_profile_requests(nodes: DataFrame, requests: DataFrame) -> DataFram
               .agg(F.count("*").alias("_ids"), F.min("id").alias("_fixed")))
     req = (requests.select("request_id", "disease_id")
            .withColumn("_key", strip_lower(F.col("disease_id"))))
-    joined = req.join(exact, "disease_id", "left").join(folded, "_key", "left")
+    joined = skew_join(skew_join(req, exact, "disease_id", "left"), folded, "_key", "left")
     status = (F.when(F.col("disease_id").isNull(), F.lit("null"))
               .when(F.col("_is_disease"), F.lit("disease"))
               .when(F.col("_is_disease").isNotNull(), F.lit("other_kind"))
