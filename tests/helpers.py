@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
 from pyspark.sql import SparkSession
 
 from linkspark.graph import EDGE_SCHEMA, NODE_SCHEMA, Graph
@@ -49,3 +50,14 @@ def make_graph(spark: SparkSession, nodes: str, edges: str) -> Graph:
             edge_rows.append((full(parts[0]), parts[1], full(parts[2])))
     return Graph(spark.createDataFrame(node_rows, NODE_SCHEMA),
                  spark.createDataFrame(edge_rows, EDGE_SCHEMA))
+
+
+TABLES = ["bio_nodes", "bio_edges", "edge_feed", "profile_requests", "diagnosis_records"]
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -13,8 +13,7 @@ from linkspark.operators import (algorithms, classify, degrees, feed, inventory,
 from linkspark.plans import jobs, streams
 from linkspark.sources import store_sql
 
-from conftest import duck
-from helpers import bag
+from helpers import bag, duck
 
 CASES = {
     "top_compounds": (jobs.top_compounds, degrees.TOP_COMPOUNDS_SQL),

@@ -18,8 +18,7 @@ from linkspark.operators.profile import answer_profile_requests
 from linkspark.streaming import feed as feed_streams
 from linkspark.streaming import requests as request_streams
 
-from conftest import duck
-from helpers import bag
+from helpers import bag, duck
 
 from linkspark.plans.streams import FEED_WINDOW_COUNTS_SQL, TOP_COMPOUNDS_LIVE_SQL
 
