@@ -178,6 +178,10 @@ def similar_compounds(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_compounds(_edges(spark, folder))
 
 
+def similar_diseases(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_diseases(_edges(spark, folder))
+
+
 def similar_compounds_approx(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_compounds_approx(_edges(spark, folder))
 

@@ -170,3 +170,19 @@ def test_approx_similarity_bounds_on_generated_families(spark):
     close = sum(abs(e - jac(a, b)) <= 0.1 for (a, b), e in approx.items())
     assert close >= 0.95 * len(approx)
     assert all(a < b for a, b in approx)
+
+
+def test_similar_diseases_on_built_graph(spark):
+    # Made-up diseases: d1 and d2 share three of four genes (one association written
+    # gene to disease), d3 shares one gene with them, d4 regulates the same genes as d1.
+    rows = [("Disease::d1", "DaG", "Gene::g1"), ("Disease::d1", "DaG", "Gene::g2"),
+            ("Disease::d1", "DuG", "Gene::g3"), ("Gene::g1", "DaG", "Disease::d2"),
+            ("Disease::d2", "DaG", "Gene::g2"), ("Disease::d2", "DdG", "Gene::g3"),
+            ("Disease::d2", "DaG", "Gene::g4"), ("Disease::d3", "DaG", "Gene::g1"),
+            ("Disease::d3", "DaG", "Gene::g9"), ("Disease::d4", "DdG", "Gene::g1"),
+            ("Disease::d4", "DuG", "Gene::g2"), ("Disease::d4", "DuG", "Gene::g3"),
+            ("Gene::g1", "GiG", "Gene::g2")]
+    edges = spark.createDataFrame(rows, "source string, metaedge string, target string")
+    got = {(r.disease_a[-2:], r.disease_b[-2:]): (r.shared, round(r.jaccard, 6))
+           for r in similarity.similar_diseases(edges).collect()}
+    assert got == {("d1", "d2"): (3, 0.75), ("d1", "d4"): (3, 1.0), ("d2", "d4"): (3, 0.75)}

@@ -55,6 +55,7 @@ CASES = {
     "opposing_regulation": (jobs.opposing_regulation, repurpose.OPPOSING_REGULATION_SQL),
     "repurposing_evidence": (jobs.repurposing_evidence, repurpose.REPURPOSING_EVIDENCE_SQL),
     "similar_compounds": (jobs.similar_compounds, similarity.SIMILAR_COMPOUNDS_SQL),
+    "similar_diseases": (jobs.similar_diseases, similarity.SIMILAR_DISEASES_SQL),
     "connected_components": (jobs.connected_components, algorithms.CONNECTED_COMPONENTS_SQL),
     "feed_batch_audit": (jobs.feed_batch_audit, feed.FEED_BATCH_AUDIT_SQL),
     "late_feed_rows": (jobs.late_feed_rows, feed.LATE_FEED_ROWS_SQL),
