@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkspark.functions.columns import id_kind
 from linkspark.graph import ASSOCIATES, KIND_ABBREVIATIONS, Graph
-from linkspark.operators.skew import skew_join
+from linkspark.operators.skew import hot_keys, skew_join
 
 
 def nodes_per_kind(nodes: DataFrame) -> DataFrame:
@@ -45,7 +45,10 @@ def flag_known_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ids = nodes.select("id").distinct()
     src = ids.select(F.col("id").alias("source"), F.lit(True).alias("source_known"))
     tgt = ids.select(F.col("id").alias("target"), F.lit(True).alias("target_known"))
-    return (skew_join(skew_join(edges, src, "source", "left"), tgt, "target", "left")
+    hot_src = hot_keys(edges.where(F.col("source").isNotNull()), ["source"])
+    hot_tgt = hot_keys(edges.where(F.col("target").isNotNull()), ["target"])
+    return (skew_join(skew_join(edges, src, "source", "left", hot=hot_src),
+                      tgt, "target", "left", hot=hot_tgt)
             .withColumn("source_known", F.coalesce("source_known", F.lit(False)))
             .withColumn("target_known", F.coalesce("target_known", F.lit(False))))
 
@@ -134,8 +137,9 @@ def edge_type_violations(graph: Graph) -> DataFrame:
     src = kinds.select(F.col("id").alias("source"), F.col("kinds").alias("source_kinds"))
     tgt = kinds.select(F.col("id").alias("target"), F.col("kinds").alias("target_kinds"))
     known, source_kind, target_kind = code_kinds()
-    rows = (skew_join(skew_join(graph.edges.where(F.col("metaedge").isNotNull()),
-                                src, "source", "left"), tgt, "target", "left")
+    typed = graph.edges.where(F.col("metaedge").isNotNull())
+    rows = (skew_join(skew_join(typed, src, "source", "left", hot=hot_keys(typed, ["source"])),
+                      tgt, "target", "left", hot=hot_keys(typed, ["target"]))
             .select("*", known.alias("_known"), source_kind.alias("_sk"), target_kind.alias("_tk")))
 
     def fits(kinds_col: str, kind) -> F.Column:

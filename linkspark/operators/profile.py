@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.functions.columns import format_list, strip_lower, utc_date
-from linkspark.operators.skew import skew_join
+from linkspark.operators.skew import hot_keys, skew_join
 from linkspark.graph import (ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, LOCALIZES, TREATS,
                              Graph)
 
@@ -149,7 +149,8 @@ def classify_profile_requests(nodes: DataFrame, requests: DataFrame) -> DataFram
               .agg(F.count("*").alias("_ids"), F.min("id").alias("_fixed")))
     req = (requests.select("request_id", "disease_id")
            .withColumn("_key", strip_lower(F.col("disease_id"))))
-    joined = skew_join(skew_join(req, exact, "disease_id", "left"), folded, "_key", "left")
+    joined = skew_join(skew_join(req, exact, "disease_id", "left"), folded, "_key", "left",
+                       hot=hot_keys(req.where(F.col("_key").isNotNull()), ["_key"]))
     status = (F.when(F.col("disease_id").isNull(), F.lit("null"))
               .when(F.col("_is_disease"), F.lit("disease"))
               .when(F.col("_is_disease").isNotNull(), F.lit("other_kind"))

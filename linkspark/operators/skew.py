@@ -28,19 +28,23 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> Da
 
 
 def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-              hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
+              hot_rows: int = HOT_ROWS, salts: int = SALTS,
+              hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, on, how)`` for ``how`` in inner, left, left_semi and left_anti.
 
     One pass: rows of hot keys are tagged through a broadcast lookup of the hot-key list
     and get a salt bucket; rows of other keys get bucket 0. The small side's rows of hot
     keys are repeated for every bucket, the others once, and a single join on the key and
-    the bucket follows. Null keys never match and are never hot.
+    the bucket follows. Null keys never match and are never hot. ``hot`` may hold hot keys
+    already found from a base table, so that a chain of joins does not recount them over
+    its intermediate results.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(big.dropna(subset=keys), keys, hot_rows)
-                      .withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(big.dropna(subset=keys), keys, hot_rows)
+    hot = F.broadcast(hot.select(*keys).withColumn("_hot", F.lit(True)))
     salted_big = (big.join(hot, keys, "left")
                   .withColumn(_SALT, F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(),
                                                                  F.lit(salts)))

@@ -160,31 +160,58 @@ def import_graph(graph: Graph, store: str) -> ImportReport:
     """Full refresh: nodes (distinct rows, partitioned by kind) and resolvable typed edges
     (association rows reversed, partitioned by metaedge) become a new store version.
 
-    The version records that association rows are stored reversed, so readers can turn
-    them back. The refresh counts dropped dangling and untyped rows and lists ids with
-    differing node rows.
+    Edge rows are written in one pass, partitioned by ``status``: ``stored`` rows form the
+    graph, ``dropped`` rows (an unknown end or no code) are kept as a quarantine with
+    their end flags, and the drop counts are read back from that small partition. The
+    version records that association rows are stored reversed, so readers can turn them
+    back; ids with differing node rows are listed in the report.
     """
     spark = graph.nodes.sparkSession
     version = _new_version()
     root = f"{store}/v={version}"
     graph.distinct_nodes().write.partitionBy("kind").parquet(f"{root}/nodes")
-    stored, flagged = resolvable_edges(graph)
-    stored.write.partitionBy("metaedge").parquet(f"{root}/edges")
+    flagged = flag_known_ends(graph.edges, graph.nodes)
+    keep = F.col("metaedge").isNotNull() & F.col("source_known") & F.col("target_known")
+    flip = keep & (F.col("metaedge") == ASSOCIATES)
+    rows = flagged.select(
+        F.when(flip, F.col("target")).otherwise(F.col("source")).alias("source"),
+        F.when(flip, F.col("source")).otherwise(F.col("target")).alias("target"),
+        F.when(keep, F.lit(None)).otherwise(F.col("source_known")).alias("source_known"),
+        F.when(keep, F.lit(None)).otherwise(F.col("target_known")).alias("target_known"),
+        F.when(keep, F.lit("stored")).otherwise(F.lit("dropped")).alias("status"), "metaedge")
+    rows.write.partitionBy("status", "metaedge").parquet(f"{root}/edge_rows")
     spark.createDataFrame([(ASSOCIATES,)], "reversed_metaedge string").write.json(f"{root}/reversed")
-    counts = flagged.agg(
-        F.count_if(~F.col("source_known") | ~F.col("target_known")).alias("dangling"),
-        F.count_if(F.col("metaedge").isNull()).alias("untyped")).first()
+    dropped_path = f"{root}/edge_rows/status=dropped"
+    if path_exists(spark, dropped_path):
+        counts = (spark.read.option("basePath", f"{root}/edge_rows").parquet(dropped_path)
+                  .agg(F.count_if(~F.col("source_known") | ~F.col("target_known")).alias("dangling"),
+                       F.count_if(F.col("metaedge").isNull()).alias("untyped")).first())
+        dangling, untyped = counts["dangling"], counts["untyped"]
+    else:
+        dangling, untyped = 0, 0
     conflicts = (graph.distinct_nodes().groupBy("id").agg(F.count("*").alias("variants"))
                  .where(F.col("variants") > 1))
     spark.createDataFrame([(version,)], "version string").write.json(f"{root}/{VERSION_MARKER}")
     edges = read_store_edges(spark, store, version)
-    return ImportReport(version, edges.count(), counts["dangling"], counts["untyped"], conflicts)
+    return ImportReport(version, edges.count(), dangling, untyped, conflicts)
+
+
+def read_dropped_edges(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
+    """The quarantined edge rows of a version, with flags telling which ends were unknown."""
+    version = version or current_version(spark, store)
+    base = f"{store}/v={version}/edge_rows"
+    return (spark.read.option("basePath", base).parquet(f"{base}/status=dropped")
+            .select("source", "metaedge", "target", "source_known", "target_known"))
 
 
 def read_store_edges(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
     """The stored edges of a version (default: the current one), as stored."""
     version = version or current_version(spark, store)
-    return spark.read.parquet(f"{store}/v={version}/edges").select("source", "metaedge", "target")
+    base = f"{store}/v={version}/edge_rows"
+    if not path_exists(spark, f"{base}/status=stored"):
+        return spark.createDataFrame([], "source string, metaedge string, target string")
+    return (spark.read.option("basePath", base).parquet(f"{base}/status=stored")
+            .select("source", "metaedge", "target"))
 
 
 def read_store_nodes(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
