@@ -218,3 +218,18 @@ SELECT DISTINCT n.name AS compound_name
 FROM (SELECT DISTINCT compound FROM p) p JOIN n ON n.id = p.compound AND n.kind = 'Compound'
 ORDER BY compound_name NULLS LAST
 """
+
+
+def _pairs_over(table: str) -> str:
+    return REPURPOSING_PAIRS_SQL.replace("bio_edges", table)
+
+
+NEW_REPURPOSING_PAIRS_SQL = f"""
+WITH ext AS (SELECT source, metaedge, target FROM bio_edges
+             UNION ALL SELECT source, metaedge, target FROM edge_feed WHERE metaedge IS NOT NULL),
+b AS ({_pairs_over("bio_edges")}),
+a AS ({_pairs_over("ext")})
+SELECT compound, disease, 'added' AS change FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT compound, disease, 'removed' FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""

@@ -54,6 +54,7 @@ CASES = {
     "numbered_candidates": (jobs.numbered_candidates, repurpose.NUMBERED_CANDIDATES_SQL),
     "opposing_regulation": (jobs.opposing_regulation, repurpose.OPPOSING_REGULATION_SQL),
     "repurposing_evidence": (jobs.repurposing_evidence, repurpose.REPURPOSING_EVIDENCE_SQL),
+    "new_repurposing_pairs": (jobs.new_repurposing_pairs, repurpose.NEW_REPURPOSING_PAIRS_SQL),
     "similar_compounds": (jobs.similar_compounds, similarity.SIMILAR_COMPOUNDS_SQL),
     "similar_diseases": (jobs.similar_diseases, similarity.SIMILAR_DISEASES_SQL),
     "connected_components": (jobs.connected_components, algorithms.CONNECTED_COMPONENTS_SQL),
