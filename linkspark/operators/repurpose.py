@@ -9,7 +9,8 @@ Plan shape, chosen so that the hub gene and the few anatomies do not multiply ro
 compound and anatomy regulation rows are reduced to distinct ``(id, gene, sign)`` and
 joined on ``(gene, sign)``; the result is reduced to distinct ``(compound, anatomy)``
 *before* the disease join, and the anti-join against treatments runs last because it
-needs both ends. Adaptive execution splits a skewed gene or anatomy partition.
+needs both ends. The gene join salts hot genes (see :mod:`linkspark.operators.skew`);
+adaptive execution splits a skewed anatomy partition.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from linkspark.graph import (ANATOMY, ANATOMY_DOWN, ANATOMY_UP, COMPOUND, COMPOUND_DOWN,
                              COMPOUND_UP, DISEASE, GENE, LOCALIZES, TREATS, Graph)
 from linkspark.operators.ordering import number_rows
+from linkspark.operators.skew import hot_keys, skew_join
 
 
 def _regulation(edges: DataFrame, up: str, down: str, end: str) -> DataFrame:
@@ -42,10 +44,24 @@ def opposing_regulation(edges: DataFrame) -> DataFrame:
     """
     compounds = _regulation(edges, COMPOUND_UP, COMPOUND_DOWN, "compound")
     anatomies = _regulation(edges, ANATOMY_UP, ANATOMY_DOWN, "anatomy")
-    return (compounds.join(anatomies, ["gene", "direction"])
+    return (skew_join(compounds, anatomies, ["gene", "direction"], hot=_hot_genes(edges))
             .select("compound", "gene", "anatomy", "direction"))
 
 
+def _hot_genes(edges: DataFrame) -> DataFrame:
+    """``(gene, direction)`` keys with many compound regulation rows, counted on the raw rows.
+
+    Raw rows are at least as many as distinct ones, so this finds every hot key (and
+    perhaps a few more, which salting leaves correct) without evaluating the distinct
+    regulation table twice.
+    """
+    rows = (edges.where(F.col("metaedge").isin(COMPOUND_UP, COMPOUND_DOWN))
+            .select(F.col("target").alias("gene"),
+                    F.when(F.col("metaedge") == COMPOUND_UP, F.lit("up")).otherwise(F.lit("down"))
+                    .alias("direction")))
+    return hot_keys(rows.where(F.col("gene").isNotNull()), ["gene", "direction"])
+
+
 def localizations(edges: DataFrame) -> DataFrame:
     """Distinct ``(disease, anatomy)`` from localization rows."""
     return (edges.where(F.col("metaedge") == LOCALIZES)
