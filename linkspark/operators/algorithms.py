@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.graph import Graph
+from linkspark.operators.skew import HOT_ROWS, SALTS
 from linkspark.session import cut_lineage
 
 
@@ -25,7 +26,7 @@ def _links(graph: Graph) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 200,
-             checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5, hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
     """``(id, rank)``: the PageRank fixed point over distinct links between vertices.
 
     Vertices without out-links spread their rank evenly over all vertices, so ranks stay
@@ -34,14 +35,27 @@ def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: i
     1e-4 relative). The link table is hash-partitioned on its source once and reused;
     each round is one join, one aggregate and one action that returns both the largest
     relative change and the rank mass of vertices without out-links.
+
+    When some source has at least ``hot_rows`` links, the links of such sources are spread
+    over ``salts`` buckets when the link table is built, and each round repeats only the
+    ranks of those hot sources once per bucket, so no task holds all links of a hub.
+    Without hot sources the link table stays partitioned by source alone.
     """
     spark = graph.nodes.sparkSession
     parts = spark.sparkContext.defaultParallelism
     vertices, links = _links(graph)
-    out_deg = links.groupBy("source").agg(F.count("*").alias("out"))
-    weighted = cut_lineage(links.join(out_deg, "source")
-                           .select("source", "target", (1.0 / F.col("out")).alias("w"))
-                           .repartition(parts, "source"))
+    out_deg = cut_lineage(links.groupBy("source").agg(F.count("*").alias("out")))
+    salted = out_deg.where(F.col("out") >= hot_rows).limit(1).count() > 0
+    if not salted:
+        salts = 1
+    hot = F.broadcast(out_deg.where(F.col("out") >= hot_rows)
+                      .select(F.col("source").alias("id"), F.lit(True).alias("_hot")))
+    salt = F.when(F.col("out") >= hot_rows,
+                  F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
+    weighted = links.join(out_deg, "source").select(
+        "source", "target", (1.0 / F.col("out")).alias("w"), salt.alias("_salt"))
+    weighted = cut_lineage(weighted.repartition(parts, "source", "_salt") if salted
+                           else weighted.repartition(parts, "source"))
     has_out = out_deg.select(F.col("source").alias("id"), F.lit(True).alias("has_out"))
     state = cut_lineage(vertices.join(has_out, "id", "left")
                         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
@@ -51,8 +65,16 @@ def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: i
     ranks = state.withColumn("rank", F.lit(1.0 / n))
     dangling = stats["d"] / n
     for i in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("source"), "rank"), "source")
-                   .groupBy("target").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+        if salted:
+            spread = (ranks.select("id", "rank").join(hot, "id", "left")
+                      .select(F.col("id").alias("source"), "rank",
+                              F.explode(F.when(F.col("_hot"),
+                                               F.sequence(F.lit(0), F.lit(salts - 1)))
+                                        .otherwise(F.array(F.lit(0)))).alias("_salt")))
+            joined = weighted.join(spread, ["source", "_salt"])
+        else:
+            joined = weighted.join(ranks.select(F.col("id").alias("source"), "rank"), "source")
+        contrib = joined.groupBy("target").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (ranks.join(contrib.withColumnRenamed("target", "id"), "id", "left")
                .select("id", "has_out", F.col("rank").alias("old"),

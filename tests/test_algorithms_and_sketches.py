@@ -16,7 +16,8 @@ def graph(spark, sf001):
     return load_graph(spark, sf001)
 
 
-def test_pagerank_matches_power_iteration(graph):
+@pytest.mark.parametrize("hot_rows", [5_000_000, 20])
+def test_pagerank_matches_power_iteration(graph, hot_rows):
     ids = sorted({r.id for r in graph.nodes.select("id").distinct().collect()})
     index = {v: i for i, v in enumerate(ids)}
     links = {(r.source, r.target) for r in graph.edges.select("source", "target").collect()
@@ -32,7 +33,7 @@ def test_pagerank_matches_power_iteration(graph):
         contrib = np.zeros(n)
         np.add.at(contrib, dst, r[src] / out[src])
         r = 0.15 / n + 0.85 * (contrib + r[out == 0].sum() / n)
-    got = {row.id: row.rank for row in algorithms.pagerank(graph).collect()}
+    got = {row.id: row.rank for row in algorithms.pagerank(graph, hot_rows=hot_rows, salts=5).collect()}
     assert len(got) == n
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert max(abs(got[v] - r[index[v]]) / r[index[v]] for v in ids) < 1e-4
