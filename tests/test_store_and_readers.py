@@ -127,3 +127,16 @@ def test_readers_bind_by_header_and_reject_missing_columns(spark, tmp_path):
     assert dict(feats.dtypes) == {"diagnosis": "string", "id": "bigint", "f01": "double"}
     assert sorted(map(tuple, feats.collect()), key=repr) == sorted(
         [(" M", 7, 0.5), (None, 8, None)], key=repr)
+
+
+def test_import_quarantines_dropped_rows(spark, graph, tmp_path):
+    path = str(tmp_path / "store")
+    report = store.import_graph(graph, path)
+    dropped = store.read_dropped_edges(spark, path, report.version)
+    stored = store.read_store_edges(spark, path, report.version)
+    assert dropped.count() + stored.count() == graph.edges.count()
+    unknown = dropped.where(~F.col("source_known") | ~F.col("target_known")).count()
+    assert unknown == report.dangling_rows
+    assert dropped.where(F.col("metaedge").isNull()).count() == report.untyped_rows
+    assert report.conflicting_ids.count() == graph.distinct_nodes().groupBy("id").count() \
+        .where("count > 1").count()
