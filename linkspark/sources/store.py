@@ -97,15 +97,18 @@ def load_edges(edges: DataFrame, store: str, file_rows: int = EDGE_FILE_ROWS) ->
 def layout_edges_for_lookup(edges: DataFrame, store: str, partitions: int | None = None) -> DataFrame:
     """Write edges partitioned by metaedge and sorted by source, then target, within each.
 
-    Rows are range-partitioned on ``(metaedge, source)`` first, so each write task holds
-    a contiguous source range of a few codes: files of one code cover disjoint source
-    ranges and their min/max statistics let a lookup by source skip most of them. A
-    null code becomes its own (default) partition.
+    Rows are range-partitioned on ``(metaedge, source, target)`` first, so each write task
+    holds a contiguous source range of a few codes: files of one code cover (nearly)
+    disjoint source ranges and their min/max statistics let a lookup by source skip most
+    of them. A row id as the last range key lets a hub source, or many copies of one edge,
+    spread over several tasks. A null code becomes its own (default) partition.
     """
     spark = edges.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     (edges.select("source", "metaedge", "target")
-     .repartitionByRange(n, "metaedge", "source")
+     .withColumn("_row", F.monotonically_increasing_id())
+     .repartitionByRange(n, "metaedge", "source", "target", "_row")
+     .drop("_row")
      .sortWithinPartitions("metaedge", "source", "target")
      .write.partitionBy("metaedge").parquet(store))
     return spark.read.parquet(store).select("source", "metaedge", "target")
