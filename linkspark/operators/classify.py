@@ -137,14 +137,16 @@ def training_sets(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def spread(train: DataFrame) -> DataFrame:
-    """Hash-partition the training rows on their id over all cores, and cache them.
+    """Spread the training rows evenly over all cores, and cache them.
 
     Tree fitting makes many passes over the training set; spreading it lets every pass
-    use every core (a small export is often a single file and a single partition), and
-    hashing on the id keeps the partitioning, hence a seeded fit, reproducible.
+    use every core (a small export is often a single file and a single partition).
+    Round-robin placement keeps partitions even when many rows are copies sharing one id,
+    and Spark sorts rows before a round-robin repartition, so the partitioning, hence a
+    seeded fit, is the same on every run.
     """
     parts = train.sparkSession.sparkContext.defaultParallelism
-    return train.repartition(parts, "id").persist()
+    return train.repartition(parts).persist()
 
 
 def random_forest(num_trees: int = 100, seed: int = SEED) -> RandomForestClassifier:
