@@ -140,3 +140,18 @@ def test_import_quarantines_dropped_rows(spark, graph, tmp_path):
     assert dropped.where(F.col("metaedge").isNull()).count() == report.untyped_rows
     assert report.conflicting_ids.count() == graph.distinct_nodes().groupBy("id").count() \
         .where("count > 1").count()
+
+
+def test_jobs_run_over_a_laid_out_store_and_prune_partitions(spark, sf001, tmp_path):
+    from linkspark.plans import jobs
+
+    folder = str(tmp_path / "graph")
+    store.layout_edges_for_lookup(read_table(spark, sf001, "bio_edges"), f"{folder}/bio_edges.parquet")
+    read_table(spark, sf001, "bio_nodes").write.parquet(f"{folder}/bio_nodes.parquet")
+    for name in ("repurposing_pairs", "disease_profile", "dangling_edges", "top_compounds"):
+        got = getattr(jobs, name)(spark, folder)
+        assert bag(got.collect()) == bag(getattr(jobs, name)(spark, sf001).collect())
+    plan = jobs.repurposing_pairs(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    import re
+    assert re.search(r"PartitionFilters: \[metaedge#\d+ IN \(CuG,CdG\)", plan)
+    assert re.search(r"PartitionFilters: \[isnotnull\(metaedge#\d+\), \(metaedge#\d+ = CtD\)\]", plan)
