@@ -155,3 +155,15 @@ def test_jobs_run_over_a_laid_out_store_and_prune_partitions(spark, sf001, tmp_p
     import re
     assert re.search(r"PartitionFilters: \[metaedge#\d+ IN \(CuG,CdG\)", plan)
     assert re.search(r"PartitionFilters: \[isnotnull\(metaedge#\d+\), \(metaedge#\d+ = CtD\)\]", plan)
+
+
+def test_import_law_restores_the_edge_bag(spark, odd):
+    import tempfile
+    graph = load_graph(spark, odd)
+    path = tempfile.mkdtemp(prefix="import-law-")
+    report = store.import_graph(graph, path)
+    back = store.stored_as_written(spark, path, report.version).unionByName(
+        store.read_dropped_edges(spark, path, report.version).select("source", "metaedge", "target"))
+    assert bag(back.collect()) == bag(graph.edges.collect())
+    stored = store.read_store_edges(spark, path, report.version)
+    assert stored.where(F.col("metaedge").isNull()).count() == 0
