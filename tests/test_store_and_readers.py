@@ -167,3 +167,16 @@ def test_import_law_restores_the_edge_bag(spark, odd):
     assert bag(back.collect()) == bag(graph.edges.collect())
     stored = store.read_store_edges(spark, path, report.version)
     assert stored.where(F.col("metaedge").isNull()).count() == 0
+
+
+def test_node_load_law_on_odd_rows(spark, odd, tmp_path):
+    nodes = load_graph(spark, odd).nodes
+    stored, quarantine, report = store.load_nodes(nodes, str(tmp_path / "nodes"))
+    stored_ids = [r.id for r in stored.select("id").collect()]
+    assert len(stored_ids) == len(set(stored_ids))
+    rejected = {r.id for r in quarantine.collect()}
+    assert set(stored_ids) | rejected == {r.id for r in nodes.select("id").distinct().collect()}
+    assert not set(stored_ids) & rejected
+    counts = {r.id: r.rows for r in quarantine.collect()}
+    expected = {r.id: r["count"] for r in nodes.groupBy("id").count().collect() if r.id in rejected}
+    assert counts == expected
