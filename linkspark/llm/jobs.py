@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkspark.llm import decontamination, language_id, personal_data, secret_scan, spans, toxicity
+from linkspark.llm import (decontamination, language_id, packing, personal_data, secret_scan, spans,
+                           token_files, toxicity)
 from linkspark.llm.texts import training_fold
+from linkspark.llm.tokens import read_vocabulary
+from linkspark.session import work_path
+
+#: Vocabulary of the token jobs, in the folder that TOKENIZER_DIR names, and the id that ends a document.
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +66,19 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", copies.n_words.alias("n_words"), copies.n_hit.alias("n_hit"), F.size(copies["items"]).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", copies["items"]), 256).alias("items_sha256"),
         decontamination.is_contaminated(copies).alias("contaminated"))
+
+
+def vocabulary() -> str:
+    """The vocabulary of the token jobs."""
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4096 tokens."""
+    return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), vocabulary(), END_ID))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and report each one's place and checksum from them."""
+    files = token_files.write_token_files(_table(spark, folder, "documents"), work_path(spark, "token-files"), vocabulary(), END_ID)
+    return token_files.read_token_files(spark, files)

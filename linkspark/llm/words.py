@@ -45,14 +45,22 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every span; spans are not empty and begin after the first byte."""
+    sums = np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), dtype=np.uint64)
+    return mix((sums[ends - 1] - sums[begins - 1]) * _powers(_INVERSE, len(data))[begins])
+
+
+def join_bytes(texts: list[str]) -> tuple[bytes, np.ndarray]:
+    """All texts in UTF-8, each after a space, and where each begins; the last place is the end."""
+    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+    return b" " + b" ".join(encoded) + b" ", np.cumsum([1, *(len(e) + 1 for e in encoded)])
+
+
 def words_of(texts: list[str]) -> Words:
     """Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case."""
-    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
-    data = _LOWER[np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)]
+    joined, limits = join_bytes(texts)
+    data = _LOWER[np.frombuffer(joined, np.uint8)]
     inside = _IN_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    begins, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
-    hashes = mix((sums[ends] - sums[begins]) * _powers(_INVERSE, len(data))[begins])
-    limits = np.concatenate([[0], np.cumsum([len(e) + 1 for e in encoded])]) + 1
-    return Words(hashes, np.searchsorted(begins, limits))
+    return Words(hash_spans(data, edges[::2], edges[1::2]), np.searchsorted(edges[::2], limits))
