@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkspark.llm import (decontamination, language_id, packing, personal_data, secret_scan, spans,
-                           token_files, toxicity)
+from linkspark.llm import (decontamination, jaccard_join, language_id, line_dedup, packing,
+                           personal_data, secret_scan, spans, token_files, toxicity, winnowing)
 from linkspark.llm.texts import training_fold
 from linkspark.llm.tokens import read_vocabulary
 from linkspark.session import work_path
@@ -82,3 +82,22 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and report each one's place and checksum from them."""
     files = token_files.write_token_files(_table(spark, folder, "documents"), work_path(spark, "token-files"), vocabulary(), END_ID)
     return token_files.read_token_files(spark, files)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that earlier documents already have."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    compared = winnowing.compare_with_edit(_table(spark, folder, "documents"))
+    return compared.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        winnowing.render(F.col("selection")).alias("fingerprint"),
+        winnowing.render(F.col("edited_selection")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, and how many texts it is similar to."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))

@@ -85,7 +85,7 @@ def scan(text: str, ratios: np.ndarray, threshold: float) -> list[tuple[str, int
 
 
 def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 threshold: float = 0.5, documents: int = 2_000) -> DataFrame:
+                 threshold: float = 1.0, documents: int = 2_000) -> DataFrame:
     """``(id_col, spans)``: the credentials in every row's whole text.
 
     ``basic`` spans have a telling format: a value assigned to a password, secret, token or

@@ -48,6 +48,14 @@ def map_texts(df: DataFrame, id_col: str, text_col: str, fields: list[StructFiel
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def in_list(setup: Callable[[], Callable[[list[str]], pa.Array]]) -> Callable[[], Callable[[list[str]], list[pa.Array]]]:
+    """The same setup for :func:`map_texts`, which takes a list of arrays."""
+    def wrapped():
+        apply = setup()
+        return lambda texts: [apply(texts)]
+    return wrapped
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

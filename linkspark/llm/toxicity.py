@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import ahocorasick
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from linkspark.llm.texts import map_texts
+from linkspark.llm.texts import add_text_column, free_name, in_list, map_texts
 
 # Function words of English, German, French and Spanish that set the scene of an insult.
 TARGETS = frozenset("""you your yours he she they them him her
@@ -192,21 +193,24 @@ class ToxicityModel:
     slope: float = 1.0
 
 
-def clause_weights(df: DataFrame, insults: dict[str, float], id_col: str, text_col: str,
-                   curve: tuple[float, float] | None = None) -> DataFrame:
-    """``(id_col, score)``: log(1 + summed clause weights), or its probability under ``curve``."""
+def clause_weights(insults: dict[str, float], curve: tuple[float, float] | None = None) -> Callable[[], Callable[[list[str]], pa.Array]]:
+    """Sets up a function from texts to log(1 + summed clause weights), or to its probability
+    under ``curve``."""
     def setup():
         words, machine = lexicon(insults), grammar()
 
-        def apply(texts: list[str]) -> list[pa.Array]:
+        def apply(texts: list[str]) -> pa.Array:
             x = [math.log1p(sum(c[2] for c in matched_clauses(t, words, machine))) for t in texts]
             if curve:
                 x = [1 / (1 + math.exp(-max(-30.0, min(30.0, curve[0] + curve[1] * v)))) for v in x]
-            return [pa.array(x, pa.float64())]
+            return pa.array(x, pa.float64())
 
         return apply
 
-    return map_texts(df, id_col, text_col, [StructField("score", DoubleType())], setup)
+    return setup
+
+
+_SCORE = StructField("score", DoubleType())
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
@@ -218,7 +222,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     share = min(1.0, max_documents / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     insults = learn_insults(sample)
-    scored = clause_weights(sample, insults, "toxic", "text").toPandas()
+    scored = map_texts(sample, "toxic", "text", [_SCORE], in_list(clause_weights(insults))).toPandas()
     toxic = scored["toxic"].to_numpy(float)
     if len(set(toxic)) < 2:
         return ToxicityModel(insults)
@@ -231,4 +235,12 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     A null or empty text gets the score of a text without matched clauses. Equal texts get
     equal scores; rows with repeated or null ids are kept one by one.
     """
-    return clause_weights(df, model.insults, id_col, text_col, (model.intercept, model.slope))
+    return map_texts(df, id_col, text_col, [_SCORE], in_list(clause_weights(model.insults, (model.intercept, model.slope))))
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores below ``threshold``."""
+    score = free_name(docs, "toxicity_score")
+    scored = add_text_column(docs, text_col, StructField(score, DoubleType()),
+                             clause_weights(model.insults, (model.intercept, model.slope)))
+    return scored.where(F.col(score) < threshold).drop(score)
