@@ -52,9 +52,11 @@ def random_strings(count: int = 20_000, seed: int = 7) -> list[str]:
 
 def ordinary_words(df: DataFrame, text_col: str = "text", documents: int = 2_000,
                    words: int = 50_000) -> list[str]:
-    """The negative training sample: up to ``words`` different words of ``documents`` texts, and
-    the identifiers that joining neighbours with ``_``, ``-`` or camel case gives."""
-    split = (df.select(F.col(text_col).cast("string").alias("text")).where("text is not null").limit(documents)
+    """The negative training sample: up to ``words`` different words of about ``documents`` texts,
+    chosen by a hash, and the identifiers that joining neighbours with ``_``, ``-`` or camel case gives."""
+    texts = df.select(F.col(text_col).cast("string").alias("text"))
+    share = min(1.0, documents / max(1, df.count()))
+    split = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
              .select(F.explode(F.split("text", "[^A-Za-z]+")).alias("word")).where("length(word) > 1"))
     found = [r["word"] for r in split.distinct().orderBy(F.xxhash64("word")).limit(words).collect()]
     joined = [a + "_-"[i % 2] + b if i % 3 else a.lower() + b.capitalize()
@@ -78,7 +80,7 @@ def scan(text: str, ratios: np.ndarray, threshold: float) -> list[tuple[str, int
         out += [("access", *m.span(), True) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     for m in _TOKEN.finditer(text):
         out += [("hex", m.start() + h.start(), m.start() + h.end(), True) for h in _HEX.finditer(m[0])]
-        if likelihood_ratio(m[0], ratios) > threshold and not any(
+        if len(set(m[0])) >= 8 and likelihood_ratio(m[0], ratios) > threshold and not any(
                 s < m.end() and m.start() < e for _, s, e, _ in out):
             out.append(("random", *m.span(), False))
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -90,7 +92,7 @@ def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``basic`` spans have a telling format: a value assigned to a password, secret, token or
     key name (8 characters or more), an access key id, or 32 or more hexadecimal digits.
-    The others are ``random``: tokens of at least 20 characters with a log-likelihood ratio
+    The others are ``random``: tokens of at least 20 characters, 8 of them different, with a log-likelihood ratio
     above ``threshold``. The model of ordinary words is fitted on at most ``documents`` rows. A
     null or empty text has no spans; repeated rows give repeated results.
     """
