@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from linkspark.llm.texts import map_texts
-from linkspark.llm.tokens import WordIds
+from linkspark.llm.tokens import word_ids
 from linkspark.session import cut_lineage
 
 SEQUENCE = 4096
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "d
     kinds = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())]
 
     def setup():
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
 
         def apply(texts: list[str]) -> list[pa.Array]:

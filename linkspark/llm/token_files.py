@@ -21,7 +21,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, Str
                                StructType)
 
 from linkspark.llm.texts import map_texts
-from linkspark.llm.tokens import WordIds
+from linkspark.llm.tokens import word_ids
 from linkspark.session import work_path
 
 #: Ids after which a block ends; a longer document is a block of its own.
@@ -52,7 +52,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, id_col: str,
     """``(id_col, ids)``: little-endian ids of each whole text, then ``end_id``; 16 bits wide if
     the vocabulary allows it, else 32."""
     def setup():
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         width = id_width(words.tokenizer.get_vocab_size())
         end = np.array([end_id], width).tobytes()
 
@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     counting and sorting need them.
     """
     spark = docs.sparkSession
-    size = max(WordIds(vocabulary).tokenizer.get_vocab_size(), end_id + 1)
+    size = max(word_ids(vocabulary).tokenizer.get_vocab_size(), end_id + 1)
     width = id_width(size)
     staged = work_path(spark, "token-ids")
     encode_documents(docs, vocabulary, end_id, id_col, text_col).write.option("compression", "zstd").parquet(staged)

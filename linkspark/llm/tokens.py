@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 
@@ -118,6 +119,12 @@ class WordIds(dict):
         return ids[taken], after[np.searchsorted(begins, limits)]
 
 
+@functools.lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The word table of this process, kept from task to task."""
+    return WordIds(vocabulary)
+
+
 def read_vocabulary(path: str) -> str:
     """The text of a vocabulary file, read where the job is planned and sent along with it."""
     with open(path, encoding="utf-8") as file:

@@ -88,17 +88,22 @@ def compare_with_edit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     two are the likeness to the edited text and to the next document. Null texts read as
     empty; rows that repeat both id and text are reported once; null ids come first.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("tie", F.xxhash64("text")).withColumn("known", F.col("id").isNotNull())
-    texts = texts.withColumn("id", F.coalesce("id", F.lit(0).cast(texts.schema["id"].dataType))).withColumn("tie", F.xxhash64("tie", "known"))
-    keys = texts.groupBy("id", "tie").agg(F.count("*").alias("copies"), F.max(F.length("text")).alias("chars"))
+    id_type = docs.select(F.col(id_col)).schema[0].dataType
+    known = F.col(id_col).isNotNull()
+    # Both joins below read the same three columns, so the texts are shuffled once for the two.
+    texts = docs.select(F.coalesce(F.col(id_col), F.lit(0).cast(id_type)).alias("id"), known.alias("known"),
+                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("tie", F.xxhash64("known", "text"))
+    keys = texts.groupBy("id", "tie").agg(F.first("known").alias("known"), F.count("*").alias("copies"),
+                                          F.max(F.length("text")).alias("chars"))
+    texts = texts.select("id", "tie", "text")
     order = cut_lineage(following(keys))
     if order.where("copies > 1").limit(1).count():
         texts = texts.dropDuplicates(["id", "tie"])
     requests = order.select(F.col("next_id").alias("id"), F.col("next_tie").alias("tie"), F.col("id").alias("for_id"),
-                            F.col("tie").alias("for_tie"), F.floor(F.col("chars") / 2).cast("int").alias("half"))
+                            F.col("tie").alias("for_tie"), "known", F.floor(F.col("chars") / 2).cast("int").alias("half"))
     given = add_selection(texts.join(requests, ["id", "tie"]), "text", "chosen").select(
-        F.col("for_id").alias("id"), F.col("for_tie").alias("tie"), "half", F.expr("left(text, half)").alias("tail"),
+        F.col("for_id").alias("id"), F.col("for_tie").alias("tie"), "known", "half", F.expr("left(text, half)").alias("tail"),
         F.transform(hashes(F.col("chosen")), lambda x: (x - (1 << 31)).cast("int")).alias("next_hashes"))
     edited = texts.join(given, ["id", "tie"]).withColumn(
         "edited", F.concat(F.expr("left(text, length(text) - half)"), F.col("tail")))
