@@ -1,17 +1,18 @@
 """Iterative graph algorithms written as repeated DataFrame joins and aggregates.
 
-Both loops keep the link table hash-partitioned on the join key and cut the lineage of
-the evolving table every few rounds by checkpointing it to the shared checkpoint folder,
-so a lost executor recomputes one round, not the whole history.
+Evolving tables are checkpointed to the shared checkpoint folder every few rounds, so a lost
+executor recomputes a few rounds, not the whole history.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.graph import Graph
-from linkspark.operators.skew import HOT_ROWS, SALTS
+from linkspark.operators.components import component_roots
+from linkspark.operators.skew import HOT_ROWS, SALTS, content_salt
 from linkspark.session import cut_lineage
 
 
@@ -25,110 +26,75 @@ def _links(graph: Graph) -> tuple[DataFrame, DataFrame]:
     return vertices, links
 
 
-def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 200,
+class NotConvergedError(RuntimeError):
+    """An iterative algorithm used up its rounds before its result settled."""
+
+
+def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000,
              checkpoint_every: int = 5, hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
     """``(id, rank)``: the PageRank fixed point over distinct links between vertices.
 
     Vertices without out-links spread their rank evenly over all vertices, so ranks stay
     positive and sum to 1. Iteration stops once no rank moves by more than ``tol`` of its
     value (the remaining error is then below ``tol * damping / (1 - damping)``, far under
-    1e-4 relative). The link table is hash-partitioned on its source once and reused;
-    each round is one join, one aggregate and one action that returns both the largest
-    relative change and the rank mass of vertices without out-links.
-
-    When some source has at least ``hot_rows`` links, the links of such sources are spread
-    over ``salts`` buckets when the link table is built, and each round repeats only the
-    ranks of those hot sources once per bucket, so no task holds all links of a hub.
-    Without hot sources the link table stays partitioned by source alone.
+    1e-4 relative), and fails if that takes more than ``max_iter`` rounds.
+
+    The links stay in place between rounds: they are stored, dealt out by source once and kept in
+    executor memory or disk, and a lost part is read from storage again. Links of sources with
+    ``hot_rows`` links or more are spread over ``salts`` buckets, to which each round repeats
+    the ranks of those sources. A round is one join, one aggregate and one action.
     """
     spark = graph.nodes.sparkSession
-    parts = spark.sparkContext.defaultParallelism
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vertices, links = _links(graph)
     out_deg = cut_lineage(links.groupBy("source").agg(F.count("*").alias("out")))
-    salted = out_deg.where(F.col("out") >= hot_rows).limit(1).count() > 0
-    if not salted:
-        salts = 1
-    hot = F.broadcast(out_deg.where(F.col("out") >= hot_rows)
-                      .select(F.col("source").alias("id"), F.lit(True).alias("_hot")))
-    salt = F.when(F.col("out") >= hot_rows,
-                  F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
-    weighted = links.join(out_deg, "source").select(
-        "source", "target", (1.0 / F.col("out")).alias("w"), salt.alias("_salt"))
-    weighted = cut_lineage(weighted.repartition(parts, "source", "_salt") if salted
-                           else weighted.repartition(parts, "source"))
-    has_out = out_deg.select(F.col("source").alias("id"), F.lit(True).alias("has_out"))
-    state = cut_lineage(vertices.join(has_out, "id", "left")
-                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-                        .repartition(parts, "id"))
+    hot = F.col("out") >= hot_rows
+    weighted = cut_lineage(links.join(out_deg, "source").select(
+        "source", "target", (1.0 / F.col("out")).alias("w"),
+        F.when(hot, content_salt(["source", "target"], salts)).otherwise(0).cast("int").alias("_salt")))
+    weighted = weighted.repartition(parts, "source", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
+    state = cut_lineage(vertices.join(out_deg.withColumnRenamed("source", "id"), "id", "left").select(
+        "id", F.col("out").isNotNull().alias("has_out"), F.coalesce(hot, F.lit(False)).alias("hot")))
     stats = state.agg(F.count("*").alias("n"), F.count_if(~F.col("has_out")).alias("d")).first()
-    n = stats["n"]
-    ranks = state.withColumn("rank", F.lit(1.0 / n))
+    n = max(stats["n"], 1)
+    ranks, kept = state.withColumn("rank", F.lit(1.0 / n)), []
     dangling = stats["d"] / n
     for i in range(max_iter):
-        if salted:
-            spread = (ranks.select("id", "rank").join(hot, "id", "left")
-                      .select(F.col("id").alias("source"), "rank",
-                              F.explode(F.when(F.col("_hot"),
-                                               F.sequence(F.lit(0), F.lit(salts - 1)))
-                                        .otherwise(F.array(F.lit(0)))).alias("_salt")))
-            joined = weighted.join(spread, ["source", "_salt"])
-        else:
-            joined = weighted.join(ranks.select(F.col("id").alias("source"), "rank"), "source")
-        contrib = joined.groupBy("target").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        spread = ranks.select(F.col("id").alias("source"), "rank", F.explode(
+            F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("_salt"))
+        contrib = (weighted.join(spread, ["source", "_salt"]).groupBy(F.col("target").alias("id"))
+                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib.withColumnRenamed("target", "id"), "id", "left")
-               .select("id", "has_out", F.col("rank").alias("old"),
-                       (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        new = ranks.join(contrib, "id", "left").select(
+            "id", "has_out", "hot", F.col("rank").alias("old"), (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
+        stored = (i + 1) % checkpoint_every == 0
+        new = cut_lineage(new) if stored else new.persist(StorageLevel.MEMORY_AND_DISK)
         step = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                        F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))
                        .alias("dangling")).first()
+        if stored:  # later rounds start from the stored ranks
+            while kept:
+                kept.pop().unpersist()
+        else:
+            kept.append(new)
         ranks = new.drop("old")
         dangling = step["dangling"] or 0.0
-        if step["delta"] is not None and step["delta"] < tol:
-            break
-    return ranks.select("id", "rank")
-
+        if step["delta"] is None or step["delta"] < tol:
+            result = cut_lineage(ranks.select("id", "rank"))
+            for table in (*kept, weighted):
+                table.unpersist()
+            return result
+    raise NotConvergedError(f"ranks still moved by {step['delta']:.3g} of their value after {max_iter} rounds")
 
-def _star_round(pairs: DataFrame) -> DataFrame:
-    """One large-star then one small-star step over undirected pairs ``(u, v)``.
 
-    Large-star links every larger neighbour of ``u`` to the smallest id around ``u``;
-    small-star links ``u`` and its smaller neighbours to the smallest of them. Repeating
-    both shrinks every component into a star around its minimum id in a logarithmic
-    number of rounds (Kiveris et al., 2014).
-    """
-    both = pairs.select("u", "v").unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    large = (both.join(mins, "u").where(F.col("v") > F.col("u"))
-             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-    lboth = large.unionByName(large.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smaller = lboth.where(F.col("v") < F.col("u"))
-    smins = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    small = (smaller.join(smins, "u").select(F.col("v").alias("a"), "m")
-             .unionByName(smins.select(F.col("u").alias("a"), "m"))
-             .where(F.col("a") != F.col("m"))
-             .select(F.greatest("a", "m").alias("u"), F.least("a", "m").alias("v")).distinct())
-    return small
-
-
-def connected_components(graph: Graph, max_rounds: int = 100) -> DataFrame:
+def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)``: weakly connected components labelled by their smallest id."""
     vertices, links = _links(graph)
-    pairs = cut_lineage(links.select(F.greatest("source", "target").alias("u"),
-                                     F.least("source", "target").alias("v")).distinct())
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_star_round(pairs))
-        changed = (nxt.withColumn("_new", F.lit(True))
-                   .join(pairs.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
-        pairs = nxt
-        if changed == 0:
-            break
-    parent = pairs.groupBy("u").agg(F.min("v").alias("component"))
-    labelled = (vertices.join(parent.withColumnRenamed("u", "id"), "id", "left")
-                .select("id", F.coalesce("component", "id").alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
+    roots = component_roots(links.select(F.col("source").alias("u"), F.col("target").alias("v")))
+    labelled = (vertices.join(roots.withColumnRenamed("vertex", "id"), "id", "left")
+                .select("id", F.coalesce("root", "id").alias("component")))
+    # Saved, so that adaptive execution can split the join on the component most vertices share.
+    sizes = cut_lineage(labelled.groupBy("component").agg(F.count("*").alias("size")))
     return labelled.join(sizes, "component").select("id", "component", "size")
 
 

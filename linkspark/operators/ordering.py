@@ -21,16 +21,30 @@ _PART = "_range_part"
 _TIE = "_range_tie"
 
 
+#: Input bytes for which one range is made.
+RANGE_BYTES = 128 << 20
+# A source that cannot tell its size reports one above this.
+UNKNOWN_BYTES = 1 << 60
+
+
+def range_count(df: DataFrame) -> int:
+    """How many ranges to sort ``df`` in: one per core at least, more as the input grows."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    known = sum(s for s in sizes if s < UNKNOWN_BYTES)
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-known // RANGE_BYTES))
+
+
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Range-partition ``df`` on ``order`` and tag each row with its range number.
 
     A row id is added as the last sort key, so that many rows with equal keys (copies)
-    still spread over several ranges instead of landing in one. The tagged rows are
-    checkpointed so that every later use sees the same ranges and ids, even when a task
-    is re-run after an executor is lost.
+    still spread over several ranges instead of landing in one. The ids are checkpointed before
+    the rows are dealt out by them, and the ranges after it, so that every use sees the same
+    ids and ranges, even when a task is re-run after an executor is lost.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    tagged = (df.withColumn(_TIE, F.monotonically_increasing_id())
+    n = partitions or range_count(df)
+    tagged = (cut_lineage(df.withColumn(_TIE, F.monotonically_increasing_id()))
               .repartitionByRange(n, *order, F.col(_TIE))
               .withColumn(_PART, F.spark_partition_id()))
     return cut_lineage(tagged)

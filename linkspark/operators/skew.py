@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 5_000_000
@@ -21,6 +21,12 @@ SALTS = 64
 _SALT = "_skew_salt"
 
 
+def content_salt(columns: Sequence[str], salts: int) -> Column:
+    """A bucket from 0 to ``salts - 1`` that depends on the row's values only, so a task that runs
+    again after an executor is lost puts each row where it was."""
+    return F.pmod(F.xxhash64(*columns), F.lit(salts))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """The key values with at least ``hot_rows`` rows; at most ``rows / hot_rows`` of them."""
     return df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(
@@ -46,8 +52,7 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: st
         hot = hot_keys(big.dropna(subset=keys), keys, hot_rows)
     hot = F.broadcast(hot.select(*keys).withColumn("_hot", F.lit(True)))
     salted_big = (big.join(hot, keys, "left")
-                  .withColumn(_SALT, F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(),
-                                                                 F.lit(salts)))
+                  .withColumn(_SALT, F.when(F.col("_hot"), content_salt(big.columns, salts))
                               .otherwise(F.lit(0)))
                   .drop("_hot"))
     salted_small = (small.join(hot, keys, "left")

@@ -217,7 +217,9 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    return classify.assemble_features(_records(spark, folder)).rows
+    assembled = classify.assemble_features(_records(spark, folder))
+    assembled.quarantine.write.parquet(work_path(spark, "feature_quarantine"))
+    return assembled.rows
 
 
 def keyed_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ def feed_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "feed_windows")
     q = feed_streams.window_counts(_feed(spark, folder), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
-    return feed_streams.read_latest_snapshot(spark, f"{root}/out")
+    return feed_streams.read_latest_snapshot(spark, f"{root}/out", feed_streams.WINDOW_SCHEMA)
 
 
 def feed_window_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,11 +41,7 @@ def feed_window_counts_watermarked(spark: SparkSession, folder: str) -> DataFram
     q = feed_streams.window_counts_watermarked(_feed(spark, folder), f"{root}/out",
                                                f"{root}/checkpoint")
     q.awaitTermination()
-    schema = "window_start timestamp, metaedge string, edges bigint"
-    try:
-        return spark.read.parquet(f"{root}/out").select("window_start", "metaedge", "edges")
-    except Exception:  # nothing closed yet: the sink folder holds no files
-        return spark.createDataFrame([], schema)
+    return feed_streams.read_sink(spark, f"{root}/out", feed_streams.WINDOW_SCHEMA).drop("epoch")
 
 
 def top_compounds_live(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +49,7 @@ def top_compounds_live(spark: SparkSession, folder: str) -> DataFrame:
     q = feed_streams.live_top_compounds(_feed(spark, folder), load_graph(spark, folder).edges,
                                         f"{root}/base", f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
-    return feed_streams.read_latest_snapshot(spark, f"{root}/out").select(
-        "source", "gene_count", "disease_count")
+    return feed_streams.read_latest_snapshot(spark, f"{root}/out", feed_streams.RANKING_SCHEMA)
 
 
 def answer_profile_requests_stream(spark: SparkSession, folder: str) -> DataFrame:

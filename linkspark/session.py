@@ -1,8 +1,8 @@
 """Session settings and shared working folders.
 
 Jobs that write intermediate tables (stores, stream checkpoints, lineage cuts) put them
-under the folder the cluster names in ``spark.checkpoint.dir``. Only when a session has
-none (a laptop or a unit test) is a private temporary folder taken and registered.
+under the folder the cluster names in ``spark.checkpoint.dir``. Only when a local session
+(a laptop or a unit test) has none is a private temporary folder taken.
 """
 
 from __future__ import annotations
@@ -41,15 +41,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data, as named by ``spark.checkpoint.dir``.
 
-    When the session names none, a private temporary folder is created and registered
-    as the checkpoint folder, so that ``DataFrame.checkpoint()`` works as well.
+    A local session without one gets a private temporary folder. On a cluster such a folder would
+    be another disk on every machine, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="linkspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

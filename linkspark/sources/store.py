@@ -9,7 +9,7 @@ replaces exactly that batch and nothing else.
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkspark.graph import ASSOCIATES, Graph
 from linkspark.operators.inventory import flag_known_ends
+from linkspark.operators.ordering import number_rows, range_count
 
 EDGE_FILE_ROWS = 50_000
 COMMIT_MARKER = "_SUCCESS"
@@ -60,7 +61,8 @@ def load_nodes(nodes: DataFrame, store: str) -> tuple[DataFrame, DataFrame, Load
 
     Exact copies count once. An id whose rows differ, or that the store already holds, is
     not stored; it goes to the quarantine with its row count. Returns the stored table,
-    the quarantine of this load, and the counts.
+    the quarantine of this load, and the counts. Quarantine and counts are also kept beside the
+    store, in ``<store>_quarantine`` and ``<store>_reports``, one folder per load.
     """
     spark = nodes.sparkSession
     rows = nodes.select("id", "name", "kind")
@@ -75,9 +77,12 @@ def load_nodes(nodes: DataFrame, store: str) -> tuple[DataFrame, DataFrame, Load
         accepted = accepted.join(existing, "id", "left_anti")
         rejected = rejected.unionByName(clash).distinct()
     new_rows = rows.distinct().join(accepted, "id", "left_semi")
+    load = f"load={_new_version(spark, f'{store}_reports')}"
+    rejected.write.parquet(f"{store}_quarantine/{load}")  # before the append, which would reject all
+    quarantine = spark.read.schema("id string, rows bigint").parquet(f"{store}_quarantine/{load}")
     new_rows.write.mode("append").parquet(store)
-    quarantine = rejected.persist()
     report = LoadReport(stored=spark.read.parquet(store).count(), rejected=quarantine.count())
+    spark.createDataFrame([(report.stored, report.rejected)], "stored bigint, rejected bigint").write.json(f"{store}_reports/{load}")
     return spark.read.parquet(store), quarantine, report
 
 
@@ -104,7 +109,7 @@ def layout_edges_for_lookup(edges: DataFrame, store: str, partitions: int | None
     spread over several tasks. A null code becomes its own (default) partition.
     """
     spark = edges.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or range_count(edges)
     (edges.select("source", "metaedge", "target")
      .withColumn("_row", F.monotonically_increasing_id())
      .repartitionByRange(n, "metaedge", "source", "target", "_row")
@@ -148,8 +153,10 @@ def resolvable_edges(graph: Graph) -> tuple[DataFrame, DataFrame]:
     return stored, flagged
 
 
-def _new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, folder: str) -> str:
+    """A name that sorts after all versions in ``folder``, finished or not."""
+    numbers = [int(m[1]) for name in list_children(spark, folder) if (m := re.match(r"\w+=(\d+)-", name))]
+    return f"{max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
@@ -167,10 +174,10 @@ def import_graph(graph: Graph, store: str) -> ImportReport:
     graph, ``dropped`` rows (an unknown end or no code) are kept as a quarantine with
     their end flags, and the drop counts are read back from that small partition. The
     version records that association rows are stored reversed, so readers can turn them
-    back; ids with differing node rows are listed in the report.
+    back; ids with differing node rows and the drop counts are stored with it.
     """
     spark = graph.nodes.sparkSession
-    version = _new_version()
+    version = _new_version(spark, store)
     root = f"{store}/v={version}"
     graph.distinct_nodes().write.partitionBy("kind").parquet(f"{root}/nodes")
     flagged = flag_known_ends(graph.edges, graph.nodes)
@@ -192,8 +199,10 @@ def import_graph(graph: Graph, store: str) -> ImportReport:
         dangling, untyped = counts["dangling"], counts["untyped"]
     else:
         dangling, untyped = 0, 0
-    conflicts = (graph.distinct_nodes().groupBy("id").agg(F.count("*").alias("variants"))
-                 .where(F.col("variants") > 1))
+    (graph.distinct_nodes().groupBy("id").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
+     .write.parquet(f"{root}/conflicts"))
+    conflicts = spark.read.schema("id string, variants bigint").parquet(f"{root}/conflicts")
+    spark.createDataFrame([(dangling, untyped)], "dangling_rows bigint, untyped_rows bigint").write.json(f"{root}/dropped_counts")
     spark.createDataFrame([(version,)], "version string").write.json(f"{root}/{VERSION_MARKER}")
     edges = read_store_edges(spark, store, version)
     return ImportReport(version, edges.count(), dangling, untyped, conflicts)
@@ -245,8 +254,6 @@ def _plan_batches(edges: DataFrame, plan_path: str, batch_rows: int) -> None:
     the numbering is deterministic as a bag per batch. The numbered rows are written
     once, partitioned by batch, before any batch is imported.
     """
-    from linkspark.operators.ordering import number_rows
-
     order = [F.col("source").asc_nulls_first(), F.col("metaedge").asc_nulls_first(),
              F.col("target").asc_nulls_first()]
     numbered = number_rows(edges.select("source", "metaedge", "target"), order, sort=False)
@@ -269,17 +276,17 @@ def resume_edge_import(graph: Graph, store: str, batch_rows: int = EDGE_FILE_ROW
     not finish is ignored and a new one is written). Each Spark job then
     imports up to ``batches_per_job`` consecutive batches: dangling and untyped rows are
     dropped, association rows reversed, and each batch lands in its own ``batch=<n>``
-    partition (with ``metaedge`` partitions inside) by dynamic partition overwrite, so a
-    batch is committed whole or not at all and re-running it replaces it. After each job
-    the committed batch numbers are appended to ``<store>/progress``; a restart begins
-    at the first batch not listed there. ``stop_after_jobs`` interrupts the run on purpose.
+    partition (with ``metaedge`` partitions inside) by dynamic partition overwrite, so
+    re-running it replaces it. Appending the batch numbers to ``<store>/progress`` commits a job's
+    batches: readers see only batches listed there (:func:`read_imported_edges`), and a restart
+    begins at the first one that is not. ``stop_after_jobs`` interrupts the run on purpose.
     """
     spark = graph.nodes.sparkSession
     _with_dynamic_overwrite(spark)
     plan_root, out_path, progress = f"{store}/plan", f"{store}/edges", f"{store}/progress"
     plan_path = _committed_plan(spark, plan_root)
     if plan_path is None:
-        plan_path = f"{plan_root}/attempt={_new_version()}"
+        plan_path = f"{plan_root}/attempt={_new_version(spark, plan_root)}"
         _plan_batches(graph.edges, plan_path, batch_rows)
     plan = spark.read.parquet(plan_path)
     total_batches = plan.agg(F.max("batch")).first()[0]
@@ -301,14 +308,22 @@ def resume_edge_import(graph: Graph, store: str, batch_rows: int = EDGE_FILE_ROW
             F.when(is_dag, F.col("target")).otherwise(F.col("source")).alias("source"),
             "metaedge",
             F.when(is_dag, F.col("source")).otherwise(F.col("target")).alias("target"), "batch")
-        rows.write.mode("overwrite").partitionBy("batch", "metaedge").parquet(out_path)
+        (rows.repartition("batch", "metaedge").write.mode("overwrite").partitionBy("batch", "metaedge")
+         .parquet(out_path))
         (spark.range(next_batch, last + 1).select(F.col("id").alias("batch"))
          .coalesce(1).write.mode("append").parquet(progress))
         next_batch = last + 1
         jobs += 1
-    if not path_exists(spark, out_path):
+    return read_imported_edges(spark, store)
+
+
+def read_imported_edges(spark: SparkSession, store: str) -> DataFrame:
+    """The edges of all committed batches of a batched import, and nothing of unfinished ones."""
+    out_path, progress = f"{store}/edges", f"{store}/progress"
+    if not path_exists(spark, out_path) or not path_exists(spark, progress):
         return spark.createDataFrame([], "source string, metaedge string, target string")
-    return spark.read.parquet(out_path).select("source", "metaedge", "target")
+    last = spark.read.parquet(progress).agg(F.max("batch")).first()[0]  # batches are committed in order
+    return spark.read.parquet(out_path).where(F.col("batch") <= last).select("source", "metaedge", "target")
 
 
 # Merging delivered edges into the distinct edge table.

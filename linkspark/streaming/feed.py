@@ -20,6 +20,8 @@ from linkspark.sources.store import path_exists
 
 FEED_SCHEMA = ("delivery_id bigint, batch_id bigint, observed_at timestamp, sent_at timestamp, "
                "source string, metaedge string, target string")
+WINDOW_SCHEMA = "window_start timestamp, metaedge string, edges bigint"
+RANKING_SCHEMA = "source string, gene_count bigint, disease_count bigint"
 FEED_COLUMNS = ["delivery_id", "batch_id", "observed_at", "sent_at", "source", "metaedge", "target"]
 
 
@@ -81,11 +83,18 @@ def ingest_edge_feed(stream: DataFrame, store: str, quarantine: str, checkpoint:
     return _start(stream, handle, checkpoint, available_now=available_now)
 
 
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What micro-batches have written under ``path``, with their ``epoch``; a sink that has
+    received nothing yet is empty."""
+    schema = f"{schema}, epoch bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_ingested(spark: SparkSession, store: str) -> DataFrame:
     """The stored deliveries with their columns as delivered."""
-    df = spark.read.parquet(store)
-    return df.select(*[F.col(c).cast("bigint").alias(c) if c == "batch_id" else F.col(c)
-                       for c in FEED_COLUMNS])
+    return read_sink(spark, store, FEED_SCHEMA).select(*FEED_COLUMNS)
 
 
 def _snapshot_sink(path: str):
@@ -94,9 +103,9 @@ def _snapshot_sink(path: str):
     return handle
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows written by the last micro-batch of a snapshot sink."""
-    df = spark.read.parquet(path)
+    df = read_sink(spark, path, schema)
     last = df.agg(F.max("epoch")).first()[0]
     return df.where(F.col("epoch") == last).drop("epoch")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linkspark.graph import load_graph, read_table
+from linkspark.graph import EDGE_SCHEMA, NODE_SCHEMA, Graph, load_graph, read_table
 from linkspark.sources import store, text
 
 from helpers import bag
@@ -180,3 +180,38 @@ def test_node_load_law_on_odd_rows(spark, odd, tmp_path):
     counts = {r.id: r.rows for r in quarantine.collect()}
     expected = {r.id: r["count"] for r in nodes.groupBy("id").count().collect() if r.id in rejected}
     assert counts == expected
+
+
+def test_folder_with_differing_column_orders(spark, tmp_path):
+    folder = tmp_path / "nodes"
+    folder.mkdir()
+    (folder / "a b.tsv").write_text("id\tname\tkind\nA::1\tx\tA\n")
+    (folder / "b.tsv").write_text("kind\textra\tid\tname\r\nB\t-\tB::2\ty\r\n")
+    assert sorted(map(tuple, text.read_nodes(spark, str(folder)).collect())) == [("A::1", "x", "A"), ("B::2", "y", "B")]
+    (folder / "c.tsv").write_text("id\tkind\nC::3\tC\n")
+    with pytest.raises(text.MissingColumnsError, match="name"):
+        text.read_nodes(spark, str(folder))
+
+
+def test_readers_ignore_a_batch_that_was_not_committed(spark, tmp_path):
+    graph = Graph(spark.createDataFrame([("A::1", "x", "A"), ("B::2", "y", "B")], NODE_SCHEMA),
+                  spark.createDataFrame([("A::1", f"AxB{i}", "B::2") for i in range(6)], EDGE_SCHEMA))
+    path = str(tmp_path / "import")
+    with pytest.raises(store.ImportStopped):
+        store.resume_edge_import(graph, path, batch_rows=2, batches_per_job=1, stop_after_jobs=1)
+    half = spark.createDataFrame([("A::1", "B::2", 1, "AxB2")], "source string, target string, batch long, metaedge string")
+    half.write.mode("append").partitionBy("batch", "metaedge").parquet(f"{path}/edges")
+    assert store.read_imported_edges(spark, path).count() == 2
+    assert store.resume_edge_import(graph, path, batch_rows=2, batches_per_job=1).count() == 6
+
+
+def test_quarantine_reports_and_version_order_are_stored(spark, tmp_path):
+    nodes = spark.createDataFrame([("A::1", "x", "A"), ("A::1", "y", "A"), ("B::2", "z", "B")], NODE_SCHEMA)
+    path = str(tmp_path / "nodes")
+    store.load_nodes(nodes, path)
+    assert [(r.id, r.rows) for r in spark.read.parquet(f"{path}_quarantine").collect()] == [("A::1", 2)]
+    assert [(r.stored, r.rejected) for r in spark.read.json(f"{path}_reports").collect()] == [(1, 1)]
+    graph = Graph(nodes, spark.createDataFrame([("A::1", "AxB", "B::2"), ("A::1", None, "B::2")], EDGE_SCHEMA))
+    versions = [store.import_graph(graph, str(tmp_path / "graph")).version for _ in range(3)]
+    assert versions == sorted(versions) and store.current_version(spark, str(tmp_path / "graph")) == versions[-1]
+    assert spark.read.parquet(f"{tmp_path}/graph/v={versions[-1]}/conflicts").count() == 1

@@ -82,9 +82,9 @@ def test_window_counts_and_live_ranking_across_restarts(spark, sf001, tmp_path,
         feed_streams.live_top_compounds(s, edges, f"{root}/base", f"{root}/top",
                                         f"{root}/tc").awaitTermination()
     con = duck(sf001)
-    counts = feed_streams.read_latest_snapshot(spark, f"{root}/w")
+    counts = feed_streams.read_latest_snapshot(spark, f"{root}/w", feed_streams.WINDOW_SCHEMA)
     assert bag(counts.collect()) == bag(con.execute(FEED_WINDOW_COUNTS_SQL).fetchall())
-    top = feed_streams.read_latest_snapshot(spark, f"{root}/top").select(
+    top = feed_streams.read_latest_snapshot(spark, f"{root}/top", feed_streams.RANKING_SCHEMA).select(
         "source", "gene_count", "disease_count")
     assert bag(top.collect()) == bag(con.execute(TOP_COMPOUNDS_LIVE_SQL).fetchall())
 
@@ -123,3 +123,9 @@ def test_request_stream_equals_batch_answers(spark, sf001, tmp_path):
     got = request_streams.read_answers(spark, f"{root}/a")
     expected = answer_profile_requests(graph, read_table(spark, sf001, "profile_requests"))
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_sinks_without_data_read_as_empty(spark, tmp_path):
+    assert feed_streams.read_ingested(spark, str(tmp_path / "none")).count() == 0
+    feed_streams._write_epoch(spark.createDataFrame([], feed_streams.WINDOW_SCHEMA), str(tmp_path / "w"), 0)
+    assert feed_streams.read_latest_snapshot(spark, str(tmp_path / "w"), feed_streams.WINDOW_SCHEMA).count() == 0
