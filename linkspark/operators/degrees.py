@@ -61,9 +61,11 @@ def attach_names(df: DataFrame, nodes: DataFrame, id_col: str) -> DataFrame:
 
 
 def top_compound_names(graph: Graph, k: int = 5) -> DataFrame:
-    """Names of the top-``k`` compounds by gene rows; the limit comes before the name join."""
+    """Names of the top-``k`` compounds by gene rows. Only the node rows of these ``k`` ids are kept
+    before names are deduplicated and joined."""
     top = top_compounds(graph.edges, k).select("source", "gene_count")
-    return (attach_names(top, graph.nodes, "source")
+    nodes = graph.nodes.join(F.broadcast(top.select(F.col("source").alias("id"))), "id", "left_semi")
+    return (attach_names(top, nodes, "source")
             .select("source", "name", "gene_count")
             .orderBy(F.col("gene_count").desc(), "source", F.col("name").asc_nulls_first()))
 

@@ -28,20 +28,15 @@ ROLES = ("drugs", "genes", "locations")
 
 def _neighbors(edges: DataFrame, typed: bool) -> DataFrame:
     """``(anchor, role, nbr)`` for every treats, association and localization row."""
-    def pick(code: str, anchor: str, nbr: str, role: str) -> DataFrame:
-        return (edges.where(F.col("metaedge") == code)
-                .select(F.col(anchor).alias("anchor"), F.lit(role).alias("role"),
-                        F.col(nbr).alias("nbr")))
-
-    parts = [pick(TREATS, "target", "source", "drugs"),
-             pick(ASSOCIATES, "source", "target", "genes"),
-             pick(LOCALIZES, "source", "target", "locations")]
-    if not typed:
-        parts.append(pick(ASSOCIATES, "target", "source", "genes"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def pick(anchor: str, role: str, nbr: str) -> Column:
+        return F.struct(F.col(anchor).alias("anchor"), F.lit(role).alias("role"), F.col(nbr).alias("nbr"))
+
+    genes = [pick("source", "genes", "target")] + ([] if typed else [pick("target", "genes", "source")])
+    code = F.col("metaedge")
+    return edges.where(code.isin(TREATS, ASSOCIATES, LOCALIZES)).select(F.inline(
+        F.when(code == TREATS, F.array(pick("target", "drugs", "source")))
+        .when(code == ASSOCIATES, F.array(*genes))
+        .otherwise(F.array(pick("source", "locations", "target")))))
 
 
 def _profile_lists(graph: Graph, anchors: DataFrame, typed: bool) -> DataFrame:

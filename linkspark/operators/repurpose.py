@@ -24,8 +24,8 @@ from linkspark.operators.ordering import number_rows
 from linkspark.operators.skew import hot_keys, skew_join
 
 
-def _regulation(edges: DataFrame, up: str, down: str, end: str) -> DataFrame:
-    """Distinct ``(end, gene, direction)`` from the up/down regulation codes of one side.
+def _regulation_rows(edges: DataFrame, up: str, down: str, end: str, *more: str) -> DataFrame:
+    """``(end, gene, direction, *more)`` per row with an up or down regulation code of one side.
 
     ``direction`` names the compound's movement of the gene, so a compound row ``up``
     matches an anatomy row that moves the gene down.
@@ -33,21 +33,45 @@ def _regulation(edges: DataFrame, up: str, down: str, end: str) -> DataFrame:
     return (edges.where(F.col("metaedge").isin(up, down))
             .select(F.col("source").alias(end), F.col("target").alias("gene"),
                     F.when(F.col("metaedge") == up, F.lit("up" if end == "compound" else "down"))
-                    .otherwise(F.lit("down" if end == "compound" else "up")).alias("direction"))
-            .distinct())
+                    .otherwise(F.lit("down" if end == "compound" else "up")).alias("direction"), *more))
+
+
+def _compound_regulation(edges: DataFrame) -> DataFrame:
+    return _regulation_rows(edges, COMPOUND_UP, COMPOUND_DOWN, "compound").distinct()
+
 
+def _anatomy_regulation(edges: DataFrame) -> DataFrame:
+    return _regulation_rows(edges, ANATOMY_UP, ANATOMY_DOWN, "anatomy").distinct()
 
-def opposing_regulation(edges: DataFrame) -> DataFrame:
+
+def opposing_regulation(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Distinct ``(compound, gene, anatomy, direction)`` where the two regulate a gene oppositely.
 
-    ``direction`` is ``up`` for compound-up/anatomy-down and ``down`` for the reverse.
+    ``direction`` is ``up`` for compound-up/anatomy-down and ``down`` for the reverse. With
+    ``nodes``, the gene must be a node of kind Gene; this is checked on the anatomies' rows, where
+    even a hub gene has few.
     """
-    compounds = _regulation(edges, COMPOUND_UP, COMPOUND_DOWN, "compound")
-    anatomies = _regulation(edges, ANATOMY_UP, ANATOMY_DOWN, "anatomy")
+    compounds, anatomies = _compound_regulation(edges), _anatomy_regulation(edges)
+    if nodes is not None:
+        anatomies = _of_kind(anatomies, nodes, "gene", GENE)
     return (skew_join(compounds, anatomies, ["gene", "direction"], hot=_hot_genes(edges))
             .select("compound", "gene", "anatomy", "direction"))
 
 
+def pivot_genes(edges: DataFrame) -> DataFrame:
+    """``(gene, direction, compounds, anatomies)``: genes that compounds move one way and anatomies
+    the opposite way, with the distinct number of each. Counts are joined, never the rows."""
+    compounds = _compound_regulation(edges).groupBy("gene", "direction").agg(F.count("*").alias("compounds"))
+    anatomies = _anatomy_regulation(edges).groupBy("gene", "direction").agg(F.count("*").alias("anatomies"))
+    return compounds.join(anatomies, ["gene", "direction"])
+
+
+def _of_kind(df: DataFrame, nodes: DataFrame, column: str, kind: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is the id of a node of the given kind."""
+    ids = nodes.where(F.col("kind") == kind).select(F.col("id").alias(column))
+    return df.join(ids, column, "left_semi")
+
+
 def _hot_genes(edges: DataFrame) -> DataFrame:
     """``(gene, direction)`` keys with many compound regulation rows, counted on the raw rows.
 
@@ -91,13 +115,13 @@ def repurposing_pairs(edges: DataFrame) -> DataFrame:
 
 def repurposing_evidence(edges: DataFrame) -> DataFrame:
     """Per repurposing pair, the distinct genes, anatomies and ``(gene, anatomy, direction)`` paths."""
-    paths = (opposing_regulation(edges).join(localizations(edges), "anatomy")
-             .select("compound", "disease", "gene", "anatomy", "direction").distinct())
-    paths = exclude_treated(paths, edges)
-    return (paths.groupBy("compound", "disease")
-            .agg(F.countDistinct("gene").alias("genes"),
-                 F.countDistinct("anatomy").alias("anatomies"),
-                 F.count("*").alias("paths")))
+    pair = ["compound", "disease"]
+    steps, places = opposing_regulation(edges), localizations(edges)
+    by_gene = steps.join(places, "anatomy").groupBy(*pair, "gene").agg(F.count("*").alias("paths"))
+    by_pair = by_gene.groupBy(*pair).agg(F.count("gene").alias("genes"), F.sum("paths").alias("paths"))
+    reach = steps.select("compound", "anatomy").distinct().join(places, "anatomy")
+    anatomies = reach.groupBy(*pair).agg(F.count("*").alias("anatomies"))
+    return exclude_treated(by_pair.join(anatomies, pair), edges).select(*pair, "genes", "anatomies", "paths")
 
 
 def repurposing_candidates(graph: Graph) -> DataFrame:
@@ -109,25 +133,20 @@ def repurposing_candidates(graph: Graph) -> DataFrame:
             .orderBy(F.col("compound_name").asc_nulls_last(), "compound"))
 
 
-def _typed_edges(graph: Graph, code: str, source_kind: str, target_kind: str) -> DataFrame:
-    """Rows of one code whose ends are nodes of the given kinds (semi-joins on the kind)."""
-    kinds = graph.nodes.select("id", "kind").distinct()
-    src = kinds.where(F.col("kind") == source_kind).select(F.col("id").alias("source"))
-    tgt = kinds.where(F.col("kind") == target_kind).select(F.col("id").alias("target"))
-    return (graph.edges.where(F.col("metaedge") == code)
-            .join(src, "source", "left_semi").join(tgt, "target", "left_semi"))
+def repurposing_pairs_typed(graph: Graph) -> DataFrame:
+    """The repurposing pairs with a path whose four ids are nodes of the kinds Compound, Gene, Anatomy and
+    Disease. Each kind is checked once, where the rows are fewest."""
+    edges, nodes = graph.edges, graph.nodes
+    reach = opposing_regulation(edges, nodes).select("compound", "anatomy").distinct()
+    places = _of_kind(_of_kind(localizations(edges), nodes, "anatomy", ANATOMY), nodes, "disease", DISEASE)
+    pairs = _of_kind(reach, nodes, "compound", COMPOUND).join(places, "anatomy").select("compound", "disease").distinct()
+    return exclude_treated(pairs, edges)
 
 
 def repurposing_candidates_typed(graph: Graph) -> DataFrame:
     """Typed graph semantics: every path node must exist with the right kind; one row per
     distinct compound name, sorted by code point with null last."""
-    typed = (_typed_edges(graph, COMPOUND_UP, COMPOUND, GENE)
-             .unionByName(_typed_edges(graph, COMPOUND_DOWN, COMPOUND, GENE))
-             .unionByName(_typed_edges(graph, ANATOMY_UP, ANATOMY, GENE))
-             .unionByName(_typed_edges(graph, ANATOMY_DOWN, ANATOMY, GENE))
-             .unionByName(_typed_edges(graph, LOCALIZES, DISEASE, ANATOMY))
-             .unionByName(graph.edges.where(F.col("metaedge") == TREATS)))
-    compounds = repurposing_pairs(typed).select("compound").distinct()
+    compounds = repurposing_pairs_typed(graph).select("compound").distinct()
     names = (graph.nodes.where(F.col("kind") == COMPOUND)
              .select(F.col("id").alias("compound"), F.col("name").alias("compound_name")))
     return (compounds.join(names, "compound").select("compound_name").distinct()
@@ -142,14 +161,31 @@ def numbered_candidates(graph: Graph) -> DataFrame:
 
 
 def new_repurposing_pairs(edges: DataFrame, added: DataFrame) -> DataFrame:
-    """Pairs gained (``added``) or lost (``removed``) when ``added`` edges join the graph."""
-    before = repurposing_pairs(edges).withColumn("in_before", F.lit(True))
-    after = repurposing_pairs(edges.unionByName(added)).withColumn("in_after", F.lit(True))
-    both = before.join(after, ["compound", "disease"], "full_outer")
-    return (both.where(F.col("in_before").isNull() | F.col("in_after").isNull())
-            .select("compound", "disease",
-                    F.when(F.col("in_after"), F.lit("added")).otherwise(F.lit("removed"))
-                    .alias("change")))
+    """Pairs gained (``added``) or lost (``removed``) when ``added`` edges join the graph.
+
+    One run over all edges finds both lists: ``old`` follows every step and tells whether the
+    edges from before are enough for it.
+    """
+    def steps(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("old").alias("old"))
+
+    def coded(code: str, source: str, target: str) -> DataFrame:
+        rows = every.where(F.col("metaedge") == code)
+        return steps(rows.select(F.col("source").alias(source), F.col("target").alias(target), "old"), source, target)
+
+    every = edges.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False)))
+    compounds = steps(_regulation_rows(every, COMPOUND_UP, COMPOUND_DOWN, "compound", "old"), "compound", "gene", "direction")
+    anatomies = steps(_regulation_rows(every, ANATOMY_UP, ANATOMY_DOWN, "anatomy", "old"), "anatomy", "gene", "direction")
+    both = (F.col("old") & F.col("old_too")).alias("old")
+    reach = steps(skew_join(compounds, anatomies.withColumnRenamed("old", "old_too"), ["gene", "direction"], hot=_hot_genes(every))
+                  .select("compound", "anatomy", both), "compound", "anatomy")
+    places = coded(LOCALIZES, "disease", "anatomy").withColumnRenamed("old", "old_too")
+    pairs = steps(reach.join(places, "anatomy").select("compound", "disease", both), "compound", "disease")
+    treated = coded(TREATS, "compound", "disease").withColumnRenamed("old", "treated_before")
+    before = F.col("old") & ~F.coalesce("treated_before", F.lit(False))
+    after = F.col("treated_before").isNull()
+    return (pairs.join(treated, ["compound", "disease"], "left").where(before != after)
+            .select("compound", "disease", F.when(after, F.lit("added")).otherwise(F.lit("removed")).alias("change")))
 
 
 def approx_repurposing_pair_count(edges: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -211,9 +247,8 @@ FROM ({REPURPOSING_CANDIDATES_SQL})
 ORDER BY position
 """
 
-REPURPOSING_CANDIDATES_TYPED_SQL = """
-WITH n AS (SELECT DISTINCT id, name, kind FROM bio_nodes),
-k AS (SELECT DISTINCT id, kind FROM n),
+REPURPOSING_PAIRS_TYPED_SQL = """
+WITH k AS (SELECT DISTINCT id, kind FROM bio_nodes),
 e AS (SELECT e.* FROM bio_edges e
       WHERE (e.metaedge IN ('CuG', 'CdG')
              AND EXISTS (SELECT 1 FROM k WHERE k.id = e.source AND k.kind = 'Compound')
@@ -223,18 +258,26 @@ e AS (SELECT e.* FROM bio_edges e
              AND EXISTS (SELECT 1 FROM k WHERE k.id = e.target AND k.kind = 'Gene'))
          OR (e.metaedge = 'DlA'
              AND EXISTS (SELECT 1 FROM k WHERE k.id = e.source AND k.kind = 'Disease')
-             AND EXISTS (SELECT 1 FROM k WHERE k.id = e.target AND k.kind = 'Anatomy'))),
-p AS (SELECT DISTINCT c.source AS compound, l.source AS disease
+             AND EXISTS (SELECT 1 FROM k WHERE k.id = e.target AND k.kind = 'Anatomy')))
+SELECT DISTINCT c.source AS compound, l.source AS disease
       FROM e c JOIN e a ON a.target = c.target
       JOIN e l ON l.metaedge = 'DlA' AND l.target = a.source
       WHERE ((c.metaedge = 'CuG' AND a.metaedge = 'AdG') OR (c.metaedge = 'CdG' AND a.metaedge = 'AuG'))
         AND NOT EXISTS (SELECT 1 FROM bio_edges t WHERE t.metaedge = 'CtD'
-                        AND t.source = c.source AND t.target = l.source))
+                        AND t.source = c.source AND t.target = l.source)
+"""
+
+REPURPOSING_CANDIDATES_TYPED_SQL = f"""
 SELECT DISTINCT n.name AS compound_name
-FROM (SELECT DISTINCT compound FROM p) p JOIN n ON n.id = p.compound AND n.kind = 'Compound'
+FROM ({REPURPOSING_PAIRS_TYPED_SQL}) p JOIN bio_nodes n ON n.id = p.compound AND n.kind = 'Compound'
 ORDER BY compound_name NULLS LAST
 """
 
+PIVOT_GENES_SQL = f"""
+SELECT gene, direction, count(DISTINCT compound) AS compounds, count(DISTINCT anatomy) AS anatomies
+FROM ({OPPOSING_REGULATION_SQL}) GROUP BY gene, direction
+"""
+
 
 def _pairs_over(table: str) -> str:
     return REPURPOSING_PAIRS_SQL.replace("bio_edges", table)

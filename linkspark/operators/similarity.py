@@ -106,11 +106,12 @@ def similar_diseases(edges: DataFrame, min_shared: int = 2, min_jaccard: float =
 
 
 def minhash_signatures(sets: DataFrame, key: str, item: str, num_hashes: int,
-                       seed: int = 7) -> DataFrame:
-    """``(key, sig)``: for each of ``num_hashes`` seeded hashes, the minimum over the key's items."""
+                       seed: int = 7, min_items: int = 1) -> DataFrame:
+    """``(key, sig)``: for each of ``num_hashes`` seeded hashes, the minimum over the key's items.
+    Keys with fewer than ``min_items`` items are left out."""
     mins = [F.min(F.xxhash64(F.lit(seed * 1_000_003 + i), F.col(item))).alias(f"h{i}")
             for i in range(num_hashes)]
-    return sets.groupBy(key).agg(*mins).select(
+    return sets.groupBy(key).agg(F.count("*").alias("_size"), *mins).where(F.col("_size") >= min_items).select(
         key, F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
@@ -121,10 +122,11 @@ def similar_compounds_approx(edges: DataFrame, bands: int = 50, rows_per_band: i
     With 50 bands of 4 hashes, a pair of Jaccard 0.6 becomes a candidate with probability
     above 0.999. The estimate is the share of the 200 hashes that agree (standard error
     at most 0.036), and pairs estimated below ``min_estimate`` are dropped, which keeps
-    pairs of true similarity 0.3 or less out of the result.
+    pairs of true similarity 0.3 or less out of the result. As in the exact report, similar
+    compounds share at least two genes, so compounds with a single gene never enter a bucket.
     """
     k = bands * rows_per_band
-    sigs = minhash_signatures(gene_sets(edges), "compound", "gene", k)
+    sigs = minhash_signatures(gene_sets(edges), "compound", "gene", k, min_items=2)
     banded = sigs.select("compound", F.posexplode(F.array(*[
         F.xxhash64(*[F.col("sig")[b * rows_per_band + r] for r in range(rows_per_band)])
         for b in range(bands)])).alias("band", "bucket"))

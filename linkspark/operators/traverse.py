@@ -8,13 +8,15 @@ attached last, from the distinct node rows.
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkspark.graph import ASSOCIATES, Graph
+from linkspark.graph import ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, Graph
 
 
 def node_by_id(graph: Graph, node_id: str, kind: str | None = None) -> DataFrame:
@@ -102,18 +104,45 @@ def match_path(graph: Graph, start: str, hops: Sequence[Hop], names: Sequence[st
         near, far = ("source", "target") if h.direction == "out" else ("target", "source")
         return e.select(F.col(near).alias(a), F.col(far).alias(b)).distinct()
 
-    out = step(hops[0], names[0], names[1])
+    def typed(df: DataFrame, i: int) -> DataFrame:
+        if kinds[i] is None:
+            return df
+        return df.join(nodes_of_kind(graph, kinds[i]).select(F.col("id").alias(names[i])), names[i], "left_semi")
+
+    out = typed(typed(step(hops[0], names[0], names[1]), 0), 1)
     if start is not None:
         out = out.where(F.col(names[0]) == start)
     for i, h in enumerate(hops[1:], start=1):
-        out = out.join(step(h, names[i], names[i + 1]), names[i])
-    for col, kind in zip(names, kinds):
-        if kind is not None:
-            typed = nodes_of_kind(graph, kind).select(F.col("id").alias(col)).distinct()
-            out = out.join(typed, col, "left_semi")
+        out = out.join(typed(step(h, names[i], names[i + 1]), i + 1), names[i])
     return out.select(*names)
 
 
+#: Paths that can explain a treatment: the hops from a compound to a disease, and the kinds of all nodes.
+TREATMENT_PATTERNS = {
+    "CuGdD": ([Hop("CuG"), Hop("DdG", "in")], [COMPOUND, GENE, DISEASE]),
+    "CdGuD": ([Hop("CdG"), Hop("DuG", "in")], [COMPOUND, GENE, DISEASE]),
+    "CtDrD": ([Hop("CtD"), Hop("DrD")], [COMPOUND, DISEASE, DISEASE]),
+    "CuGdAlD": ([Hop("CuG"), Hop("AdG", "in"), Hop("DlA", "in")], [COMPOUND, GENE, ANATOMY, DISEASE]),
+}
+
+
+def typed_path_counts(graph: Graph, patterns: dict[str, tuple[Sequence[Hop], Sequence[str]]] | None = None) -> DataFrame:
+    """``(pattern, compound, disease, paths)``: how many paths of each pattern join two ids.
+
+    ``patterns`` maps a name to hops and to the kinds of the nodes along them. Every id on a path is a
+    node of the kind named, and none occurs twice. Repeated edges and nodes add nothing.
+    """
+    found = []
+    for name, (hops, kinds) in (patterns or TREATMENT_PATTERNS).items():
+        ids = [f"n{i}" for i in range(len(kinds))]
+        paths = match_path(graph, None, hops, ids, kinds)
+        for a, b in itertools.combinations(ids, 2):
+            paths = paths.where(F.col(a) != F.col(b))
+        found.append(paths.groupBy(F.col(ids[0]).alias("compound"), F.col(ids[-1]).alias("disease"))
+                     .agg(F.count("*").alias("paths")).select(F.lit(name).alias("pattern"), "compound", "disease", "paths"))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def union_matches(*branches: DataFrame) -> DataFrame:
     """Distinct union of branches with the same columns."""
     out = branches[0]
@@ -147,3 +176,28 @@ def degree_below(degrees: DataFrame, count_col: str, n: int, inclusive: bool = F
     """Groups whose count is below ``n`` (or at most ``n``)."""
     c = F.col(count_col)
     return degrees.where(c <= n if inclusive else c < n)
+
+
+# DuckDB statement over views named after the tables, stating what the default patterns return.
+TYPED_PATH_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT e.source, s.kind || ' ' || e.metaedge || ' ' || t.kind AS hop, e.target
+           FROM bio_edges e JOIN bio_nodes s ON s.id = e.source JOIN bio_nodes t ON t.id = e.target
+           WHERE e.source <> e.target)
+SELECT CASE a.hop WHEN 'Compound CuG Gene' THEN 'CuGdD' ELSE 'CdGuD' END AS pattern,
+       a.source AS compound, b.source AS disease, count(*) AS paths
+FROM e a JOIN e b ON b.target = a.target AND b.source <> a.source
+WHERE (a.hop = 'Compound CuG Gene' AND b.hop = 'Disease DdG Gene')
+   OR (a.hop = 'Compound CdG Gene' AND b.hop = 'Disease DuG Gene')
+GROUP BY ALL
+UNION ALL
+SELECT 'CtDrD', a.source, b.target, count(*)
+FROM e a JOIN e b ON b.source = a.target AND b.target <> a.source
+WHERE a.hop = 'Compound CtD Disease' AND b.hop = 'Disease DrD Disease'
+GROUP BY ALL
+UNION ALL
+SELECT 'CuGdAlD', a.source, c.source, count(*)
+FROM e a JOIN e b ON b.target = a.target AND b.source <> a.source
+JOIN e c ON c.target = b.source AND c.source <> a.source AND c.source <> a.target
+WHERE a.hop = 'Compound CuG Gene' AND b.hop = 'Anatomy AdG Gene' AND c.hop = 'Disease DlA Anatomy'
+GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkspark.graph import load_graph, read_table
 from linkspark.operators import (classify, degrees, inventory, profile, repurpose, sketches,
-                                 similarity, algorithms, feed)
+                                 similarity, traverse, algorithms, feed)
 from linkspark.session import work_path
 from linkspark.sources import store
 
@@ -148,6 +148,18 @@ def repurposing_candidates_typed(spark: SparkSession, folder: str) -> DataFrame:
     return repurpose.repurposing_candidates_typed(load_graph(spark, folder))
 
 
+def repurposing_pairs_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return repurpose.repurposing_pairs_typed(load_graph(spark, folder))
+
+
+def pivot_genes(spark: SparkSession, folder: str) -> DataFrame:
+    return repurpose.pivot_genes(_edges(spark, folder))
+
+
+def typed_path_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return traverse.typed_path_counts(load_graph(spark, folder))
+
+
 def numbered_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return repurpose.numbered_candidates(load_graph(spark, folder))
 

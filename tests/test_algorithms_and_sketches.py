@@ -96,6 +96,13 @@ def test_similarity_on_built_sets(spark):
     assert ("c4", "c5") not in approx
 
 
+def test_compounds_with_one_common_gene_give_no_pairs(spark):
+    rows = [(f"Compound::c{i}", "CbG", "Gene::hub") for i in range(1000)]
+    edges = spark.createDataFrame(rows, "source string, metaedge string, target string")
+    assert similarity.similar_compounds(edges).count() == 0
+    assert similarity.similar_compounds_approx(edges).count() == 0
+
+
 def test_distinct_estimates_and_quantiles(graph):
     exact = {r.metaedge: (r.rows, r.s, r.t) for r in graph.edges.where(F.col("metaedge").isNotNull())
              .groupBy("metaedge").agg(F.count("*").alias("rows"), F.countDistinct("source").alias("s"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from linkspark.operators import (algorithms, classify, degrees, feed, inventory, profile,
-                                 repurpose, similarity)
+                                 repurpose, similarity, traverse)
 from linkspark.plans import jobs, streams
 from linkspark.sources import store_sql
 
@@ -51,6 +51,9 @@ CASES = {
     "repurposing_candidates": (jobs.repurposing_candidates, repurpose.REPURPOSING_CANDIDATES_SQL),
     "repurposing_candidates_typed": (jobs.repurposing_candidates_typed,
                                      repurpose.REPURPOSING_CANDIDATES_TYPED_SQL),
+    "repurposing_pairs_typed": (jobs.repurposing_pairs_typed, repurpose.REPURPOSING_PAIRS_TYPED_SQL),
+    "typed_path_counts": (jobs.typed_path_counts, traverse.TYPED_PATH_COUNTS_SQL),
+    "pivot_genes": (jobs.pivot_genes, repurpose.PIVOT_GENES_SQL),
     "numbered_candidates": (jobs.numbered_candidates, repurpose.NUMBERED_CANDIDATES_SQL),
     "opposing_regulation": (jobs.opposing_regulation, repurpose.OPPOSING_REGULATION_SQL),
     "repurposing_evidence": (jobs.repurposing_evidence, repurpose.REPURPOSING_EVIDENCE_SQL),
