@@ -46,8 +46,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model learned from the labelled documents outside the held-out fold."""
-    marked = labels.where(training_fold(F.col("doc_id")) != 2).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(marked, "doc_id"))
+    marked = toxicity.sample_labels(labels.where(training_fold(F.col("doc_id")) != 2))
+    return toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.llm.spans import SPANS, span_array
-from linkspark.llm.texts import map_texts
+from linkspark.llm.texts import hash_sample, map_texts
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -55,8 +55,7 @@ def ordinary_words(df: DataFrame, text_col: str = "text", documents: int = 2_000
     """The negative training sample: up to ``words`` different words of about ``documents`` texts,
     chosen by a hash, and the identifiers that joining neighbours with ``_``, ``-`` or camel case gives."""
     texts = df.select(F.col(text_col).cast("string").alias("text"))
-    share = min(1.0, documents / max(1, df.count()))
-    split = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    split = (hash_sample(texts, "text", documents)
              .select(F.explode(F.split("text", "[^A-Za-z]+")).alias("word")).where("length(word) > 1"))
     found = [r["word"] for r in split.distinct().orderBy(F.xxhash64("word")).limit(words).collect()]
     joined = [a + "_-"[i % 2] + b if i % 3 else a.lower() + b.capitalize()

@@ -86,6 +86,12 @@ def add_text_column(df: DataFrame, text_col: str, field: StructField,
     return df.mapInArrow(run, schema)
 
 
+def hash_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of ``column``."""
+    share, steps = min(1.0, rows / max(1, df.count())), 1 << 50
+    return df.where(F.pmod(F.xxhash64(column), F.lit(steps)) < int(share * steps))
+
+
 def training_fold(doc_id) -> "F.Column":
     """A number from 0 to 3 per document id; rows of fold 2 are held out of training."""
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(4))

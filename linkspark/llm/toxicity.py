@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from linkspark.llm.texts import add_text_column, free_name, in_list, map_texts
+from linkspark.llm.texts import add_text_column, free_name, hash_sample, in_list, map_texts
+from linkspark.session import cut_lineage
 
 # Function words of English, German, French and Spanish that set the scene of an insult.
 TARGETS = frozenset("""you your yours he she they them him her
@@ -213,14 +214,23 @@ def clause_weights(insults: dict[str, float], curve: tuple[float, float] | None
 _SCORE = StructField("score", DoubleType())
 
 
+def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", max_documents: int = 20_000) -> DataFrame:
+    """``(id_col, label_col)`` of about ``max_documents`` labelled ids, chosen by a hash of the id.
+
+    Each id has one row, so the sample is small enough to send to every task; an id with
+    both labels counts as toxic. Null ids and labels are left out."""
+    known = (labels.select(id_col, F.col(label_col).cast("int").alias(label_col)).dropna()
+             .groupBy(id_col).agg(F.max(label_col).alias(label_col)))
+    return hash_sample(known, id_col, max_documents)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         max_documents: int = 20_000) -> ToxicityModel:
     """Learn insults and the score curve from about ``max_documents`` labelled rows, chosen by a
     hash of their text. Rows with a null text or label are left out. Without both labels
     in the sample, no insult is learned and only built-in threats count."""
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    share = min(1.0, max_documents / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = cut_lineage(hash_sample(rows, "text", max_documents))
     insults = learn_insults(sample)
     scored = map_texts(sample, "toxic", "text", [_SCORE], in_list(clause_weights(insults))).toPandas()
     toxic = scored["toxic"].to_numpy(float)
