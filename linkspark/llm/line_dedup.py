@@ -12,15 +12,22 @@ WINDOW = 3
 #: Characters of a window below which it is too common a phrase to be called a copy.
 MIN_CHARS = 40
 
+#: Characters of a line from which on it may also end at a place that its words choose.
+LONG_LINE = 20
+
 # A line begins at a line feed, and also after a sentence: web text often has whole paragraphs in
 # one line, and a copied passage may begin in the middle of one.
 _LINE_START = r"(?=\n\S)|(?<=[.!?])(?= )"
+# Long lines also end after words of certain lengths and after the commas and stops of scripts without
+# spaces. This depends on the text around such a place only, so copies are cut alike inside any sentence.
+_CHOSEN_END = r"(?<=\s\S{6})(?=\s)|(?<=\S{10})(?=\s)|(?<=[\u3001\u3002\uff01\uff0c\uff1f])"
+_LINE = rf"(?s).{{1,{LONG_LINE}}}?(?:{_LINE_START})|.{{{LONG_LINE},}}?(?:{_LINE_START}|{_CHOSEN_END}|(?!.))|.+"
 
 
 def _lines(text: Column) -> Column:
     """The lines of a text, each after the line feed or space that begins it. The first line gets a
     line feed of its own, so all lines compare alike."""
-    return F.split(F.concat(F.lit("\n"), text), _LINE_START)
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_LINE), F.lit(0))
 
 
 def _at(array: Column, index: Column) -> Column:
@@ -30,8 +37,8 @@ def _at(array: Column, index: Column) -> Column:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``(key, covered)``: for documents ``(id, key, text)`` with copied passages the line numbers
     that later occurrences of repeated windows cover."""
-    lines = docs.select("id", "key", F.transform(_lines(F.lower("text")), lambda s: F.struct(
-        F.xxhash64(F.rtrim(F.substring(s, 2, 1 << 30))).alias("h"), F.length(s).alias("n"))).alias("lines"))
+    lines = docs.select("id", "key", F.transform(_lines(F.col("text")), lambda s: F.struct(
+        F.xxhash64(F.btrim(F.lower(s), F.lit(" \n"))).alias("h"), F.length(s).alias("n"))).alias("lines"))
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0))))
     windows = lines.select("id", "key", F.inline(F.transform(starts, lambda i: F.struct(
         i.alias("at"), F.xxhash64(*(_at(F.col("lines"), i + k).h for k in range(WINDOW))).alias("window"),
@@ -49,7 +56,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that copies of earlier passages cover; all rows and columns stay.
 
-    Three consecutive lines are a window. Among equal windows the one in the document with the
+    Three consecutive lines are a window; long lines are cut into several at places that their words choose,
+    so nearly every passage of 50 words holds a window wherever it stands. Among equal windows the one in the document with the
     smallest id, and there the first, stays; all lines under the others go, unless they overlap that
     first one. White space around lines and case do not matter. Windows of fewer than ``MIN_CHARS``
     characters are ignored. A document that is one whole copy is left with an empty text.
@@ -65,5 +73,5 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered)), lambda i: _at(F.col(lines), i))
     return (keyed.join(found, key, "left")
             .withColumn(lines, F.when(F.col(covered).isNotNull(), _lines(F.col(text_col))))
-            .withColumn(text_col, F.when(F.col(covered).isNull(), F.col(text_col)).otherwise(F.substring(F.array_join(kept, ""), 2, 1 << 30)))
+            .withColumn(text_col, F.when(F.col(covered).isNull(), F.col(text_col)).otherwise(F.regexp_replace(F.array_join(kept, ""), r"^\s", "")))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))

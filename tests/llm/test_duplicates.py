@@ -13,10 +13,22 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
 
 
+def plain_lines(text: str) -> list[str]:
+    """Lines by sentence and line feed; from 20 characters on also by the lengths of words."""
+    text = "\n" + text
+    starts = {m.start() for m in re.finditer(r"(?=\n\S)|(?<=[.!?])(?= )", text)}
+    chosen = {m.end() for m in re.finditer(r"(?<=\s)(\S{6}|\S{10,})(?=\s)|[、。！，？]", text)}
+    cuts = [0]
+    for i in range(1, len(text)):
+        if i in starts or (i in chosen and i - cuts[-1] >= 20):
+            cuts.append(i)
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
 def plain_cut(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
     """Remove later windows of three lines one document at a time."""
-    lines = {i: re.split(r"(?=\n\S)|(?<=[.!?])(?= )", "\n" + t) for i, t in docs if t is not None}
-    norm = {i: [x[1:].rstrip(" ").lower() for x in own] for i, own in lines.items()}
+    lines = {i: plain_lines(t) for i, t in docs if t is not None}
+    norm = {i: [x.strip(" \n").lower() for x in own] for i, own in lines.items()}
     first: dict[tuple, tuple[int, int]] = {}
     covered = {i: set() for i in lines}
     for i in sorted(lines):
@@ -26,7 +38,7 @@ def plain_cut(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
             doc, start = first.setdefault(tuple(norm[i][at:at + 3]), (i, at))
             if doc != i or at >= start + 3:
                 covered[i] |= {at, at + 1, at + 2}
-    return {i: None if t is None else "".join(x for k, x in enumerate(lines[i]) if k not in covered[i])[1:]
+    return {i: None if t is None else re.sub(r"^\s", "", "".join(x for k, x in enumerate(lines[i]) if k not in covered[i]))
             if covered[i] else t for i, t in docs}
 
 
@@ -44,6 +56,18 @@ def test_later_passages_go_and_everything_else_stays(spark):
     assert line_dedup.remove_repeated_lines(odd).count() == 3
 
 
+def test_passages_inside_long_sentences_go(spark):
+    rng = random.Random(9)
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefg", k=rng.choice([2, 3, 4, 5, 6, 7, 9, 11]))) for _ in range(n))
+    passages = [words(50) for _ in range(40)]
+    docs = [(i, f"{words(rng.randint(5, 30))} {passages[i % 40]} {words(rng.randint(5, 30))}") for i in range(80)]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    found = {r.doc_id: r.text for r in rows}
+    assert found == plain_cut(docs) and all(found[i] == docs[i][1] for i in range(40))
+    assert sum(len(found[i]) < len(docs[i][1]) - 60 for i in range(40, 80)) >= 36
+
+
 def plain_selection(grams: list[int], width: int) -> list[int]:
     """Positions chosen by sliding a window over the hashes, rightmost smallest first."""
     chosen = set()
