@@ -9,7 +9,7 @@ from linkspark.llm.texts import free_name
 from linkspark.session import cut_lineage
 
 WINDOW = 3
-#: Characters of a window below which it is too common a phrase to be called a copy.
+#: Characters of a covered run of lines below which it is too common a phrase to be called a copy.
 MIN_CHARS = 40
 
 #: Characters of a line from which on it may also end at a place that its words choose.
@@ -30,27 +30,32 @@ def _lines(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_LINE), F.lit(0))
 
 
-def _at(array: Column, index: Column) -> Column:
-    return F.get(array, index)
-
-
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``(key, covered)``: for documents ``(id, key, text)`` with copied passages the line numbers
-    that later occurrences of repeated windows cover."""
-    lines = docs.select("id", "key", F.transform(_lines(F.col("text")), lambda s: F.struct(
-        F.xxhash64(F.btrim(F.lower(s), F.lit(" \n"))).alias("h"), F.length(s).alias("n"))).alias("lines"))
+    """``(key, starts)``: for documents ``(id, key, text)`` with copied passages the sorted line numbers
+    at which later occurrences of repeated windows start."""
+    lines = docs.select("id", "key", F.transform(_lines(F.col("text")), lambda s: F.xxhash64(
+        F.btrim(F.lower(s), F.lit(" \n")))).alias("lines"))
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0))))
-    windows = lines.select("id", "key", F.inline(F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(*(_at(F.col("lines"), i + k).h for k in range(WINDOW))).alias("window"),
-        sum((_at(F.col("lines"), i + k).n for k in range(1, WINDOW)), _at(F.col("lines"), i).n).alias("chars")))))
-    windows = windows.where(F.col("chars") >= MIN_CHARS).drop("chars")
+    windows = lines.select("id", "key", F.posexplode(F.transform(starts, lambda i: F.xxhash64(
+        *(F.get("lines", i + k) for k in range(WINDOW))))).alias("at", "window"))
     # Checkpointing lets the join below split a window that a large part of all rows share.
     first = cut_lineage(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "at")).alias("first"))
                         .where("n > 1").select("window", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")))
     later = windows.join(first, "window").where(
         (F.col("key") != F.col("first_key")) | (F.col("at") >= F.col("first_at") + WINDOW))
-    return later.groupBy("key").agg(F.collect_set("at").alias("starts")).select("key", F.array_distinct(F.flatten(
-        F.transform("starts", lambda i: F.sequence(i, i + WINDOW - 1)))).alias("covered"))
+    return later.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+
+
+def _covered_runs(lines: Column, starts: Column) -> Column:
+    """``(start, end)`` of the runs of lines that the windows at ``starts`` cover, without short runs."""
+    begins = F.filter(starts, lambda s, i: (i == 0) | (s - F.get(starts, i - 1) > WINDOW))
+    ends = F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) - s > WINDOW))
+    runs = F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("start"), (b + WINDOW).alias("end")))
+    return F.filter(runs, lambda r: F.length(_joined(lines, r.start, r.end)) >= MIN_CHARS)
+
+
+def _joined(lines: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, end - start), "")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,19 +64,22 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Three consecutive lines are a window; long lines are cut into several at places that their words choose,
     so nearly every passage of 50 words holds a window wherever it stands. Among equal windows the one in the document with the
     smallest id, and there the first, stays; all lines under the others go, unless they overlap that
-    first one. White space around lines and case do not matter. Windows of fewer than ``MIN_CHARS``
-    characters are ignored. A document that is one whole copy is left with an empty text.
+    first one. White space around lines and case do not matter. Runs of covered lines with fewer
+    than ``MIN_CHARS`` characters together stay. A document that is one whole copy is left with an empty text.
     Texts that are null, empty or shorter than three lines stay as they are, and rows that
     repeat both id and text count as one document. Null ids come first.
     """
-    key, covered = free_name(docs, "row_key"), free_name(docs, "covered_lines")
+    key, starts = free_name(docs, "row_key"), free_name(docs, "window_starts")
     keyed = docs.withColumn(key, F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)))
     found = repeated_windows(keyed.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(key).alias("key"), F.col(text_col).alias("text")))
-    found = found.select(F.col("key").alias(key), F.col("covered").alias(covered))
-    lines = free_name(docs, "text_lines")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered)), lambda i: _at(F.col(lines), i))
+    found = found.select(F.col("key").alias(key), F.col("starts").alias(starts))
+    lines, runs = free_name(docs, "text_lines"), free_name(docs, "covered_runs")
+    # What stays is the text before each run and after the last one.
+    kept = F.transform(F.sequence(F.lit(0), F.size(runs)), lambda i: _joined(
+        F.col(lines), F.coalesce(F.get(runs, i - 1).end, F.lit(0)), F.coalesce(F.get(runs, i).start, F.size(lines))))
     return (keyed.join(found, key, "left")
-            .withColumn(lines, F.when(F.col(covered).isNotNull(), _lines(F.col(text_col))))
-            .withColumn(text_col, F.when(F.col(covered).isNull(), F.col(text_col)).otherwise(F.regexp_replace(F.array_join(kept, ""), r"^\s", "")))
+            .withColumn(lines, F.when(F.col(starts).isNotNull(), _lines(F.col(text_col))))
+            .withColumn(runs, _covered_runs(F.col(lines), F.col(starts)))
+            .withColumn(text_col, F.when(F.size(runs) > 0, F.regexp_replace(F.array_join(kept, ""), r"^\s", "")).otherwise(F.col(text_col)))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))

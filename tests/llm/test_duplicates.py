@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -33,11 +34,13 @@ def plain_cut(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
     covered = {i: set() for i in lines}
     for i in sorted(lines):
         for at in range(len(lines[i]) - 2):
-            if sum(map(len, lines[i][at:at + 3])) < line_dedup.MIN_CHARS:
-                continue
             doc, start = first.setdefault(tuple(norm[i][at:at + 3]), (i, at))
             if doc != i or at >= start + 3:
                 covered[i] |= {at, at + 1, at + 2}
+        for _, near in itertools.groupby(enumerate(sorted(covered[i])), lambda x: x[1] - x[0]):
+            run = {k for _, k in near}
+            if sum(len(lines[i][k]) for k in run) < line_dedup.MIN_CHARS:
+                covered[i] -= run
     return {i: None if t is None else re.sub(r"^\s", "", "".join(x for k, x in enumerate(lines[i]) if k not in covered[i]))
             if covered[i] else t for i, t in docs}
 
@@ -68,6 +71,13 @@ def test_passages_inside_long_sentences_go(spark):
     assert sum(len(found[i]) < len(docs[i][1]) - 60 for i in range(40, 80)) >= 36
 
 
+def test_lists_of_short_lines_go_and_short_phrases_stay(spark):
+    menu = "\n".join(f"item {i}" for i in range(100))
+    docs = [(1, f"First page.\n{menu}"), (2, f"Second page.\n{menu}\nEnd of it"), (3, "Yes.\nNo.\nOh.\nOne"), (4, "Yes.\nNo.\nOh.\nTwo")]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(docs) | {2: "Second page.\nEnd of it"}
+
+
 def plain_selection(grams: list[int], width: int) -> list[int]:
     """Positions chosen by sliding a window over the hashes, rightmost smallest first."""
     chosen = set()
