@@ -17,15 +17,19 @@ LONG_LINE = 20
 
 # A line begins at a line feed, and also after a sentence: web text often has whole paragraphs in
 # one line, and a copied passage may begin in the middle of one.
-_LINE_START = r"(?=\n\S)|(?<=[.!?])(?= )"
+_SPACES = " \t\n\x0b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_MORE_TEXT = rf"[{_SPACES}&&[^\r\n]]*[^{_SPACES}]"  # in the same line
+_LINE_START = rf"(?=[\r\n]{_MORE_TEXT})|(?<=[.!?])(?=[{_SPACES}]{_MORE_TEXT})(?![\r\n])"
 # Long lines also end after words of certain lengths and after the commas and stops of scripts without
 # spaces. This depends on the text around such a place only, so copies are cut alike inside any sentence.
-_CHOSEN_END = r"(?<=\s\S{6})(?=\s)|(?<=\S{10})(?=\s)|(?<=[\u3001\u3002\uff01\uff0c\uff1f])"
-_LINE = rf"(?s).{{1,{LONG_LINE}}}?(?:{_LINE_START})|.{{{LONG_LINE},}}?(?:{_LINE_START}|{_CHOSEN_END}|(?!.))|.+"
+_CHOSEN_END = (rf"(?:(?<=\s\S{{6}})|(?<=\S{{10}}))(?=\s{_MORE_TEXT})(?![\r\n])"
+               rf"|(?<=[、。！，？])(?={_MORE_TEXT})")
+_LINE = (rf"(?s)[{_SPACES}]*+(?:.{{1,{LONG_LINE}}}?(?:{_LINE_START})"
+         rf"|.{{{LONG_LINE},}}?(?:{_LINE_START}|{_CHOSEN_END}|(?!.)))|.+")
 
 
 def _lines(text: Column) -> Column:
-    """The lines of a text, each after the line feed or space that begins it. The first line gets a
+    """The lines of a text, each after the white space that begins it. The first line gets a
     line feed of its own, so all lines compare alike."""
     return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_LINE), F.lit(0))
 
@@ -34,7 +38,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """``(key, starts)``: for documents ``(id, key, text)`` with copied passages the sorted line numbers
     at which later occurrences of repeated windows start."""
     lines = docs.select("id", "key", F.transform(_lines(F.col("text")), lambda s: F.xxhash64(
-        F.btrim(F.lower(s), F.lit(" \n")))).alias("lines"))
+        F.btrim(F.lower(s), F.lit(_SPACES)))).alias("lines"))
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0))))
     windows = lines.select("id", "key", F.posexplode(F.transform(starts, lambda i: F.xxhash64(
         *(F.get("lines", i + k) for k in range(WINDOW))))).alias("at", "window"))

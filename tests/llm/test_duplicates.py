@@ -17,11 +17,12 @@ def plain_words(text: str | None) -> list[str]:
 def plain_lines(text: str) -> list[str]:
     """Lines by sentence and line feed; from 20 characters on also by the lengths of words."""
     text = "\n" + text
-    starts = {m.start() for m in re.finditer(r"(?=\n\S)|(?<=[.!?])(?= )", text)}
-    chosen = {m.end() for m in re.finditer(r"(?<=\s)(\S{6}|\S{10,})(?=\s)|[、。！，？]", text)}
+    starts = {m.start() for m in re.finditer(r"(?=[\r\n][^\S\r\n]*\S)|(?<=[.!?])(?=[^\S\r\n]+\S)", text)}
+    chosen = {m.end() for m in re.finditer(r"(?<=\s)(\S{6}|\S{10,})(?=[^\S\r\n]+\S)|[、。！，？](?=[^\S\r\n]*\S)", text)}
     cuts = [0]
     for i in range(1, len(text)):
-        if i in starts or (i in chosen and i - cuts[-1] >= 20):
+        size = len(text[cuts[-1]:i].lstrip())
+        if size and i in starts or size >= 20 and i in chosen:
             cuts.append(i)
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
 
@@ -29,7 +30,7 @@ def plain_lines(text: str) -> list[str]:
 def plain_cut(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
     """Remove later windows of three lines one document at a time."""
     lines = {i: plain_lines(t) for i, t in docs if t is not None}
-    norm = {i: [x.strip(" \n").lower() for x in own] for i, own in lines.items()}
+    norm = {i: [x.strip().lower() for x in own] for i, own in lines.items()}
     first: dict[tuple, tuple[int, int]] = {}
     covered = {i: set() for i in lines}
     for i in sorted(lines):
@@ -78,6 +79,14 @@ def test_lists_of_short_lines_go_and_short_phrases_stay(spark):
     assert {r.doc_id: r.text for r in rows} == dict(docs) | {2: "Second page.\nEnd of it"}
 
 
+def test_white_space_around_lines_does_not_matter(spark):
+    code = ["for row in table", "if row is new", "add it", "otherwise", "count the row once more", "return all of the rows and their counts"]
+    docs = [(1, "\n".join(code)), (2, "\n".join("    " + x for x in code)), (3, "\r\n".join(code)), (4, "\n\n".join(x + "\t" for x in code)),
+            (5, "\r\n\r\n".join(code) + "\r\n"), (6, "\n\u3000".join(code)), (7, "start\n  " + "\n  ".join(code))]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: docs[0][1], 7: "start"} | dict.fromkeys(range(2, 7), "")
+
+
 def plain_selection(grams: list[int], width: int) -> list[int]:
     """Positions chosen by sliding a window over the hashes, rightmost smallest first."""
     chosen = set()
