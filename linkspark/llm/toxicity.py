@@ -40,7 +40,8 @@ THREATS = frozenset("""kill murder hurt destroy stab töten umbringen verletzen
 STEM_LETTERS = (3, 10)
 
 _CLAUSE_END = ".!?;:\n"
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+# An apostrophe parts words, as in "d'idiot", except inside the negations above.
+_WORD = re.compile(rf"(?:{'|'.join(sorted(n for n in NEGATIONS if "'" in n))})(?![^\W\d_])|[^\W\d_]+")
 
 
 @dataclass(frozen=True)

@@ -61,3 +61,4 @@ def test_grammar_weighs_clauses_by_their_setting():
     assert weight("They said you fool") == 3 and weight("he is not a fool") == 3
     assert weight("I will hurt you") == 0 and weight("you I will hurt") == 6
     assert weight("foolish") == 0 and weight("") == 0
+    assert weight("espèce d'fool") == 4 and weight("tu es l'fool") == 6 and weight("you don't fool") == 3
