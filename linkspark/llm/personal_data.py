@@ -29,6 +29,12 @@ _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"(?:[ \t]*(?:no\.?|number|nr\.?|id))?[ \t]*[:#=]?[ \t]*"
                       r"([A-Za-z]{0,2}[0-9](?:[ -]?[A-Za-z0-9]){5,32})(?![A-Za-z0-9])", re.I | re.A)
+#: Letters and digits of an IBAN by country.
+IBAN_SIZES = {x[:2]: int(x[2:]) for x in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28
+    CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23
+    IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28
+    NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23
+    TN24 TR26 UA29 VA22 VG24 XK20""".split()}
 _LOGIN = re.compile(r"://([^\s/@:]+(?::[^\s/@]*)?)@[A-Za-z0-9.-]+")
 _HANDLE = re.compile(r"@[A-Za-z_][A-Za-z0-9_]{2,29}(?![A-Za-z0-9_@]|\.[A-Za-z0-9])")
 
@@ -48,8 +54,33 @@ def valid_iban(value: str) -> bool:
     return moved.isascii() and moved.isalnum() and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def account_length(found: str) -> int:
+    """How many characters of ``found``, an account number and perhaps words after it, are the
+    number; 0 if there is none or its check fails."""
+    ends = [m.end() for m in re.finditer("[A-Za-z0-9]+", found)]
+    values = [re.sub("[ -]", "", found[:e]) for e in ends]
+    if re.match("[A-Za-z]{2}[0-9]{2}", values[-1]):
+        size = IBAN_SIZES.get(values[-1][:2].upper())
+        return next((e for e, v in zip(reversed(ends), reversed(values), strict=True)
+                     if (len(v) == size if size else len(v) >= 15) and valid_iban(v)), 0)
+    end = size = 0
+    for m in re.finditer("[^ ]+", found):
+        if re.search("[0-9]", m[0]):
+            end = m.end()
+        elif size >= 6 or not m[0].isupper():  # a word of the text, not a part such as in "12 ABC 345"
+            break
+        size += len(m[0].replace("-", ""))
+    return end if len(re.sub("[ -]", "", found[:end])) >= 6 else 0
+
+
+def lower_in_place(text: str) -> str:
+    """``text`` in lower case, with every character at its place."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def anchors() -> ahocorasick.Automaton:
-    """The automaton of anchor strings; each carries the kind of parser to run there."""
+    """The automaton of anchor strings in lower case; each carries the kind of parser to run there."""
     found = ahocorasick.Automaton()
     for sign in "@+":
         found.add_word(sign, (sign, 1))
@@ -57,8 +88,7 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(digit, ("digit", 1))
     found.add_word("://", ("scheme", 3))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -68,7 +98,7 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, in
     leftmost stays; a match that fails its check is dropped and its characters are not retried."""
     out: list[tuple[str, int, int, bool]] = []
     email = ip = card = phone = account = 0  # where each kind may start again
-    for last, (what, length) in automaton.iter(text):
+    for last, (what, length) in automaton.iter(lower_in_place(text)):
         at = last - length + 1
         if what == "digit":
             fresh = at == 0 or text[at - 1] not in "0123456789"
@@ -99,9 +129,8 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, in
             if m := _LOGIN.match(text, at):
                 out.append(("login", m.start(1), m.end(1), False))
         elif at >= account and (at == 0 or not text[at - 1].isalnum()) and (m := _ACCOUNT.match(text, last + 1)):
-            value = re.sub("[ -]", "", m[1])
-            if not re.match("[A-Za-z]{2}[0-9]{2}", value) or valid_iban(value):
-                account = m.end()
+            if length := account_length(m[1]):
+                account = m.start(1) + length
                 out.append(("account", m.start(1), account, False))
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
