@@ -50,17 +50,32 @@ def random_strings(count: int = 20_000, seed: int = 7) -> list[str]:
     return ["".join(rng.choice(list(ALPHABETS[i % len(ALPHABETS)]), 32)) for i in range(count)]
 
 
+def numbered_names(words: list[str], seed: int = 11) -> list[str]:
+    """Ordinary identifiers with digits, one per pair of neighbouring words: dated and numbered names,
+    versions and paths."""
+    rng = np.random.default_rng(seed)
+    low, high = np.array([[1980, 2040], [1, 13], [1, 32], [0, 30], [0, 100_000]]).T
+    out = []
+    for i, (a, b) in enumerate(zip(words, words[1:], strict=False)):
+        year, month, day, version, number = rng.integers(low, high).tolist()
+        number %= 10 ** (1 + i % 5)
+        out.append((f"{year}-{month:02}-{day:02}-{a}-{b}", f"{a}_{b}_{year}{month:02}{day:02}", f"{a}-{b}-v{version}-{number % 10}",
+                    f"{a}{number}/{b}{version}", f"/{year}/{month:02}/{a}-{b}-{number}", f"{a}_{version:02}_{b}_{number}")[i % 6])
+    return out
+
+
 def ordinary_words(df: DataFrame, text_col: str = "text", documents: int = 2_000,
                    words: int = 50_000) -> list[str]:
     """The negative training sample: up to ``words`` different words of about ``documents`` texts,
-    chosen by a hash, and the identifiers that joining neighbours with ``_``, ``-`` or camel case gives."""
+    chosen by a hash, and the identifiers that joining neighbours with ``_``, ``-``, camel case or numbers gives."""
     texts = df.select(F.col(text_col).cast("string").alias("text"))
     split = (hash_sample(texts, "text", documents)
              .select(F.explode(F.split("text", "[^A-Za-z]+")).alias("word")).where("length(word) > 1"))
     found = [r["word"] for r in split.distinct().orderBy(F.xxhash64("word")).limit(words).collect()]
     joined = [a + "_-"[i % 2] + b if i % 3 else a.lower() + b.capitalize()
               for i, (a, b) in enumerate(zip(found, found[1:], strict=False))]
-    return found + joined
+    # Scraps of random tokens, which mix cases, would teach the model what follows a digit in a token.
+    return found + joined + numbered_names([w for w in found if w[1:].islower() or w.isupper()])
 
 
 def likelihood_ratio(token: str, ratios: np.ndarray) -> float:
