@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
-from linkspark.llm.texts import add_text_column, free_name, map_texts
+from linkspark.llm.texts import add_text_column, chunks, free_name, map_texts
 from linkspark.llm.words import Words, mix, words_of
 from linkspark.operators.components import component_roots
 from linkspark.session import cut_lineage
@@ -124,6 +124,23 @@ def _blocks(members: DataFrame) -> DataFrame:
             .withColumn("side", F.col("own") > F.col("low")).drop("blocks", "own", "other", "size"))
 
 
+def class_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(content, text)``: one text for each of the ``wanted`` classes, whatever ids its rows have."""
+    def first_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A class may have a large part of all rows; each task passes on one of them.
+        seen: set[bytes] = set()
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for start, end in chunks(texts):
+                fresh = {k: i for i, k in enumerate(content_keys(words_of(texts[start:end])), start) if k not in seen}
+                seen.update(fresh)
+                yield pa.RecordBatch.from_arrays([pa.array(fresh.keys(), pa.binary()), batch.column(0).take(pa.array(fresh.values(), pa.int64()))],
+                                                 names=["content", "text"])
+
+    texts = docs.select("text").mapInArrow(first_of_task, "content binary, text string")
+    return texts.join(wanted, "content", "left_semi").dropDuplicates(["content"])
+
+
 def link_classes(docs: DataFrame, classes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """``(content, root, links)`` per group of classes that have links in it: how many, and one
     class that they lead to."""
@@ -137,28 +154,24 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float, toleranc
 
     rows = classes.select("content", "signature").mapInArrow(split, "bucket long, band int, content binary")
     sizes = cut_lineage(rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = _blocks(rows.join(sizes, "bucket")).join(classes.select("content", "doc", "signature"), "content")
+    members = _blocks(rows.join(sizes, "bucket")).join(classes.select("content", "signature"), "content")
     keys = ["bucket", "band", "low", "high"]
 
     def prune(table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(table), -1)
         pairs = likely_pairs(rows, table, np.arange(len(table)), threshold, tolerance)
-        return table.take(pa.array(np.unique(pairs))).select([*keys, "side", "content", "doc"])
+        return table.take(pa.array(np.unique(pairs))).select([*keys, "side", "content"])
 
-    doc_type = classes.schema["doc"].dataType.simpleString()
     likely = cut_lineage(members.groupBy(*keys).applyInArrow(
-        prune, f"bucket long, band int, low int, high int, side boolean, content binary, doc {doc_type}"))
+        prune, "bucket long, band int, low int, high int, side boolean, content binary"))
 
     def verify(table: pa.Table) -> pa.Table:
         words = words_of(table["text"].to_pylist())
         content = np.array(table["content"].to_pylist(), object)
-        # Rows with a repeated id but another text only came along with the id.
-        own = np.flatnonzero([a == b for a, b in zip(content, content_keys(words), strict=True)])
-        own = np.array(sorted({content[i]: i for i in own}.values()), np.int64)
         hashes, bounds = shingles(words)
-        pairs = likely_pairs(signatures(hashes, bounds)[own], table, own, threshold, tolerance)
-        sets = [np.unique(hashes[bounds[i]:bounds[i + 1]]) for i in own]
-        links, root = np.zeros(len(own), np.int64), np.arange(len(own))
+        pairs = likely_pairs(signatures(hashes, bounds), table, np.arange(len(table)), threshold, tolerance)
+        sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+        links, root = np.zeros(len(table), np.int64), np.arange(len(table))
         for a, b in pairs.tolist():
             x, y = sets[a], sets[b]
             if min(len(x), len(y)) < threshold * max(len(x), len(y)):
@@ -168,12 +181,11 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float, toleranc
                 links[[a, b]] += 1
                 root[root == root[b]] = root[a]
         linked = np.flatnonzero(links)
-        return pa.table({"content": pa.array(content[own[linked]], pa.binary()), "root": pa.array(content[own[root[linked]]], pa.binary()),
+        return pa.table({"content": pa.array(content[linked], pa.binary()), "root": pa.array(content[root[linked]], pa.binary()),
                          "links": pa.array(links[linked])})
 
-    texts = docs.select(F.coalesce(F.col("doc").cast("string"), F.lit("")).alias("name"), "text")
-    named = likely.withColumn("name", F.coalesce(F.col("doc").cast("string"), F.lit(""))).drop("doc")
-    return named.join(texts, "name").drop("name").groupBy(*keys).applyInArrow(verify, "content binary, root binary, links long")
+    texts = class_texts(docs, likely.select("content").distinct())
+    return likely.join(texts, "content").groupBy(*keys).applyInArrow(verify, "content binary, root binary, links long")
 
 
 def _content_and_signature(texts: list[str]) -> list[pa.Array]:

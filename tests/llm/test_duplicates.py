@@ -183,6 +183,13 @@ def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_texts_to_compare_come_once_per_content_not_per_id(spark):
+    docs = spark.createDataFrame([(None, f"text number {i % 50}") for i in range(500)], "doc int, text string").repartition(3)
+    keys = jaccard_join.content_keys(jaccard_join.words_of(["text number 7", "Text, number 8!"]))
+    wanted = spark.createDataFrame([(k,) for k in keys], "content binary")
+    assert sorted(r.text for r in jaccard_join.class_texts(docs, wanted).collect()) == ["text number 7", "text number 8"]
+
+
 def test_pairs_below_the_fewest_matches_are_unlikely():
     least = jaccard_join.fewest_matches(0.8, 1e-4)
     assert least[8] < 0.8 * 8 and all(m <= 0.8 * n for n, m in enumerate(least))
