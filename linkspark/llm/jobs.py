@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkspark.llm import (decontamination, jaccard_join, language_id, line_dedup, packing,
+from linkspark.llm import (decontamination, jaccard_join, language_id, lexical_search, line_dedup, packing,
                            personal_data, secret_scan, spans, token_files, toxicity, winnowing)
 from linkspark.llm.texts import training_fold
 from linkspark.llm.tokens import read_vocabulary
@@ -101,3 +101,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and how many texts it is similar to."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def documents_per_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
