@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkspark.llm import (decontamination, jaccard_join, language_id, lexical_search, line_dedup, packing,
-                           personal_data, secret_scan, spans, token_files, toxicity, winnowing)
+                           personal_data, repeated_bytes, secret_scan, spans, token_files, toxicity, winnowing)
 from linkspark.llm.texts import training_fold
 from linkspark.llm.tokens import read_vocabulary
 from linkspark.session import work_path
@@ -106,3 +106,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_per_query(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share the most telling words with each benchmark item."""
     return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the byte passages that stand earlier in the corpus."""
+    cut = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
