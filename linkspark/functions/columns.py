@@ -33,15 +33,19 @@ def encode_label(c: Column | str = "diagnosis", positive: str = "M") -> Column:
     return F.when(col == positive, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def split_hash(c: Column | str = "id", seed: int = 42) -> Column:
+    """The first eight hex digits of ``md5('<seed>:<id>')`` as a number."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(c).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def split_side(c: Column | str = "id", seed: int = 42, test_percent: int = 20) -> Column:
-    """``'test'`` or ``'train'`` from the first eight hex digits of ``md5('<seed>:<id>')``.
+    """``'test'`` or ``'train'`` from :func:`split_hash` of the id.
 
     The side depends only on the id, so it does not change with partitioning and
     repeated rows always fall on the same side.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(c).cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.when(F.pmod(h, F.lit(100)) >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
+    return F.when(F.pmod(split_hash(c, seed), F.lit(100)) >= 100 - test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
 def strip_lower(c: Column | str) -> Column:

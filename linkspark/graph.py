@@ -27,6 +27,10 @@ LOCALIZES = "DlA"              # Disease localizes in Anatomy
 COMPOUND_UP = "CuG"            # Compound up-regulates Gene
 COMPOUND_DOWN = "CdG"          # Compound down-regulates Gene
 COMPOUND_BINDS = "CbG"         # Compound binds Gene
+CAUSES = "CcSE"                # Compound causes Side Effect
+DISEASE_UP = "DuG"             # Disease up-regulates Gene
+DISEASE_DOWN = "DdG"           # Disease down-regulates Gene
+PARTICIPATES_PATHWAY = "GpPW"  # Gene participates in Pathway
 ANATOMY_UP = "AuG"             # Anatomy up-regulates Gene
 ANATOMY_DOWN = "AdG"           # Anatomy down-regulates Gene
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkspark.graph import load_graph, read_table
-from linkspark.operators import (classify, degrees, inventory, profile, repurpose, sketches,
-                                 similarity, traverse, algorithms, feed)
+from linkspark.operators import (classify, degrees, enrichment, inventory, outdated, profile, repair, repurpose,
+                                 side_effects, sketches, similarity, traverse, treatments, algorithms, feed)
 from linkspark.session import work_path
 from linkspark.sources import store
 
@@ -185,6 +185,30 @@ def new_repurposing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return repurpose.new_repurposing_pairs(_edges(spark, folder), _typed_feed_edges(spark, folder))
 
 
+def predict_treatments(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of held-out compound-disease pairs by a model of the known treatments."""
+    return treatments.predict_treatments(read_table(spark, folder, "curated_edges"), work_path(spark, "treatment_model"))
+
+
+def pathway_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment.pathway_enrichment(_edges(spark, folder))
+
+
+def side_effect_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return side_effects.side_effect_overlap(_edges(spark, folder))
+
+
+def outdated_profile_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile requests whose answer lacks treatments delivered since."""
+    return outdated.outdated_profile_answers(read_table(spark, folder, "profile_requests"),
+                                             read_table(spark, folder, "edge_feed"), _edges(spark, folder))
+
+
+def repair_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge table with its common faults mended; what stays broken is stored beside it."""
+    return repair.repair_edges(load_graph(spark, folder), work_path(spark, "repaired_edges"))[0]
+
+
 # Similarity, sketches and graph algorithms.
 def similar_compounds(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_compounds(_edges(spark, folder))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from linkspark.operators import (algorithms, classify, degrees, feed, inventory, profile,
-                                 repurpose, similarity, traverse)
+from linkspark.operators import (algorithms, classify, degrees, enrichment, feed, inventory, outdated, profile,
+                                 repair, repurpose, side_effects, similarity, traverse)
 from linkspark.plans import jobs, streams
 from linkspark.sources import store_sql
 
@@ -58,6 +58,10 @@ CASES = {
     "opposing_regulation": (jobs.opposing_regulation, repurpose.OPPOSING_REGULATION_SQL),
     "repurposing_evidence": (jobs.repurposing_evidence, repurpose.REPURPOSING_EVIDENCE_SQL),
     "new_repurposing_pairs": (jobs.new_repurposing_pairs, repurpose.NEW_REPURPOSING_PAIRS_SQL),
+    "pathway_enrichment": (jobs.pathway_enrichment, enrichment.PATHWAY_ENRICHMENT_SQL),
+    "side_effect_overlap": (jobs.side_effect_overlap, side_effects.SIDE_EFFECT_OVERLAP_SQL),
+    "outdated_profile_answers": (jobs.outdated_profile_answers, outdated.OUTDATED_PROFILE_ANSWERS_SQL),
+    "repair_edges": (jobs.repair_edges, repair.REPAIR_EDGES_SQL),
     "similar_compounds": (jobs.similar_compounds, similarity.SIMILAR_COMPOUNDS_SQL),
     "similar_diseases": (jobs.similar_diseases, similarity.SIMILAR_DISEASES_SQL),
     "connected_components": (jobs.connected_components, algorithms.CONNECTED_COMPONENTS_SQL),
