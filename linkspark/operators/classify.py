@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkspark.functions.columns import encode_label, split_side
+from linkspark.functions.columns import encode_label, split_hash, split_side
 
 SEED = 42
 
@@ -188,6 +190,82 @@ def load_model(path: str, kind: str):
     return cls.load(path)
 
 
+def with_folds(train: DataFrame, folds: int = 3) -> DataFrame:
+    """Training rows with their ``fold``, which depends on the id only, so copies of a record stay together."""
+    return train.withColumn("fold", F.pmod(F.floor(split_hash() / 100), F.lit(folds)).cast("int"))
+
+
+def tune_random_forest(df: DataFrame, model_path: str, depths: Sequence[int] = (3, 5, 8), num_trees: int = 100) -> DataFrame:
+    """Choose the depth of the forest by cross-validation on the train side, then test the chosen forest once.
+
+    One row per depth with its mean accuracy over the folds. The best depth, the smallest of equals, is
+    ``chosen``; a forest of that depth is trained on the whole train side, kept at ``model_path`` and
+    measured on the test side.
+    """
+    train, test = training_sets(df)
+    train = spread(with_folds(train))
+    depths, forest = sorted(depths), random_forest(num_trees)
+    accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    try:
+        tuned = CrossValidator(estimator=forest, estimatorParamMaps=ParamGridBuilder().addGrid(forest.maxDepth, depths).build(),
+                               evaluator=accuracy, numFolds=3, foldCol="fold", parallelism=len(depths)).fit(train)
+    finally:
+        train.unpersist()
+    tuned.bestModel.write().save(model_path)
+    best = tuned.bestModel.getMaxDepth()
+    tested = accuracy.evaluate(tuned.bestModel.transform(test))
+    rows = [(depth, float(mean), depth == best, tested if depth == best else None) for depth, mean in zip(depths, tuned.avgMetrics, strict=True)]
+    return df.sparkSession.createDataFrame(rows, "max_depth int, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def screening_threshold(train: DataFrame, catch: float = 0.95, num_trees: int = 100) -> float:
+    """The highest probability at which the share ``catch`` of the malignant records is still flagged.
+
+    Each record is scored by a forest trained on the other folds, since a forest is too sure of the records it
+    was trained on. Records with equal probability are flagged together.
+    """
+    folds = with_folds(train)
+    scored = []
+    for fold in range(3):
+        model = random_forest(num_trees).fit(folds.where(F.col("fold") != fold))
+        scored.append(predict(model, folds.where((F.col("fold") == fold) & (F.col("label") == 1))))
+    unseen = scored[0].unionByName(scored[1]).unionByName(scored[2])
+    per_value = unseen.groupBy("probability").agg(F.count("*").alias("rows")).persist()
+    try:
+        wanted = catch * (per_value.agg(F.sum("rows")).first()[0] or 0)
+        # Distinct probabilities of a forest can be many, so they are first counted in steps of a thousandth.
+        steps = sorted(per_value.groupBy(F.floor(F.col("probability") * 1000).alias("step")).agg(F.sum("rows")).collect(), reverse=True)
+        flagged = 0
+        for step, rows in steps:
+            if flagged + rows >= wanted:
+                within = per_value.where(F.floor(F.col("probability") * 1000) == step).orderBy(F.col("probability").desc())
+                for probability, count in within.toLocalIterator():
+                    flagged += count
+                    if flagged >= wanted:
+                        return probability
+            flagged += rows
+        return 0.0
+    finally:
+        per_value.unpersist()
+
+
+def screen_records(df: DataFrame, model_path: str, catch: float = 0.95, num_trees: int = 100) -> DataFrame:
+    """Flag test records for follow-up such that few malignant ones are missed.
+
+    The forest and, in ``<model_path>-threshold``, its threshold are kept.
+    """
+    train, test = training_sets(df)
+    train = spread(train)
+    try:
+        threshold = screening_threshold(train, catch, num_trees)
+        model = random_forest(num_trees).fit(train)
+    finally:
+        train.unpersist()
+    model.write().save(model_path)
+    df.sparkSession.createDataFrame([(threshold, catch)], "threshold double, catch double").write.json(f"{model_path}-threshold")
+    return predict(model, test).select("id", "label", "probability", (F.col("probability") >= threshold).alias("flagged"))
+
+
 def compare_classifiers(df: DataFrame, model_root: str | None = None,
                         num_trees: int = 100, max_iter: int = 100) -> DataFrame:
     """Both ensembles trained on one split; per model, its test metrics rounded to 4 decimals."""

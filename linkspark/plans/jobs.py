@@ -290,6 +290,14 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return classify.compare_classifiers(_records(spark, folder), work_path(spark, "models"))
 
 
+def tune_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return classify.tune_random_forest(_records(spark, folder), work_path(spark, "tuned_forest"))
+
+
+def screen_records(spark: SparkSession, folder: str) -> DataFrame:
+    return classify.screen_records(_records(spark, folder), work_path(spark, "screening_forest"))
+
+
 # Graph store.
 def load_nodes_store(spark: SparkSession, folder: str) -> DataFrame:
     stored, _quarantine, _report = store.load_nodes(load_graph(spark, folder).nodes,

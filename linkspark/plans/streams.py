@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkspark.graph import load_graph
+from linkspark.graph import load_graph, read_table
+from linkspark.operators import classify
 from linkspark.session import work_path
 from linkspark.streaming import feed as feed_streams
 from linkspark.streaming import requests as request_streams
+from linkspark.streaming import scoring
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +63,16 @@ def answer_profile_requests_stream(spark: SparkSession, folder: str) -> DataFram
     return request_streams.read_answers(spark, f"{root}/out")
 
 
+def score_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the clinical records as a stream with a forest that was trained and stored before."""
+    root = work_path(spark, "record_scores")
+    records = read_table(spark, folder, "diagnosis_records")
+    classify.fit_and_predict(classify.random_forest(), records, f"{root}/model")
+    stream = scoring.record_stream(spark, folder, records.schema, "diagnosis_records.parquet")
+    scoring.score_records(stream, f"{root}/model", f"{root}/out", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
+    return scoring.read_scores(spark, f"{root}/out")
+
+
 # DuckDB statements over views named after the tables, stating what the jobs return.
 INGEST_EDGE_FEED_SQL = """
 SELECT delivery_id, batch_id, observed_at, sent_at, source, metaedge, target
