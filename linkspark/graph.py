@@ -85,8 +85,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def has_empty_text(df: DataFrame, column: str) -> bool:
+    return not df.where(F.col(column) == "").isEmpty()
+
+
+def mark_empty_text(df: DataFrame, column: str) -> DataFrame:
+    """Add a marker of empty text, which the folders of a table partitioned by ``column`` give back as null."""
+    return df.withColumn(f"{column}_empty", F.col(column) == "")
+
+
+def read_text_partitions(spark: SparkSession, path: str, column: str, base: str | None = None) -> DataFrame:
+    """A table that may be partitioned by the text ``column``, with all of its values as they were written.
+
+    Numbers stay text (``07`` is not 7). Empty text is told from null by the marker of :func:`mark_empty_text`, if
+    the table has it; filters on the column still select partitions.
+    """
+    reader = spark.read.option("basePath", base) if base else spark.read
+    df = reader.parquet(path)
+    if df.schema[column].dataType != StringType():
+        df = reader.schema(StructType([StructField(f.name, StringType() if f.name == column else f.dataType) for f in df.schema])).parquet(path)
+    marker = f"{column}_empty"
+    if marker not in df.columns:
+        return df
+    lost = df.where(F.col(column).isNull()).withColumn(column, F.when(F.col(marker), F.lit("")))
+    return df.where(F.col(column).isNotNull()).unionByName(lost).drop(marker)
+
+
 def load_graph(spark: SparkSession, folder: str, nodes: str = "bio_nodes",
                edges: str = "bio_edges") -> Graph:
     """The graph stored as two Parquet tables in ``folder``."""
-    return Graph(read_table(spark, folder, nodes).select("id", "name", "kind"),
-                 read_table(spark, folder, edges).select("source", "metaedge", "target"))
+    return Graph(read_text_partitions(spark, table_path(folder, nodes), "kind").select("id", "name", "kind"),
+                 read_text_partitions(spark, table_path(folder, edges), "metaedge").select("source", "metaedge", "target"))

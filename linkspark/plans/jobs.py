@@ -16,7 +16,7 @@ from linkspark.graph import load_graph, read_table
 from linkspark.operators import (classify, degrees, enrichment, inventory, outdated, profile, repair, repurpose,
                                  side_effects, sketches, similarity, traverse, treatments, algorithms, feed)
 from linkspark.session import work_path
-from linkspark.sources import store
+from linkspark.sources import lookup, store
 
 # Parameters of the standard reports.
 TOP_K = 5
@@ -324,6 +324,18 @@ def layout_edges_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return store.layout_edges_for_lookup(_edges(spark, folder), work_path(spark, "edge_layout"))
 
 
+def page_stored_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """All edges in a fixed order with their positions and pages, from a store that serves single pages."""
+    return lookup.store_pages(_edges(spark, folder), work_path(spark, "edge_pages"))
+
+
+def lookup_node(spark: SparkSession, folder: str, node_id: str = "Disease::DZ:0000001") -> DataFrame:
+    """Everything that one node is linked to, from a store that is laid out by id."""
+    path = work_path(spark, "node_links")
+    lookup.store_links(load_graph(spark, folder), path)
+    return lookup.node_links(spark, path, node_id)
+
+
 def upsert_edges_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "distinct_edges")
     store.init_distinct_edges(_edges(spark, folder), path)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkspark.graph import ASSOCIATES, Graph
+from linkspark.graph import ASSOCIATES, Graph, has_empty_text, mark_empty_text, read_text_partitions
 from linkspark.operators.inventory import flag_known_ends
 from linkspark.operators.ordering import number_rows, range_count
 
@@ -110,18 +110,21 @@ def layout_edges_for_lookup(edges: DataFrame, store: str, partitions: int | None
     """
     spark = edges.sparkSession
     n = partitions or range_count(edges)
-    (edges.select("source", "metaedge", "target")
+    rows = edges.select("source", "metaedge", "target")
+    if has_empty_text(rows, "metaedge"):
+        rows = mark_empty_text(rows, "metaedge")
+    (rows
      .withColumn("_row", F.monotonically_increasing_id())
      .repartitionByRange(n, "metaedge", "source", "target", "_row")
      .drop("_row")
      .sortWithinPartitions("metaedge", "source", "target")
      .write.partitionBy("metaedge").parquet(store))
-    return spark.read.parquet(store).select("source", "metaedge", "target")
+    return read_text_partitions(spark, store, "metaedge").select("source", "metaedge", "target")
 
 
 def lookup_edges(spark: SparkSession, store: str, metaedge: str, source: str | None = None) -> DataFrame:
     """Edges of one code (partition pruning) and optionally one source (row-group pruning)."""
-    df = spark.read.parquet(store).where(F.col("metaedge") == metaedge)
+    df = read_text_partitions(spark, store, "metaedge").where(F.col("metaedge") == metaedge)
     if source is not None:
         df = df.where(F.col("source") == source)
     return df.select("source", "metaedge", "target")
@@ -179,7 +182,10 @@ def import_graph(graph: Graph, store: str) -> ImportReport:
     spark = graph.nodes.sparkSession
     version = _new_version(spark, store)
     root = f"{store}/v={version}"
-    graph.distinct_nodes().write.partitionBy("kind").parquet(f"{root}/nodes")
+    nodes = graph.distinct_nodes()
+    if has_empty_text(graph.nodes, "kind"):
+        nodes = mark_empty_text(nodes, "kind")
+    nodes.write.partitionBy("kind").parquet(f"{root}/nodes")
     flagged = flag_known_ends(graph.edges, graph.nodes)
     keep = F.col("metaedge").isNotNull() & F.col("source_known") & F.col("target_known")
     flip = keep & (F.col("metaedge") == ASSOCIATES)
@@ -189,11 +195,13 @@ def import_graph(graph: Graph, store: str) -> ImportReport:
         F.when(keep, F.lit(None)).otherwise(F.col("source_known")).alias("source_known"),
         F.when(keep, F.lit(None)).otherwise(F.col("target_known")).alias("target_known"),
         F.when(keep, F.lit("stored")).otherwise(F.lit("dropped")).alias("status"), "metaedge")
+    if has_empty_text(graph.edges, "metaedge"):
+        rows = mark_empty_text(rows, "metaedge")
     rows.write.partitionBy("status", "metaedge").parquet(f"{root}/edge_rows")
     spark.createDataFrame([(ASSOCIATES,)], "reversed_metaedge string").write.json(f"{root}/reversed")
     dropped_path = f"{root}/edge_rows/status=dropped"
     if path_exists(spark, dropped_path):
-        counts = (spark.read.option("basePath", f"{root}/edge_rows").parquet(dropped_path)
+        counts = (read_text_partitions(spark, dropped_path, "metaedge", f"{root}/edge_rows")
                   .agg(F.count_if(~F.col("source_known") | ~F.col("target_known")).alias("dangling"),
                        F.count_if(F.col("metaedge").isNull()).alias("untyped")).first())
         dangling, untyped = counts["dangling"], counts["untyped"]
@@ -212,7 +220,7 @@ def read_dropped_edges(spark: SparkSession, store: str, version: str | None = No
     """The quarantined edge rows of a version, with flags telling which ends were unknown."""
     version = version or current_version(spark, store)
     base = f"{store}/v={version}/edge_rows"
-    return (spark.read.option("basePath", base).parquet(f"{base}/status=dropped")
+    return (read_text_partitions(spark, f"{base}/status=dropped", "metaedge", base)
             .select("source", "metaedge", "target", "source_known", "target_known"))
 
 
@@ -222,13 +230,13 @@ def read_store_edges(spark: SparkSession, store: str, version: str | None = None
     base = f"{store}/v={version}/edge_rows"
     if not path_exists(spark, f"{base}/status=stored"):
         return spark.createDataFrame([], "source string, metaedge string, target string")
-    return (spark.read.option("basePath", base).parquet(f"{base}/status=stored")
+    return (read_text_partitions(spark, f"{base}/status=stored", "metaedge", base)
             .select("source", "metaedge", "target"))
 
 
 def read_store_nodes(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
     version = version or current_version(spark, store)
-    return spark.read.parquet(f"{store}/v={version}/nodes").select("id", "name", "kind")
+    return read_text_partitions(spark, f"{store}/v={version}/nodes", "kind").select("id", "name", "kind")
 
 
 def stored_as_written(spark: SparkSession, store: str, version: str | None = None) -> DataFrame:
@@ -289,6 +297,7 @@ def resume_edge_import(graph: Graph, store: str, batch_rows: int = EDGE_FILE_ROW
         plan_path = f"{plan_root}/attempt={_new_version(spark, plan_root)}"
         _plan_batches(graph.edges, plan_path, batch_rows)
     plan = spark.read.parquet(plan_path)
+    some_empty = has_empty_text(plan, "metaedge")
     total_batches = plan.agg(F.max("batch")).first()[0]
     total_batches = -1 if total_batches is None else total_batches
     done = (spark.read.parquet(progress).agg(F.max("batch")).first()[0]
@@ -308,6 +317,7 @@ def resume_edge_import(graph: Graph, store: str, batch_rows: int = EDGE_FILE_ROW
             F.when(is_dag, F.col("target")).otherwise(F.col("source")).alias("source"),
             "metaedge",
             F.when(is_dag, F.col("source")).otherwise(F.col("target")).alias("target"), "batch")
+        rows = mark_empty_text(rows, "metaedge") if some_empty else rows
         (rows.repartition("batch", "metaedge").write.mode("overwrite").partitionBy("batch", "metaedge")
          .parquet(out_path))
         (spark.range(next_batch, last + 1).select(F.col("id").alias("batch"))
@@ -323,7 +333,7 @@ def read_imported_edges(spark: SparkSession, store: str) -> DataFrame:
     if not path_exists(spark, out_path) or not path_exists(spark, progress):
         return spark.createDataFrame([], "source string, metaedge string, target string")
     last = spark.read.parquet(progress).agg(F.max("batch")).first()[0]  # batches are committed in order
-    return spark.read.parquet(out_path).where(F.col("batch") <= last).select("source", "metaedge", "target")
+    return read_text_partitions(spark, out_path, "metaedge").where(F.col("batch") <= last).select("source", "metaedge", "target")
 
 
 # Merging delivered edges into the distinct edge table.

@@ -11,7 +11,7 @@ import pytest
 from linkspark.operators import (algorithms, classify, degrees, enrichment, feed, inventory, outdated, profile,
                                  repair, repurpose, side_effects, similarity, traverse)
 from linkspark.plans import jobs, streams
-from linkspark.sources import store_sql
+from linkspark.sources import lookup, store_sql
 
 from helpers import bag, duck
 
@@ -78,6 +78,8 @@ CASES = {
     "import_graph": (jobs.import_graph, store_sql.IMPORT_GRAPH_SQL),
     "resume_edge_import": (jobs.resume_edge_import, store_sql.IMPORT_GRAPH_SQL),
     "layout_edges_for_lookup": (jobs.layout_edges_for_lookup, store_sql.LOAD_EDGES_STORE_SQL),
+    "page_stored_edges": (jobs.page_stored_edges, lookup.PAGE_STORED_EDGES_SQL),
+    "lookup_node": (jobs.lookup_node, lookup.lookup_node_sql("Disease::DZ:0000001")),
     "upsert_edges_from_feed": (jobs.upsert_edges_from_feed, store_sql.UPSERT_EDGES_FROM_FEED_SQL),
     "ingest_edge_feed_stream": (streams.ingest_edge_feed_stream, streams.INGEST_EDGE_FEED_SQL),
     "feed_window_counts": (streams.feed_window_counts, streams.FEED_WINDOW_COUNTS_SQL),
