@@ -43,10 +43,13 @@ COUNT_BYTES = 64_000_000
 #: Occurrences from which the fragments of an anchor are dealt out window by window.
 FREQUENT = 20_000
 _NO_ID = np.iinfo(np.int64).min
+_BLOCK = 1 << 17  # places hashed at once, so that they stay in the processor's cache
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_SEED = 8  # bytes that the first sort of suffixes compares
 _BREAK, _END = b"\xff", b"\xfe"  # bytes that UTF-8 never uses
 
 CHUNKS = "chunk long, ids binary, sizes binary, size long, data binary"
-FRAGMENTS = "shard int, chunk long, ids binary, places binary, lengths binary, data binary, starts binary, ends binary"
+FRAGMENTS = "shard int, chunk long, ids binary, places binary, lengths binary, size long, data binary, starts binary, ends binary"
 
 
 def _rows(columns: dict[str, list]) -> pa.RecordBatch:
@@ -87,42 +90,66 @@ def pack_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.sparkSession.read.schema(CHUNKS).parquet(path)
 
 
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(_BLOCK + LEAST + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+# An odd number has an inverse modulo 2**64, which turns differences of running sums into hashes of grams.
+_UP, _DOWN = _powers(0x9E3779B97F4A7C15), _powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from every place on, as far as there are so many."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _UP[:len(data)], out=sums[1:])
+    grams = sums[GRAM:] - sums[:-GRAM]
+    grams *= _DOWN[:len(grams)]
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(0xBF58476D1CE4E5B9)
+    grams ^= grams >> np.uint64(29)
+    return grams
+
+
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The least or largest of the ``_GRAMS`` values from each place on, as far as there are so many."""
+    width = 1
+    while width < _GRAMS:
+        step = min(width, _GRAMS - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
 class Chunk:
     """The bytes of a chunk, the hash of the gram at every place, and its windows by their anchor."""
 
     def __init__(self, data: bytes, sizes: np.ndarray):
         self.data = data
         ends = np.cumsum(sizes + 1) - 1
-        grams = mix(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1))
-        width, factor = 1, 0x9E3779B97F4A7C15
-        while width < GRAM:
-            grams[:-width] = grams[:-width] * np.uint64(factor) + grams[width:]
-            width, factor = 2 * width, factor * factor % (1 << 64)
-        self.grams = mix(grams)
         # A window starts at every place of a document that has LEAST bytes from there on.
         change = np.zeros(len(data) + 1, np.int8)
         long = sizes >= LEAST
         change[(ends - sizes)[long]] = 1
         change[ends[long] - LEAST + 1] = -1
-        self.starts_window = np.cumsum(change[:-1], dtype=np.int8) > 0
-        least = self._spread(self.grams, np.minimum, forward=True)
-        self.anchors = np.where(self.starts_window, least, np.uint64(0))
-
-    @staticmethod
-    def _spread(values: np.ndarray, pick: np.ufunc, forward: bool) -> np.ndarray:
-        """The least or largest of the ``_GRAMS`` values from each place on, or up to it."""
-        out, width = values.copy(), 1
-        while width < _GRAMS:
-            step = min(width, _GRAMS - width)
-            here, there = (slice(None, -step), slice(step, None)) if forward else (slice(step, None), slice(None, -step))
-            out[here] = pick(out[here], out[there])
-            width += step
-        return out
+        window = np.cumsum(change[:-1], dtype=np.int8) > 0
+        self.grams, self.anchors = (np.empty(len(data), np.uint64) for _ in range(2))
+        padded = np.frombuffer(data + bytes(LEAST), np.uint8)
+        for start in range(0, len(data), _BLOCK):
+            here = slice(start, min(start + _BLOCK, len(data)))
+            grams = _gram_hashes(padded[start:here.stop + LEAST - 1])
+            self.grams[here] = grams[:here.stop - start]
+            np.multiply(_slide(grams, np.minimum), window[here], out=self.anchors[here])
 
     def anchor_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The grams that are anchors, in order, and the number of places where each is one."""
-        highest = self._spread(self.anchors, np.maximum, forward=False)
-        return np.unique(self.grams[(self.grams == highest) & (highest > 0)], return_counts=True)
+        found, padded = [], np.concatenate([np.zeros(_GRAMS - 1, np.uint64), self.anchors])
+        for start in range(0, len(self.data), _BLOCK):
+            highest = _slide(padded[start:start + _BLOCK + _GRAMS - 1], np.maximum)
+            grams = self.grams[start:start + _BLOCK]
+            found.append(grams[(grams == highest) & (highest > 0)])
+        return np.unique(np.concatenate(found), return_counts=True)
 
     def fragments(self, repeated: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place, length and shard key of the fragments whose anchor is in ``repeated``, which is sorted."""
@@ -217,9 +244,9 @@ def cut_fragments(chunks: DataFrame, anchors: DataFrame) -> DataFrame:
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
             for s in np.flatnonzero(np.diff(bounds)).tolist():
                 part = order[bounds[s]:bounds[s + 1]]
+                held = b"".join(data[p:p + n] for p, n in zip(places[part].tolist(), lengths[part].tolist(), strict=True))
                 yield _rows({"shard": [s], "chunk": [chunk], "ids": [owner[part].tobytes()], "places": [places[part].tobytes()],
-                             "lengths": [lengths[part].tobytes()],
-                             "data": [b"".join(data[p:p + n] for p, n in zip(places[part].tolist(), lengths[part].tolist(), strict=True))],
+                             "lengths": [lengths[part].tobytes()], "size": [len(held)], "data": [pa.compress(held, codec="zstd", asbytes=True)],
                              "starts": [starts.tobytes()], "ends": [ends.tobytes()]})
                 starts = ends = starts[:0]  # sent once
 
@@ -228,19 +255,20 @@ def cut_fragments(chunks: DataFrame, anchors: DataFrame) -> DataFrame:
     return chunks.join(per_chunk, "chunk").mapInArrow(cut, FRAGMENTS)
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The places of ``data`` by the bytes from there on; ties are sorted by ever longer prefixes."""
+def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``data`` by the bytes from there on, and which of them differ from the one before in
+    their first ``_SEED`` bytes. Ties are sorted by ever longer prefixes."""
     n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(_SEED, np.uint8)]).astype(np.uint64)
     key = padded[:n].copy()
-    for i in range(1, 8):
+    for i in range(1, _SEED):
         key = (key << np.uint64(8)) | padded[i:n + i]
     order = np.argsort(key)
     key = key[order]
-    head = np.concatenate([[True], key[1:] != key[:-1]])
+    seeds = head = np.concatenate([[True], key[1:] != key[:-1]])
     rank = np.zeros(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(head, np.arange(n), 0))
-    length, tied = 8, np.flatnonzero(~(head & np.append(head[1:], True)))
+    length, tied = _SEED, np.flatnonzero(~(head & np.append(head[1:], True)))
     while len(tied):
         places = order[tied]
         after = places + length
@@ -252,26 +280,27 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         rank[places] = np.maximum.accumulate(np.where(head, tied, 0))
         tied = tied[~(head & np.append(head[1:], True))]
         length *= 2
-    return order
+    return order, seeds
 
 
-def split_suffixes(data: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
+def split_suffixes(data: np.ndarray, order: np.ndarray, seeds: np.ndarray, least: int) -> np.ndarray:
     """Whether each suffix in ``order`` shares fewer than ``least`` bytes with the one before it.
 
     ``data`` ends with a byte that occurs nowhere else. All suffixes that begin with some string form an
     interval. The suffixes one place earlier, parted by the byte there, are the intervals of strings that are longer
     by one byte. An interval that ends at a new place tells the common prefix there, and only such ones are extended.
+    The search begins with the intervals of ``_SEED`` bytes, which ``seeds`` marks and ``least`` exceeds.
     """
     n = len(data)
     rank = np.empty(n, np.int32)
     rank[order] = np.arange(n, dtype=np.int32)
     earlier = np.where(order > 0, rank[order - 1], -1).astype(np.int32)
     leading = data[order]
-    split = np.zeros(n + 1, bool)
-    split[[0, n]] = True
+    split = np.append(seeds, True)
     source = np.empty(n, np.int32)
-    low, high = np.array([0]), np.array([n])
-    for _ in range(least):
+    edges = np.flatnonzero(split)
+    low, high = edges[:-1], edges[1:]
+    for _ in range(_SEED, least):
         extended = earlier[_ranges(low, high)]
         owner = np.repeat(np.arange(len(low), dtype=np.int32), high - low)[extended >= 0]
         extended = extended[extended >= 0]
@@ -292,8 +321,8 @@ def repeated_windows(fragments: list[bytes]) -> np.ndarray:
     """For all bytes of the fragments, each followed by a break: whether a window starts there that also
     starts at an earlier place."""
     data = np.frombuffer(_BREAK.join(fragments) + _END, np.uint8)
-    order = suffix_array(data)
-    head = np.flatnonzero(split_suffixes(data, order, LEAST))
+    order, seeds = suffix_array(data)
+    head = np.flatnonzero(split_suffixes(data, order, seeds, LEAST))
     first = np.repeat(np.minimum.reduceat(order, head), np.diff(np.append(head, len(order))))
     repeated = np.zeros(len(data), bool)
     repeated[order] = order > first
@@ -307,7 +336,8 @@ def find_repeats(rows: pa.Table) -> pa.Table:
     ids, places, lengths = (_joined(rows[c], np.int64) for c in ("ids", "places", "lengths"))
     counts = [len(p) // 8 for p in rows["places"].to_pylist()]
     chunk = np.repeat(rows["chunk"].to_numpy(), counts)
-    data, ends = b"".join(rows["data"].to_pylist()), np.cumsum(lengths)
+    data = b"".join(pa.decompress(d, n, codec="zstd", asbytes=True) for d, n in zip(rows["data"].to_pylist(), rows["size"].to_pylist(), strict=True))
+    ends = np.cumsum(lengths)
     # In this order a smaller place in the joined fragments is an earlier place in the corpus.
     order = np.lexsort((places, chunk, ids))
     texts: dict[bytes, None] = {}

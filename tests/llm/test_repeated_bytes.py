@@ -25,14 +25,14 @@ def plain_removal(docs):
 
 def test_common_prefixes():
     rng = np.random.default_rng(3)
-    for least in (1, 3, 9):
+    for least in (9, 12, 40):
         data = np.append(rng.integers(0, 3, 400), 254).astype(np.uint8)
         data[200:260] = data[100:160]
-        order = suffix_array(data)
+        order, seeds = suffix_array(data)
         suffixes = [data[i:].tobytes() for i in order]
         assert suffixes == sorted(suffixes)
         want = [True] + [a[:least] != b[:least] for a, b in zip(suffixes, suffixes[1:])]
-        assert split_suffixes(data, order, least).tolist() == want
+        assert split_suffixes(data, order, seeds, least).tolist() == want
 
 
 @pytest.fixture
