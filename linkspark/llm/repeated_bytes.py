@@ -188,7 +188,8 @@ def _power_of_two(parts: float) -> int:
 
 
 def repeated_anchors(chunks: DataFrame) -> DataFrame:
-    """``(chunk, grams, frequent)``: the anchors of each chunk that have several places in the corpus."""
+    """``(chunk, grams, frequent, size)``: the anchors of each chunk that have several places in the corpus, and
+    the number of their places in the chunk."""
     total = chunks.agg(F.sum("size")).first()[0] or 0
     buckets = _power_of_two(total / COUNT_BYTES)
 
@@ -211,10 +212,11 @@ def repeated_anchors(chunks: DataFrame) -> DataFrame:
         parts = [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.Table.from_batches([_rows({
             "chunk": rows["chunk"].to_pylist(), "grams": [grams[p][total[p] > 1].tobytes() for p in parts],
-            "frequent": [(total[p][total[p] > 1] >= FREQUENT).tobytes() for p in parts]})])
+            "frequent": [(total[p][total[p] > 1] >= FREQUENT).tobytes() for p in parts],
+            "size": [int(times[p][total[p] > 1].sum()) for p in parts]})])
 
     counts = chunks.mapInArrow(count, "bucket int, chunk long, grams binary, times binary")
-    return counts.groupBy("bucket").applyInArrow(choose, "chunk long, grams binary, frequent binary").where(F.octet_length("grams") > 0)
+    return counts.groupBy("bucket").applyInArrow(choose, "chunk long, grams binary, frequent binary, size long").where(F.octet_length("grams") > 0)
 
 
 def cut_fragments(chunks: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -222,8 +224,8 @@ def cut_fragments(chunks: DataFrame, anchors: DataFrame) -> DataFrame:
 
     ``starts`` and ``ends`` are the fragments that are copies of earlier ones in the same chunk.
     """
-    grams = anchors.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
-    shards = _power_of_two(grams / 8 * (LEAST + _GRAMS / 2) / SHARD_BYTES)
+    places = anchors.agg(F.sum("size")).first()[0] or 0
+    shards = _power_of_two(places * (LEAST + _GRAMS / 2) / SHARD_BYTES)
 
     def cut(batches):
         for chunk, ids, sizes, data, grams, frequent in _chunks(batches):
