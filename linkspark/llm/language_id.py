@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from linkspark.llm.texts import chunks, map_texts
+from linkspark.llm.texts import chunks, hash_sample, map_texts
 
 BUCKET_BITS = 14
 
@@ -79,9 +79,7 @@ def fit(df: DataFrame, text_col: str = "text", label_col: str = "lang",
     input, so it can be sent to every task. The languages count as equally likely beforehand.
     """
     labelled = df.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")).where("label is not null")
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counted = count_trigrams(sample, "text", "label").toPandas()
+    counted = count_trigrams(hash_sample(labelled, "text", max_documents), "text", "label").toPandas()
     names = sorted(counted["label"].unique())
     counts = np.full(((1 << BUCKET_BITS) + 1, len(names)), 0.5)
     column = {name: i for i, name in enumerate(names)}

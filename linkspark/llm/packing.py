@@ -3,7 +3,7 @@
 Documents are cut into pieces that fit a sequence. Packing only looks at the histogram of
 piece lengths, which has at most one bin per length however many documents there are: the
 longest pieces are placed first, each into the packs with the most room left, and whole
-groups of equal packs are filled at once. The resulting patterns are joined back to the
+groups of equal packs are filled at once. Where no pack has room, new ones take as many equal pieces as fit. The resulting patterns are joined back to the
 pieces by each piece's rank among those of its length.
 """
 
@@ -62,8 +62,10 @@ def pack_histogram(counts: dict[int, int], capacity: int = SEQUENCE) -> list[tup
         while left:
             room = max((r for r, held in packs.items() if held), default=0)
             if room < length:
-                packs[capacity - length][length,] += left
-                break
+                together = min(capacity // length, left)
+                packs[capacity - together * length][(length,) * together] += left // together
+                left %= together
+                continue
             pattern, number = packs[room].popitem()
             placed = min(left, number)
             if placed < number:

@@ -27,7 +27,7 @@ _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"(?:[ \t]*(?:no\.?|number|nr\.?|id))?[ \t]*[:#=]?[ \t]*"
+_ACCOUNT = re.compile(r"(?:[ \t]*+(?:no\.?|number|nr\.?|id))?[ \t]*+[:#=]?[ \t]*+"
                       r"([A-Za-z]{0,2}[0-9](?:[ -]?[A-Za-z0-9]){5,32})(?![A-Za-z0-9])", re.I | re.A)
 #: Letters and digits of an IBAN by country.
 IBAN_SIZES = {x[:2]: int(x[2:]) for x in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28

@@ -8,6 +8,7 @@ model is reported, beside the credentials whose written format alone gives them
 
 from __future__ import annotations
 
+import bisect
 import re
 
 import numpy as np
@@ -84,20 +85,27 @@ def likelihood_ratio(token: str, ratios: np.ndarray) -> float:
     return float(ratios[codes[:-1], codes[1:]].mean())
 
 
+def _overlaps(spans: list[tuple[str, int, int, bool]], start: int, end: int) -> bool:
+    """Whether one of ``spans``, which are in order and apart from each other, overlaps the range."""
+    before = bisect.bisect_left(spans, end, key=lambda s: s[1])
+    return before > 0 and spans[before - 1][2] > start
+
+
 def scan(text: str, ratios: np.ndarray, threshold: float) -> list[tuple[str, int, int, bool]]:
     """All spans of one text by start, then kind. Tokens already reported by format are not
     reported a second time as random."""
-    out: list[tuple[str, int, int, bool]] = []
+    assigned, access, out = [], [], []
     if ":" in text or "=" in text:
-        out += [("assign", *m.span(), True) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+        assigned = [("assign", *m.span(), True) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
-        out += [("access", *m.span(), True) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
+        access = [("access", *m.span(), True) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     for m in _TOKEN.finditer(text):
-        out += [("hex", m.start() + h.start(), m.start() + h.end(), True) for h in _HEX.finditer(m[0])]
-        if len(set(m[0])) >= 8 and likelihood_ratio(m[0], ratios) > threshold and not any(
-                s < m.end() and m.start() < e for _, s, e, _ in out):
+        digits = [("hex", m.start() + h.start(), m.start() + h.end(), True) for h in _HEX.finditer(m[0])]
+        out += digits
+        if not digits and len(set(m[0])) >= 8 and likelihood_ratio(m[0], ratios) > threshold and not (
+                _overlaps(assigned, *m.span()) or _overlaps(access, *m.span())):
             out.append(("random", *m.span(), False))
-    return sorted(out, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    return sorted(assigned + access + out, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -39,7 +39,7 @@ THREATS = frozenset("""kill murder hurt destroy stab töten umbringen verletzen
 #: Fewest and most letters of a learned word stem.
 STEM_LETTERS = (3, 10)
 
-_CLAUSE_END = ".!?;:\n"
+_CLAUSE_END = re.compile("[.!?;:\n]")
 # An apostrophe parts words, as in "d'idiot", except inside the negations above.
 _WORD = re.compile(rf"(?:{'|'.join(sorted(n for n in NEGATIONS if "'" in n))})(?![^\W\d_])|[^\W\d_]+")
 
@@ -161,8 +161,9 @@ def matched_clauses(text: str, words: ahocorasick.Automaton, machine: Transducer
     for at in sorted(hits):
         if at < done:
             continue
-        start = max(done, *(low.rfind(c, done, at) + 1 for c in _CLAUSE_END))
-        done = min(i if (i := low.find(c, at)) >= 0 else len(low) for c in _CLAUSE_END)
+        start = max((m.end() for m in _CLAUSE_END.finditer(low, done, at)), default=done)
+        end = _CLAUSE_END.search(low, at)
+        done = end.start() if end else len(low)
         state, total = 0, 0.0
         for word in _WORD.finditer(low, start, done):
             kind, weight = hits.get(word.start(), (symbol_of(word[0]), 0.0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -62,3 +63,24 @@ def test_grammar_weighs_clauses_by_their_setting():
     assert weight("I will hurt you") == 0 and weight("you I will hurt") == 6
     assert weight("foolish") == 0 and weight("") == 0
     assert weight("espèce d'fool") == 4 and weight("tu es l'fool") == 6 and weight("you don't fool") == 3
+
+
+def test_clauses_take_linear_time_on_long_texts():
+    """One clause per line and no other sign: a search for the missing signs must not run to the end each time."""
+    words, machine = toxicity.lexicon({"idiot": 1.0}), toxicity.grammar()
+    start = time.process_time()
+    found = toxicity.matched_clauses("you idiot\n" * 100_000, words, machine)
+    assert time.process_time() - start < 10 and len(found) == 100_000
+
+
+def test_languages_are_learned_from_a_sample_of_a_huge_table(spark, monkeypatch):
+    """Of 50 billion rows the sample takes a tiny share, but not none."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from linkspark.llm.texts import hash_sample
+
+    rows = spark.range(5_000_000).withColumnRenamed("id", "text")
+    monkeypatch.setattr(DataFrame, "count", lambda self: 50_000_000_000)
+    sample = hash_sample(rows, "text", 20_000_000)
+    monkeypatch.undo()
+    assert 1500 < sample.count() < 2500

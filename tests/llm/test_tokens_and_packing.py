@@ -93,3 +93,17 @@ def test_files_give_back_ids_in_document_order(spark, vocabulary, expected, tmp_
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in rows} == want
     empty = token_files.write_token_files(docs.limit(0), f"{tmp_path}/e", vocabulary, 2)
     assert token_files.read_token_files(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("counts, most", [
+    ({1000: 1000}, 250), ({1: 30_000}, 8), ({300: 30_000, **{n: 7 for n in range(20, 4096)}}, None), ({4096: 5, 2049: 3, 2047: 3}, 8)])
+def test_common_lengths_share_sequences(counts, most):
+    patterns = packing.pack_histogram(counts)
+    placed = defaultdict(int)
+    for pattern, number in patterns:
+        assert sum(pattern) <= 4096
+        for length in pattern:
+            placed[length] += number
+    assert dict(placed) == counts
+    tokens = sum(length * n for length, n in counts.items())
+    assert sum(n for _, n in patterns) <= (most or 1.02 * tokens / 4096)
