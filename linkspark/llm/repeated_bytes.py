@@ -244,13 +244,15 @@ def cut_fragments(chunks: DataFrame, anchors: DataFrame) -> DataFrame:
             owner = ids[np.searchsorted(np.cumsum(sizes + 1), places, side="right")]
             order = np.argsort(shard, kind="stable")
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            for s in np.flatnonzero(np.diff(bounds)).tolist():
+            filled = np.flatnonzero(np.diff(bounds)).tolist()
+            # The copies go along with the fragments for one shard, another one for each chunk.
+            carrier = filled[(chunk + (chunk >> 32)) % len(filled)] if filled else None
+            for s in filled:
                 part = order[bounds[s]:bounds[s + 1]]
                 held = b"".join(data[p:p + n] for p, n in zip(places[part].tolist(), lengths[part].tolist(), strict=True))
                 yield _rows({"shard": [s], "chunk": [chunk], "ids": [owner[part].tobytes()], "places": [places[part].tobytes()],
                              "lengths": [lengths[part].tobytes()], "size": [len(held)], "data": [pa.compress(held, codec="zstd", asbytes=True)],
-                             "starts": [starts.tobytes()], "ends": [ends.tobytes()]})
-                starts = ends = starts[:0]  # sent once
+                             "starts": [starts.tobytes() if s == carrier else b""], "ends": [ends.tobytes() if s == carrier else b""]})
 
     per_chunk = anchors.groupBy("chunk").agg(F.collect_list(F.struct("grams", "frequent")).alias("known")).select(
         "chunk", F.col("known.grams").alias("grams"), F.col("known.frequent").alias("frequent"))
