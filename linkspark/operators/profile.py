@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.functions.columns import format_list, strip_lower, utc_date
-from linkspark.operators.skew import hot_keys, skew_join
+from linkspark.operators.skew import hot_ends, hot_keys, skew_join
 from linkspark.graph import (ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, LOCALIZES, TREATS,
                              Graph)
 
@@ -40,17 +40,23 @@ def _neighbors(edges: DataFrame, typed: bool) -> DataFrame:
 
 
 def _profile_lists(graph: Graph, anchors: DataFrame, typed: bool) -> DataFrame:
-    """``(anchor, drugs, genes, locations)`` for the anchors that have any named neighbour."""
-    nbrs = _neighbors(graph.edges, typed).join(anchors, "anchor", "left_semi").distinct()
+    """``(anchor, drugs, genes, locations)`` for the anchors that have any named neighbour.
+
+    Popular diseases and hub genes are found once, on the edges, and spread over many tasks in both joins.
+    """
+    hot = hot_ends(graph.edges.where(F.col("metaedge").isin(TREATS, ASSOCIATES, LOCALIZES)))
+    nbrs = skew_join(_neighbors(graph.edges, typed), anchors, "anchor", "left_semi",
+                     hot=hot.select(F.col("id").alias("anchor"))).distinct()
+    hot_nbrs = hot.select(F.col("id").alias("nbr"))
     nodes = graph.distinct_nodes().where(F.col("name").isNotNull())
     if typed:
         role_kind = (F.when(F.col("role") == "drugs", F.lit(COMPOUND))
                      .when(F.col("role") == "genes", F.lit(GENE)).otherwise(F.lit(ANATOMY)))
-        named = (nbrs.join(nodes.withColumnRenamed("id", "nbr"), "nbr")
+        named = (skew_join(nbrs, nodes.withColumnRenamed("id", "nbr"), "nbr", hot=hot_nbrs)
                  .where(F.col("kind") == role_kind)
                  .select("anchor", "role", "name").distinct())
     else:
-        named = (nbrs.join(nodes.select(F.col("id").alias("nbr"), "name"), "nbr")
+        named = (skew_join(nbrs, nodes.select(F.col("id").alias("nbr"), "name"), "nbr", hot=hot_nbrs)
                  .select("anchor", "role", "nbr", "name").distinct())
     return named.groupBy("anchor").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("role") == r, F.col("name")))).alias(r)

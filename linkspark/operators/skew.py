@@ -33,6 +33,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> Da
         F.col("_rows") >= hot_rows).select(*keys)
 
 
+def hot_ends(edges: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The ids with at least ``hot_rows`` edge rows at either end; at most ``2 * rows / hot_rows`` of them."""
+    ends = edges.select(F.explode(F.array("source", "target")).alias("id")).where(F.col("id").isNotNull())
+    return hot_keys(ends, ["id"], hot_rows)
+
+
 def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
               hot_rows: int = HOT_ROWS, salts: int = SALTS,
               hot: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ attached last, from the distinct node rows.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.graph import ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, Graph
+from linkspark.operators.skew import hot_ends, skew_join
 
 
 def node_by_id(graph: Graph, node_id: str, kind: str | None = None) -> DataFrame:
@@ -132,17 +132,50 @@ def typed_path_counts(graph: Graph, patterns: dict[str, tuple[Sequence[Hop], Seq
     ``patterns`` maps a name to hops and to the kinds of the nodes along them. Every id on a path is a
     node of the kind named, and none occurs twice. Repeated edges and nodes add nothing.
     """
-    found = []
-    for name, (hops, kinds) in (patterns or TREATMENT_PATTERNS).items():
-        ids = [f"n{i}" for i in range(len(kinds))]
-        paths = match_path(graph, None, hops, ids, kinds)
-        for a, b in itertools.combinations(ids, 2):
-            paths = paths.where(F.col(a) != F.col(b))
-        found.append(paths.groupBy(F.col(ids[0]).alias("compound"), F.col(ids[-1]).alias("disease"))
-                     .agg(F.count("*").alias("paths")).select(F.lit(name).alias("pattern"), "compound", "disease", "paths"))
+    hot = hot_ends(graph.edges)
+    found = [count_paths(graph, hops, kinds, hot).select(
+        F.lit(name).alias("pattern"), F.col("start").alias("compound"), F.col("end").alias("disease"), "paths")
+        for name, (hops, kinds) in (patterns or TREATMENT_PATTERNS).items()]
     return functools.reduce(DataFrame.unionByName, found)
 
 
+def count_paths(graph: Graph, hops: Sequence[Hop], kinds: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
+    """``(start, end, paths)``: the number of paths without a repeated id, counted hop by hop.
+
+    After each hop, paths that agree in both ends become one row with their number, so rows grow with the
+    pairs of ends and not with the paths. An id in between is kept beside them only if it is also a node of a
+    kind that comes later, as only then could the path meet it again. ``hot`` lists the ids whose rows
+    are spread over many tasks (see :func:`hot_ends`).
+    """
+    hot = hot_ends(graph.edges) if hot is None else hot
+    node_kinds = (graph.nodes.where(F.col("id").isNotNull() & F.col("kind").isin(list(set(kinds))))
+                  .groupBy("id").agg(F.collect_set("kind").alias("kinds")))
+
+    def typed(rows: DataFrame, column: str, place: int) -> DataFrame:
+        """Rows whose id has the kind of its place; ``<column>_again`` tells whether it can come back."""
+        later = F.array(*(F.lit(k) for k in kinds[place + 2:])).cast("array<string>")
+        known = node_kinds.where(F.array_contains("kinds", kinds[place])).select(
+            F.col("id").alias(column), F.arrays_overlap("kinds", later).alias(f"{column}_again"))
+        return skew_join(rows, known, column, hot=hot.select(F.col("id").alias(column)))
+
+    def step(place: int) -> DataFrame:
+        hop = hops[place]
+        near, far = ("source", "target") if hop.direction == "out" else ("target", "source")
+        rows = graph.edges.where((F.col("metaedge") == hop.metaedge) & (F.col("source") != F.col("target")))
+        return typed(rows.select(F.col(near).alias("end"), F.col(far).alias("next")).distinct(), "next", place + 1)
+
+    paths = typed(step(0).withColumnRenamed("end", "start"), "start", 0).select(
+        "start", F.col("next").alias("end"), F.col("next_again").alias("again"),
+        F.array().cast("array<string>").alias("passed"), F.lit(1).cast("long").alias("paths"))
+    for place in range(1, len(hops)):
+        longer = skew_join(paths, step(place), "end", hot=hot.select(F.col("id").alias("end"))).where(
+            (F.col("next") != F.col("start")) & ~F.array_contains("passed", F.col("next")))
+        passed = F.when(F.col("again"), F.array_append("passed", F.col("end"))).otherwise(F.col("passed"))
+        paths = (longer.groupBy("start", F.col("next").alias("end"), F.col("next_again").alias("again"), passed.alias("passed"))
+                 .agg(F.sum("paths").alias("paths")))
+    return paths.groupBy("start", "end").agg(F.sum("paths").alias("paths"))
+
+
 def union_matches(*branches: DataFrame) -> DataFrame:
     """Distinct union of branches with the same columns."""
     out = branches[0]

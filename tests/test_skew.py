@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linkspark.operators.skew import hot_keys, skew_join
+from linkspark.operators import profile
+from linkspark.operators.skew import hot_ends, hot_keys, skew_join
 
-from helpers import bag
+from helpers import bag, make_graph
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +35,16 @@ def test_same_rows_as_plain_join(sides, how):
 def test_hot_key_detection(sides):
     big, _ = sides
     assert [r.key for r in hot_keys(big, ["key"], 500).collect()] == ["hub"]
+
+
+@pytest.mark.parametrize("typed", [False, True])
+def test_profiles_spread_popular_diseases_and_hub_genes(spark, monkeypatch, capsys, typed):
+    edges = ", ".join(f"d1 DaG g{i}, d{i} DaG g1, c{i} CtD d1, d1 DlA a{i}" for i in range(1, 9))
+    names = " ".join(f"{k}{i}={k}-{i % 5}" for k in "cdga" for i in range(1, 9))
+    graph = make_graph(spark, names, edges)
+    plain = bag(profile.disease_profile(graph, typed).collect())
+    monkeypatch.setattr(profile, "hot_ends", lambda rows: hot_ends(rows, 8))
+    spread = profile.disease_profile(graph, typed)
+    assert bag(spread.collect()) == plain
+    spread.explain("formatted")
+    assert capsys.readouterr().out.count("_skew_salt") > 4

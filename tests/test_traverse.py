@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from linkspark.graph import EDGE_SCHEMA, NODE_SCHEMA, Graph
 from linkspark.operators import traverse as tr
+from linkspark.operators.skew import hot_ends
 
 from helpers import make_graph
 
@@ -64,3 +70,26 @@ def test_sets_sorting_and_slices(g, spark):
     assert [r.id for r in tr.slice_rows(nums, ["id"], 5, 3).collect()] == [5, 6, 7]
     grouped = tr.collect_names(tr.lookup_names(g, g.nodes).withColumn("k", F.lit(1)), "k")
     assert grouped.first().names == ["Beta", "G1", "G2", "alpha", "liver", "one", "two"]
+
+
+def test_path_counts_equal_a_walk_over_every_path(spark):
+    """Ids of two kinds may stand at two places of a pattern, but not at both in one path."""
+    rng = random.Random(3)
+    ids = [f"n{i}" for i in range(9)]
+    nodes = [(i, f"name {i}", k) for i in ids for k in rng.sample(["Compound", "Gene", "Anatomy", "Disease"], rng.choice([1, 2, 3]))]
+    codes = ["CuG", "AdG", "DlA", "DrD"]
+    edges = [(rng.choice(ids), rng.choice(codes), rng.choice(ids)) for _ in range(260)] + [(None, "CuG", "n1"), ("n1", "CuG", None)]
+    graph = Graph(spark.createDataFrame(nodes + nodes[:3] + [(None, None, "Gene")], NODE_SCHEMA), spark.createDataFrame(edges, EDGE_SCHEMA))
+    patterns = {"three": ([tr.Hop("CuG"), tr.Hop("AdG", "in"), tr.Hop("DlA", "in")], ["Compound", "Gene", "Anatomy", "Disease"]),
+                "four": ([tr.Hop("CuG"), tr.Hop("AdG", "in"), tr.Hop("DlA", "in"), tr.Hop("DrD")], ["Compound", "Gene", "Anatomy", "Disease", "Disease"])}
+    known, is_a = set(edges), {(i, k) for i, _, k in nodes}
+    for hops, kinds in patterns.values():
+        expected = Counter()
+        for path in itertools.permutations(ids, len(kinds)):
+            if all((i, k) in is_a for i, k in zip(path, kinds, strict=True)) and all(
+                    ((a, h.metaedge, b) if h.direction == "out" else (b, h.metaedge, a)) in known
+                    for a, b, h in zip(path, path[1:], hops, strict=False)):
+                expected[path[0], path[-1]] += 1
+        assert expected
+        for hot in (None, hot_ends(graph.edges, 50)):  # no id is hot, and some are
+            assert {(r.start, r.end): r.paths for r in tr.count_paths(graph, hops, kinds, hot).collect()} == expected
