@@ -14,8 +14,8 @@ for _first, _last in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
     _IN_WORD[_first:_last + 1] = True
 
 # An odd multiplier has an inverse modulo 2**64, which turns prefix sums into word hashes.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     """``base ** 0`` to ``base ** (count - 1)``, modulo 2**64."""
     factors = np.full(count, base, np.uint64)
     factors[:1] = 1
@@ -47,8 +47,8 @@ class Words:
 
 def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of every span; spans are not empty and begin after the first byte."""
-    sums = np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), dtype=np.uint64)
-    return mix((sums[ends - 1] - sums[begins - 1]) * _powers(_INVERSE, len(data))[begins])
+    sums = np.cumsum(_BYTE_VALUES[data] * powers(BASE, len(data)), dtype=np.uint64)
+    return mix((sums[ends - 1] - sums[begins - 1]) * powers(_INVERSE, len(data))[begins])
 
 
 def join_bytes(texts: list[str]) -> tuple[bytes, np.ndarray]:

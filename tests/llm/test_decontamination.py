@@ -27,6 +27,20 @@ def plain_copies(text: str | None, items: list[tuple[str, str]]) -> tuple[int, i
     return len(own), len(hit), sorted(found)
 
 
+def plain_matches(own: list[str], items: list[tuple[str, str]]) -> list[tuple[int, int]]:
+    """Ranges that equal a passage of 13 words or more, or a whole shorter item, and lie in no longer one."""
+    found = set()
+    for _, item in items:
+        w = words(item)
+        for i, j in ((i, j) for i in range(len(own)) for j in range(len(w))):
+            n = 0
+            while i + n < len(own) and j + n < len(w) and own[i + n] == w[j + n]:
+                n += 1
+            if n >= min(13, len(w)):
+                found.add((i, i + n))
+    return sorted((a, b) for a, b in found if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in found))
+
+
 def sample(rng: random.Random) -> tuple[list[tuple[int, str | None]], list[tuple[str, str]]]:
     vocabulary = ["a", "B", "b", "é", "Ü", "x1", "the", "_", "--"]
     def text(n):
@@ -50,6 +64,10 @@ def test_copies_equal_a_search_of_every_window(spark):
         assert {r.doc_id: (r.found.n_words, r.found.n_hit, r.found["items"]) for r in rows} == expected
         for r in rows:
             assert sum(x.end - x.start for x in r.found.runs) == r.found.n_hit
+            own = words(dict(docs)[r.doc_id])
+            assert [(m.start, m.end) for m in r.found.matches] == plain_matches(own, items)
+            for m in r.found.matches:
+                assert words(dict(items)[m["item"]])[m.item_start:m.item_start + m.end - m.start] == own[m.start:m.end]
 
 
 def test_removal_keeps_clean_rows_and_all_columns(spark):
@@ -60,3 +78,11 @@ def test_removal_keeps_clean_rows_and_all_columns(spark):
     assert sorted(r.copies or "" for r in dc.remove_contaminated(docs, bench).collect()) == ["", "b", "c"]
     assert dc.remove_contaminated(docs, bench.limit(0)).count() == 4
     assert dc.remove_contaminated(docs.limit(0), bench).count() == 0
+
+
+def test_one_word_repeated_for_ever_ends_soon(spark):
+    docs = spark.createDataFrame([(1, "so " * 300_000), (1, "so " * 300_000)], "doc_id int, text string")
+    bench = spark.createDataFrame([("a", "so " * 2000), ("b", "so " * 20)], "item_id string, text string")
+    for row in dc.mark_copies(docs, bench, "found").collect():
+        assert (row.found.n_hit, row.found["items"]) == (300_000, ["a", "b"])
+        assert {m.end - m.start for m in row.found.matches} == {2000}
