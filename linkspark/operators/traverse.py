@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkspark.graph import ANATOMY, ASSOCIATES, COMPOUND, DISEASE, GENE, Graph
 from linkspark.operators.skew import hot_ends, skew_join
+from linkspark.session import cut_lineage
 
 
 def node_by_id(graph: Graph, node_id: str, kind: str | None = None) -> DataFrame:
@@ -132,10 +133,13 @@ def typed_path_counts(graph: Graph, patterns: dict[str, tuple[Sequence[Hop], Seq
     ``patterns`` maps a name to hops and to the kinds of the nodes along them. Every id on a path is a
     node of the kind named, and none occurs twice. Repeated edges and nodes add nothing.
     """
-    hot = hot_ends(graph.edges)
+    patterns = patterns or TREATMENT_PATTERNS
+    codes = {hop.metaedge for hops, _ in patterns.values() for hop in hops}
+    # Every join of every pattern asks for the hot ids, so they are found and stored once.
+    hot = cut_lineage(hot_ends(graph.edges.where(F.col("metaedge").isin(sorted(codes)))))
     found = [count_paths(graph, hops, kinds, hot).select(
         F.lit(name).alias("pattern"), F.col("start").alias("compound"), F.col("end").alias("disease"), "paths")
-        for name, (hops, kinds) in (patterns or TREATMENT_PATTERNS).items()]
+        for name, (hops, kinds) in patterns.items()]
     return functools.reduce(DataFrame.unionByName, found)
 
 
