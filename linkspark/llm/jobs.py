@@ -80,8 +80,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and report each one's place and checksum from them."""
-    files = token_files.write_token_files(_table(spark, folder, "documents"), work_path(spark, "token-files"), vocabulary(), END_ID)
-    return token_files.read_token_files(spark, files)
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, vocabulary(), END_ID)
+    return token_files.read_token_files(spark, path)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

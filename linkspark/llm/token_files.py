@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -87,21 +86,14 @@ def count_ids(encoded: DataFrame, width: str, size: int) -> np.ndarray:
     return counts
 
 
-@dataclass(frozen=True)
-class TokenFiles:
-    """A folder of token files and the id of each frequency rank, needed to read them."""
-
-    path: str
-    id_of_rank: np.ndarray
-
-
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text") -> TokenFiles:
+                      text_col: str = "text") -> None:
     """Write the ids of all documents in ascending order of ``id_col`` as token files.
 
     A null or empty text has the end id only. Null ids come first; documents with one id are
     ordered by their tokens. The ids are computed once and kept beside the files, as both
-    counting and sorting need them.
+    counting and sorting need them. ``path`` gets two tables: ``blocks``, and ``ranks`` with the id of
+    each frequency rank, so the folder is all that a reader needs.
     """
     spark = docs.sparkSession
     size = max(word_ids(vocabulary).tokenizer.get_vocab_size(), end_id + 1)
@@ -112,6 +104,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     id_of_rank = np.argsort(-count_ids(encoded, width, size), kind="stable")
     rank_of_id = np.empty(size, np.uint32)
     rank_of_id[id_of_rank] = np.arange(size, dtype=np.uint32)
+    spark.createDataFrame(pa.table({"rank": np.arange(size), "id": id_of_rank})).coalesce(1).write.parquet(f"{path}/ranks")
     ranks = spark.sparkContext.broadcast(rank_of_id)
     id_type = encoded.schema[id_col].dataType
 
@@ -142,19 +135,19 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     schema = StructType([StructField("shard", IntegerType()), StructField("start", LongType()), StructField("names", ArrayType(id_type)),
                          StructField("sizes", ArrayType(LongType())), StructField("control", BinaryType()), StructField("data", BinaryType())])
     (encoded.repartitionByRange(F.col(id_col).asc_nulls_first(), F.xxhash64("ids")).sortWithinPartitions(F.col(id_col).asc_nulls_first(), "ids")
-     .select(id_col, "ids").mapInArrow(run, schema).write.option("compression", "none").parquet(path))
-    return TokenFiles(path, id_of_rank)
+     .select(id_col, "ids").mapInArrow(run, schema).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
-def read_token_files(spark: SparkSession, files: TokenFiles, id_col: str = "doc_id") -> DataFrame:
-    """``(id_col, start, n_tokens, ids_crc32)`` of every document, decoded from its token file.
+def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
+    """``(id_col, start, n_tokens, ids_crc32)`` of every document, decoded from the token files in ``path``.
 
     ``start`` counts the ids of all documents before it; ``ids_crc32`` covers its ids as little-endian
     unsigned 32-bit numbers."""
-    blocks = spark.read.parquet(files.path)
+    blocks = spark.read.parquet(f"{path}/blocks")
     shards = blocks.groupBy("shard").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    id_of_rank = spark.sparkContext.broadcast(files.id_of_rank.astype("<u4"))
+    ranks = spark.read.parquet(f"{path}/ranks").orderBy("rank").toArrow()  # one row for each id of the vocabulary
+    id_of_rank = spark.sparkContext.broadcast(ranks.column("id").to_numpy().astype("<u4"))
 
     def run(batches):
         for batch in batches:

@@ -85,14 +85,15 @@ def test_byte_coding_round_trip(values):
 def test_files_give_back_ids_in_document_order(spark, vocabulary, expected, tmp_path, monkeypatch, block):
     monkeypatch.setattr(token_files, "BLOCK_IDS", block)
     docs = spark.createDataFrame([(len(TEXTS) - i, t, 0) for i, t in enumerate(TEXTS)], "doc_id int, text string, start int").repartition(3)
-    rows = token_files.read_token_files(spark, token_files.write_token_files(docs, f"{tmp_path}/t", vocabulary, 2)).collect()
+    token_files.write_token_files(docs, f"{tmp_path}/t", vocabulary, 2)
+    rows = token_files.read_token_files(spark.newSession(), f"{tmp_path}/t").collect()
     at, want = 0, {}
     for i in reversed(range(len(TEXTS))):
         want[len(TEXTS) - i] = (at, len(expected[i]), crc(expected[i]))
         at += len(expected[i])
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in rows} == want
-    empty = token_files.write_token_files(docs.limit(0), f"{tmp_path}/e", vocabulary, 2)
-    assert token_files.read_token_files(spark, empty).count() == 0
+    token_files.write_token_files(docs.limit(0), f"{tmp_path}/e", vocabulary, 2)
+    assert token_files.read_token_files(spark, f"{tmp_path}/e").count() == 0
 
 
 @pytest.mark.parametrize("counts, most", [
