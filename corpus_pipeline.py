@@ -2,15 +2,19 @@
 
 Toxic documents go, passages that earlier documents already have are cut out, one document of each group
 of near-duplicates stays, documents that benchmark items leak into go, and the rest is packed.
-Every stage is stored before the next one reads it, so a failed run can go on from there.
+Every stage is stored before the next one reads it, so a run with a name can go on after its last
+finished stage. Rows with null ids, repeated ids or null texts pass through all stages like others; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkspark.llm import decontamination, jaccard_join, jobs, line_dedup, packing, toxicity
-from linkspark.session import work_path
+from linkspark.session import checkpoint_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,11 +52,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; each is written as Parquet and read again."""
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The folder of a complete attempt at a stage under ``path``, if there is one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((str(f.getPath().getParent()) for f in found or ()), default=None)
+
+
+def run(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``folder``; each is written as Parquet and read again.
+
+    A second run with the same ``name`` takes the stages that the first one finished as they are, so
+    a name stands for one state of the documents. Each attempt at a stage writes a folder of its own.
+    """
+    root = f"{checkpoint_root(spark)}/corpus-runs/{name or uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        path = work_path(spark, f"corpus-{name}")
-        stage(spark, docs, folder).write.parquet(path)
+    for stage_name, stage in STAGES:
+        path = finished(spark, f"{root}/{stage_name}")
+        if path is None:
+            path = f"{root}/{stage_name}/{uuid.uuid4().hex}"
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
