@@ -148,7 +148,7 @@ def count_paths(graph: Graph, hops: Sequence[Hop], kinds: Sequence[str], hot: Da
 
     After each hop, paths that agree in both ends become one row with their number, so rows grow with the
     pairs of ends and not with the paths. An id in between is kept beside them only if it is also a node of a
-    kind that comes later, as only then could the path meet it again. ``hot`` lists the ids whose rows
+    kind that comes later, as only then could the path meet it again. ``hot`` lists the ids whose paths
     are spread over many tasks (see :func:`hot_ends`).
     """
     hot = hot_ends(graph.edges) if hot is None else hot
@@ -160,7 +160,7 @@ def count_paths(graph: Graph, hops: Sequence[Hop], kinds: Sequence[str], hot: Da
         later = F.array(*(F.lit(k) for k in kinds[place + 2:])).cast("array<string>")
         known = node_kinds.where(F.array_contains("kinds", kinds[place])).select(
             F.col("id").alias(column), F.arrays_overlap("kinds", later).alias(f"{column}_again"))
-        return skew_join(rows, known, column, hot=hot.select(F.col("id").alias(column)))
+        return rows.join(known, column)  # one row per id: nothing is multiplied, and adaptive execution splits hubs
 
     def step(place: int) -> DataFrame:
         hop = hops[place]

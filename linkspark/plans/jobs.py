@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkspark.graph import load_graph, read_table
-from linkspark.operators import (classify, degrees, enrichment, inventory, outdated, profile, repair, repurpose,
-                                 side_effects, sketches, similarity, traverse, treatments, algorithms, feed)
+from linkspark.operators import (algorithms, classify, degrees, enrichment, feed, inventory, outdated, profile, repair,
+                                 repurpose, shortlist, side_effects, similarity, sketches, traverse, treatments)
 from linkspark.session import work_path
 from linkspark.sources import lookup, store
 
@@ -156,6 +156,18 @@ def pivot_genes(spark: SparkSession, folder: str) -> DataFrame:
     return repurpose.pivot_genes(_edges(spark, folder))
 
 
+def shortlist_treatments(spark: SparkSession, folder: str) -> DataFrame:
+    return shortlist.shortlist_treatments(load_graph(spark, folder))
+
+
+def backtest_repurposing_rule(spark: SparkSession, folder: str) -> DataFrame:
+    return shortlist.backtest_repurposing_rule(load_graph(spark, folder).edges)
+
+
+def disease_target_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return shortlist.disease_target_distance(load_graph(spark, folder).edges)
+
+
 def typed_path_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traverse.typed_path_counts(load_graph(spark, folder))
 

@@ -9,8 +9,8 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from linkspark.graph import Graph, load_graph, read_table
-from linkspark.operators import outdated, repair, side_effects, treatments
+from linkspark.graph import EDGE_SCHEMA, Graph, load_graph, read_table
+from linkspark.operators import outdated, repair, shortlist, side_effects, treatments
 from linkspark.operators.enrichment import hypergeometric_tail
 from linkspark.plans import jobs
 
@@ -102,3 +102,13 @@ def test_repair_rules_in_order(spark, tmp_path):
     # two spellings with capitals leave the code open
     assert {tuple(r) for r in broken.collect()} == {("Compound::1", None, "Gene::1", "no code"), ("Compound::1", "cbg", "Gene::1", "unknown code"),
                                                     ("Compound::1", "cbg", "Gene::2", "unknown end, unknown code")}
+
+
+def test_target_distances_equal_a_walk_from_gene_to_gene(spark):
+    edges = [(f"g{i}", "GiG", f"g{i + 1}") for i in range(6)] + [("g9", "GiG", "g0"), ("g0", "GiG", "g0"), ("g20", "GiG", "g21")]
+    edges += [("c", "CbG", "g0"), ("c", "CbG", "g5"), ("c", "CuG", "g20")]
+    edges += [("Disease::d", "DaG", f"g{i}") for i in (0, 1, 2, 3, 20, 30)] + [("g3", "DaG", "Disease::d"), ("g9", "DaG", "Disease::e"), ("g1", "DaG", "g2"), ("Disease::d", "DaG", "Disease::e")]
+    for rows in (edges, edges * 2, [(b, m, a) if m == "GiG" else (a, m, b) for a, m, b in edges]):
+        found = shortlist.disease_target_distance(spark.createDataFrame(rows, EDGE_SCHEMA)).collect()
+        assert {(r.disease, r.distance, r.genes) for r in found} == {
+            ("Disease::d", 0, 1), ("Disease::d", 1, 1), ("Disease::d", 2, 2), ("Disease::d", None, 2), ("Disease::e", 1, 1)}

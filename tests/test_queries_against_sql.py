@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from linkspark.operators import (algorithms, classify, degrees, enrichment, feed, inventory, outdated, profile,
-                                 repair, repurpose, side_effects, similarity, traverse)
+                                 repair, repurpose, shortlist, side_effects, similarity, traverse)
 from linkspark.plans import jobs, streams
 from linkspark.sources import lookup, store_sql
 
@@ -52,6 +52,8 @@ CASES = {
     "repurposing_candidates_typed": (jobs.repurposing_candidates_typed,
                                      repurpose.REPURPOSING_CANDIDATES_TYPED_SQL),
     "repurposing_pairs_typed": (jobs.repurposing_pairs_typed, repurpose.REPURPOSING_PAIRS_TYPED_SQL),
+    "shortlist_treatments": (jobs.shortlist_treatments, shortlist.SHORTLIST_TREATMENTS_SQL),
+    "backtest_repurposing_rule": (jobs.backtest_repurposing_rule, shortlist.BACKTEST_REPURPOSING_RULE_SQL),
     "typed_path_counts": (jobs.typed_path_counts, traverse.TYPED_PATH_COUNTS_SQL),
     "pivot_genes": (jobs.pivot_genes, repurpose.PIVOT_GENES_SQL),
     "numbered_candidates": (jobs.numbered_candidates, repurpose.NUMBERED_CANDIDATES_SQL),
