@@ -6,6 +6,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from linkspark.llm import jaccard_join, line_dedup, winnowing
 from linkspark.llm.jaccard_join import keep_one_per_group, near_duplicates
 
@@ -27,7 +29,7 @@ def plain_lines(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
 
 
-def plain_cut(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
+def plain_cut(docs: list[tuple[int, str | None]], min_chars: int = line_dedup.MIN_CHARS) -> dict[int, str | None]:
     """Remove later windows of three lines one document at a time."""
     lines = {i: plain_lines(t) for i, t in docs if t is not None}
     norm = {i: [x.strip().lower() for x in own] for i, own in lines.items()}
@@ -40,13 +42,15 @@ def plain_cut(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
                 covered[i] |= {at, at + 1, at + 2}
         for _, near in itertools.groupby(enumerate(sorted(covered[i])), lambda x: x[1] - x[0]):
             run = {k for _, k in near}
-            if sum(len(lines[i][k]) for k in run) < line_dedup.MIN_CHARS:
+            if sum(len(lines[i][k]) for k in run) < min_chars:
                 covered[i] -= run
     return {i: None if t is None else re.sub(r"^\s", "", "".join(x for k, x in enumerate(lines[i]) if k not in covered[i]))
             if covered[i] else t for i, t in docs}
 
 
-def test_later_passages_go_and_everything_else_stays(spark):
+@pytest.mark.parametrize("frequent", [2, line_dedup.FREQUENT_COUNT])
+def test_later_passages_go_and_everything_else_stays(spark, monkeypatch, frequent):
+    monkeypatch.setattr(line_dedup, "FREQUENT_COUNT", frequent)
     rng = random.Random(2)
     sentences = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta", "é"], k=rng.randint(1, 6))).capitalize() + "." for _ in range(12)]
     docs = [(i, "".join(rng.choice(sentences) + rng.choice([" ", "\n", "\n\n"]) for _ in range(rng.randint(0, 30)))) for i in range(60)]
@@ -55,6 +59,10 @@ def test_later_passages_go_and_everything_else_stays(spark):
     rows = line_dedup.remove_repeated_lines(table.repartition(5)).collect()
     assert {r.doc_id: r.text for r in rows} == plain_cut(docs)
     assert {r.row_key for r in rows} == {"c"} and len(rows) == len(docs)
+    short = line_dedup.remove_repeated_lines(table, min_chars=0).collect()
+    assert {r.doc_id: r.text for r in short} == plain_cut(docs, 0) != plain_cut(docs)
+    copies = table.unionAll(table).unionAll(table).repartition(7)
+    assert {(r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(copies).collect()} == set(plain_cut(docs).items())
     assert line_dedup.remove_repeated_lines(table.limit(0)).count() == 0
     odd = spark.createDataFrame([(None, docs[0][1]), (1, docs[0][1]), (1, docs[0][1])], "doc_id int, text string")
     assert line_dedup.remove_repeated_lines(odd).count() == 3
