@@ -24,14 +24,18 @@ LONG_LINE = 20
 # A line begins at a line feed, and also after a sentence: web text often has whole paragraphs in
 # one line, and a copied passage may begin in the middle of one.
 _SPACES = " \t\n\x0b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-_MORE_TEXT = rf"[{_SPACES}&&[^\r\n]]*[^{_SPACES}]"  # in the same line
-_LINE_START = rf"(?=[\r\n]{_MORE_TEXT})|(?<=[.!?])(?=[{_SPACES}]{_MORE_TEXT})(?![\r\n])"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # the same, for patterns
+_MORE_TEXT = rf"[{_SPACE}&&[^\r\n]]*[^{_SPACE}]"  # in the same line
+_LINE_START = rf"(?=[\r\n]{_MORE_TEXT})|(?<=[.!?])(?=[{_SPACE}]{_MORE_TEXT})(?![\r\n])"
 # Long lines also end after words of certain lengths and after the commas and stops of scripts without
 # spaces. This depends on the text around such a place only, so copies are cut alike inside any sentence.
-_CHOSEN_END = (rf"(?=\s{_MORE_TEXT})(?![\r\n])(?:(?<=\s\S{{6}})|(?<=\S{{10}}))"
-               rf"|(?<=[、。！，？])(?={_MORE_TEXT})")
-_LINE = (rf"(?s)[{_SPACES}]*+(?:.{{1,{LONG_LINE}}}?(?:{_LINE_START})"
-         rf"|.{{{LONG_LINE},}}?(?:{_LINE_START}|{_CHOSEN_END}|(?!.)))|.+")
+# The tests that fail at most places come first, as they run at every character.
+_STOPS = "、。！，？"
+_LONG_END = (rf"(?=\s)(?:(?=[\r\n]{_MORE_TEXT})|(?![\r\n])(?:(?<=\s\S{{6}})|(?<=\S{{10}}))(?=\s{_MORE_TEXT}))"
+             rf"|(?<=[.!?{_STOPS}])(?:(?=[{_SPACE}]{_MORE_TEXT})(?![\r\n])|(?<=[{_STOPS}])(?={_MORE_TEXT}))|\z")
+_NO_START_NEAR = rf"[^.!?\r\n]{{{LONG_LINE + 1}}}"
+_LINE = (rf"(?s)[{_SPACE}]*+(?:(?!{_NO_START_NEAR}).{{1,{LONG_LINE}}}?(?:{_LINE_START})"
+         rf"|.{{{LONG_LINE},}}?(?:{_LONG_END}))|.+")
 
 
 def _lines(text: Column) -> Column:
