@@ -19,8 +19,13 @@ from linkspark.streaming import requests as request_streams
 from linkspark.streaming import scoring
 
 
+def _files(folder: str, name: str) -> str:
+    """The table as a path pattern: a stream then takes a single file as well as a folder of part files."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_streams.feed_stream(spark, folder, "edge_feed.parquet")
+    return feed_streams.feed_stream(spark, _files(folder, "edge_feed"))
 
 
 def ingest_edge_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +61,7 @@ def top_compounds_live(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_profile_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "request_answers")
-    stream = request_streams.request_stream(spark, folder, "profile_requests.parquet")
+    stream = request_streams.request_stream(spark, _files(folder, "profile_requests"))
     q = request_streams.answer_requests(stream, load_graph(spark, folder), f"{root}/out",
                                         f"{root}/checkpoint", f"{root}/index")
     q.awaitTermination()
@@ -68,7 +73,7 @@ def score_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "record_scores")
     records = read_table(spark, folder, "diagnosis_records")
     classify.fit_and_predict(classify.random_forest(), records, f"{root}/model")
-    stream = scoring.record_stream(spark, folder, records.schema, "diagnosis_records.parquet")
+    stream = scoring.record_stream(spark, _files(folder, "diagnosis_records"), records.schema)
     scoring.score_records(stream, f"{root}/model", f"{root}/out", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
     return scoring.read_scores(spark, f"{root}/out")
 

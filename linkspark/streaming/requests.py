@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from linkspark.graph import Graph
 from linkspark.operators.profile import answer_from_index, profile_index
 from linkspark.sources.store import path_exists
+from linkspark.streaming.feed import read_sink
 
 REQUEST_SCHEMA = "request_id bigint, disease_id string, asked_at timestamp"
-ANSWER_COLUMNS = ["request_id", "disease_id", "found", "disease", "drugs", "genes", "locations"]
+ANSWER_SCHEMA = ("request_id bigint, disease_id string, found boolean, disease string, "
+                 "drugs array<string>, genes array<string>, locations array<string>")
 
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -56,4 +58,4 @@ def answer_requests(stream: DataFrame, graph: Graph, out: str, checkpoint: str,
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*ANSWER_COLUMNS)
+    return read_sink(spark, out, ANSWER_SCHEMA).drop("epoch")

@@ -20,6 +20,7 @@ from linkspark.streaming import requests as request_streams
 
 from helpers import bag, duck
 
+from linkspark.plans import streams
 from linkspark.plans.streams import FEED_WINDOW_COUNTS_SQL, TOP_COMPOUNDS_LIVE_SQL
 
 
@@ -125,7 +126,17 @@ def test_request_stream_equals_batch_answers(spark, sf001, tmp_path):
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_named_jobs_stream_tables_of_several_files(spark, tmp_path):
+    spark.createDataFrame([("Disease::1", "gout", "Disease")], "id string, name string, kind string").write.parquet(f"{tmp_path}/bio_nodes.parquet")
+    spark.createDataFrame([], "source string, metaedge string, target string").write.parquet(f"{tmp_path}/bio_edges.parquet")
+    asked = spark.range(8).selectExpr("id AS request_id", "'Disease::1' AS disease_id", "timestamp_seconds(id) AS asked_at")
+    asked.repartition(4).write.parquet(f"{tmp_path}/profile_requests.parquet")
+    answers = streams.answer_profile_requests_stream(spark, str(tmp_path))
+    assert sorted((r.request_id, r.disease) for r in answers.collect()) == [(i, "gout") for i in range(8)]
+
+
 def test_sinks_without_data_read_as_empty(spark, tmp_path):
+    assert request_streams.read_answers(spark, str(tmp_path / "none")).count() == 0
     assert feed_streams.read_ingested(spark, str(tmp_path / "none")).count() == 0
     feed_streams._write_epoch(spark.createDataFrame([], feed_streams.WINDOW_SCHEMA), str(tmp_path / "w"), 0)
     assert feed_streams.read_latest_snapshot(spark, str(tmp_path / "w"), feed_streams.WINDOW_SCHEMA).count() == 0
