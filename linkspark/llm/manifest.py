@@ -94,7 +94,7 @@ def _fold_blocks(nodes: DataFrame, done: int) -> tuple[DataFrame, DataFrame]:
     rows = cut_lineage(rows)
     place = F.col("node.slot").bitwiseAND((1 << BLOCK_LEVELS) - 1).cast("int")
     siblings = F.array(*(F.get(F.col(f"level{k}"), F.shiftright(place, k).bitwiseXOR(F.lit(1))) for k in range(BLOCK_LEVELS)))
-    used = F.least(F.lit(BLOCK_LEVELS), F.col("height") - done)
+    used = F.greatest(F.lit(0), F.least(F.lit(BLOCK_LEVELS), F.col("height") - done))  # a small tree may have ended below
     proofs = (rows.withColumn("node", F.explode("slots"))
               .select("grp", F.col("node.slot").alias("slot"), F.slice(siblings, F.lit(1), used).alias("siblings")))
     return proofs, rows.select("grp", "height", F.col("block").alias("slot"), F.get(f"level{BLOCK_LEVELS}", F.lit(0)).alias("digest"))

@@ -33,6 +33,12 @@ def test_tree_of_more_than_one_block(spark):
     assert verify(docs, manifest).where("verified").count() == 2500
 
 
+def test_small_group_beside_one_of_more_than_one_block(spark):
+    docs = spark.range(1503).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.when(F.col("id") < 3, "de").otherwise("en").alias("lang"),
+                                    F.lit(1).cast("long").alias("n_chars"), F.lit("x").alias("text"))
+    assert verify(docs, build_manifest(docs)).where("verified").count() == 1503
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", "en", 3, "one"), (1, "a", "en", 3, "one"), (2, None, "en", None, None), (None, "b", None, 0, ""),
             (7, "c", "de", 4, "first"), (7, "c", "de", 5, "second"), (9, "é", "", 9, "long " * 100_000)]
