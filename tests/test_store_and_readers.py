@@ -215,3 +215,12 @@ def test_quarantine_reports_and_version_order_are_stored(spark, tmp_path):
     versions = [store.import_graph(graph, str(tmp_path / "graph")).version for _ in range(3)]
     assert versions == sorted(versions) and store.current_version(spark, str(tmp_path / "graph")) == versions[-1]
     assert spark.read.parquet(f"{tmp_path}/graph/v={versions[-1]}/conflicts").count() == 1
+
+
+def test_headers_are_found_without_sorting_all_lines(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("x\ty\r\n1\t2\r\n", newline="")
+    (tmp_path / "b.tsv").write_text("x\ty\n3\t4\n", newline="")
+    (tmp_path / "c.tsv").write_text("y\tx\n", newline="")
+    found = text.files_by_header(spark, str(tmp_path))
+    assert {header: len(files) for header, files in found.items()} == {"x\ty": 2, "y\tx": 1}
+    assert "SortAggregate" not in text.first_lines(spark, str(tmp_path))._jdf.queryExecution().toString()
