@@ -21,18 +21,22 @@ _PART = "_range_part"
 _TIE = "_range_tie"
 
 
-#: Input bytes for which one range is made.
+#: Input bytes and rows for which one range is made; short rows compress so well that bytes alone tell too little.
 RANGE_BYTES = 128 << 20
+RANGE_ROWS = 2_000_000
 # A source that cannot tell its size reports one above this.
 UNKNOWN_BYTES = 1 << 60
 
 
-def range_count(df: DataFrame) -> int:
-    """How many ranges to sort ``df`` in: one per core at least, more as the input grows."""
+def range_count(df: DataFrame, rows: int | None = None) -> int:
+    """How many ranges to sort ``df`` in: one per core at least, more as the input grows.
+
+    ``rows`` is the number of rows to sort, if it is known or not that of ``df``."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     known = sum(s for s in sizes if s < UNKNOWN_BYTES)
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-known // RANGE_BYTES))
+    rows = df.count() if rows is None else rows
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-known // RANGE_BYTES), -(-rows // RANGE_ROWS))
 
 
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
@@ -43,11 +47,9 @@ def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
     the rows are dealt out by them, and the ranges after it, so that every use sees the same
     ids and ranges, even when a task is re-run after an executor is lost.
     """
-    n = partitions or range_count(df)
-    tagged = (cut_lineage(df.withColumn(_TIE, F.monotonically_increasing_id()))
-              .repartitionByRange(n, *order, F.col(_TIE))
-              .withColumn(_PART, F.spark_partition_id()))
-    return cut_lineage(tagged)
+    tied = cut_lineage(df.withColumn(_TIE, F.monotonically_increasing_id()))
+    n = partitions or range_count(df, tied.count())
+    return cut_lineage(tied.repartitionByRange(n, *order, F.col(_TIE)).withColumn(_PART, F.spark_partition_id()))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], partitions: int | None = None,

@@ -75,7 +75,7 @@ def store_links(graph: Graph, path: str, files: int | None = None) -> DataFrame:
     named = skew_join(known, names.withColumnRenamed("id", "neighbor"), "neighbor", "left")
     rows = named.withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
     return store_ordered(rows.select("id", "direction", "metaedge", "neighbor", "copies", "names"), path, "id",
-                         ["id", "direction", "metaedge", "neighbor"], files or range_count(graph.edges))
+                         ["id", "direction", "metaedge", "neighbor"], files or range_count(graph.edges, links.count()))
 
 
 def node_links(spark: SparkSession, path: str, node_id: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkspark.graph import EDGE_SCHEMA, NODE_SCHEMA, Graph, load_graph
+from linkspark.operators import ordering
 from linkspark.operators.degrees import node_degrees
 from linkspark.sources import lookup, store
 
@@ -60,3 +61,9 @@ def test_codes_and_kinds_keep_their_text(spark, tmp_path):
         assert report.untyped_rows == codes.count(None)
         assert bag(store.read_store_nodes(spark, f"{folder}/store").collect()) == bag(nodes.collect())
         assert bag(store.resume_edge_import(graph, f"{folder}/batched", batch_rows=1, batches_per_job=1).collect()) == typed
+
+
+def test_more_rows_are_sorted_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 10)
+    assert ordering.range_count(spark.range(1000)) == 100
+    assert ordering.range_count(spark.range(5), 2000) == 200
