@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 5_000_000
+HOT_ROWS = 1_000_000
 SALTS = 64
 _SALT = "_skew_salt"
 

@@ -48,3 +48,7 @@ def test_profiles_spread_popular_diseases_and_hub_genes(spark, monkeypatch, caps
     assert bag(spread.collect()) == plain
     spread.explain("formatted")
     assert capsys.readouterr().out.count("_skew_salt") > 4
+
+
+def test_a_key_with_a_million_rows_is_hot(spark):
+    assert hot_keys(spark.range(1_000_000).select(F.lit("hub").alias("key")), ["key"]).count() == 1
