@@ -22,6 +22,7 @@ from linkspark.graph import (ANATOMY, ANATOMY_DOWN, ANATOMY_UP, COMPOUND, COMPOU
                              COMPOUND_UP, DISEASE, GENE, LOCALIZES, TREATS, Graph)
 from linkspark.operators.ordering import number_rows
 from linkspark.operators.skew import hot_keys, skew_join
+from linkspark.session import cut_lineage
 
 
 def _regulation_rows(edges: DataFrame, up: str, down: str, end: str, *more: str) -> DataFrame:
@@ -160,12 +161,20 @@ def numbered_candidates(graph: Graph) -> DataFrame:
                        ).select("position", "total", "compound", "compound_name")
 
 
-def new_repurposing_pairs(edges: DataFrame, added: DataFrame) -> DataFrame:
+def new_repurposing_pairs(edges: DataFrame, added: DataFrame, hub_compounds: int = 1000, hubs: int = 4) -> DataFrame:
     """Pairs gained (``added``) or lost (``removed``) when ``added`` edges join the graph.
 
     One run over all edges finds both lists: ``old`` follows every step and tells whether the
     edges from before are enough for it.
+
+    A hub gene pairs nearly every compound it has with nearly every disease. Up to ``hubs`` genes with at
+    least ``hub_compounds`` compounds are therefore followed to their diseases once for each group of compounds
+    that share them, not once for each compound. All rows are dealt out by compound before these
+    pairs are listed, so the pairs themselves are never shuffled or sorted.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, pair = ["gene", "direction"], ["compound", "disease"]
+
     def steps(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.max("old").alias("old"))
 
@@ -173,19 +182,51 @@ def new_repurposing_pairs(edges: DataFrame, added: DataFrame) -> DataFrame:
         rows = every.where(F.col("metaedge") == code)
         return steps(rows.select(F.col("source").alias(source), F.col("target").alias(target), "old"), source, target)
 
+    # The few edge types used here are stored, since every step below reads them.
     every = edges.withColumn("old", F.lit(True)).unionByName(added.withColumn("old", F.lit(False)))
-    compounds = steps(_regulation_rows(every, COMPOUND_UP, COMPOUND_DOWN, "compound", "old"), "compound", "gene", "direction")
-    anatomies = steps(_regulation_rows(every, ANATOMY_UP, ANATOMY_DOWN, "anatomy", "old"), "anatomy", "gene", "direction")
+    every = cut_lineage(every.where(F.col("metaedge").isin(COMPOUND_UP, COMPOUND_DOWN, ANATOMY_UP, ANATOMY_DOWN, LOCALIZES, TREATS)))
+    compounds = steps(_regulation_rows(every, COMPOUND_UP, COMPOUND_DOWN, "compound", "old"), "compound", *key)
+    anatomies = (steps(_regulation_rows(every, ANATOMY_UP, ANATOMY_DOWN, "anatomy", "old"), "anatomy", *key)
+                 .withColumnRenamed("old", "old_too"))
+    places = coded(LOCALIZES, "disease", "anatomy").withColumnRenamed("old", "old_too")
     both = (F.col("old") & F.col("old_too")).alias("old")
-    reach = steps(skew_join(compounds, anatomies.withColumnRenamed("old", "old_too"), ["gene", "direction"], hot=_hot_genes(every))
+
+    hub_genes = (compounds.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("rows")).where(F.col("rows") >= hub_compounds)
+                 .orderBy(F.desc("rows"), *key).limit(hubs).select(*key, F.lit(True).alias("hub")))
+    compounds = compounds.join(F.broadcast(hub_genes), key, "left")
+    at_hub = F.col("hub").isNotNull() & F.col("compound").isNotNull()
+
+    # Diseases of each group of compounds with the same hub genes.
+    groups = (compounds.where(at_hub).repartition(parts, "compound").groupBy("compound")
+              .agg(F.sort_array(F.collect_list(F.struct(*key, "old"))).alias("hub_genes")))
+    of_hub = steps(anatomies.join(F.broadcast(hub_genes), key).withColumnRenamed("old_too", "old").join(places, "anatomy")
+                   .select(*key, "disease", both), *key, "disease").withColumnRenamed("old", "old_too")
+    of_group = steps(groups.select("hub_genes").distinct().select("hub_genes", F.inline("hub_genes")).join(of_hub, key)
+                     .select("hub_genes", "disease", both), "hub_genes", "disease")
+    unknown = groups.join(F.broadcast(of_group.where(F.col("disease").isNull())), "hub_genes").select(*pair, "old")
+
+    # Pairs by way of all other genes, and treatments.
+    reach = steps(skew_join(compounds.where(~at_hub).drop("hub"), anatomies, key, hot=_hot_genes(every))
                   .select("compound", "anatomy", both), "compound", "anatomy")
-    places = coded(LOCALIZES, "disease", "anatomy").withColumnRenamed("old", "old_too")
-    pairs = steps(reach.join(places, "anatomy").select("compound", "disease", both), "compound", "disease")
-    treated = coded(TREATS, "compound", "disease").withColumnRenamed("old", "treated_before")
+    others = reach.join(places, "anatomy").select(*pair, both).unionByName(unknown)
+    treated = coded(TREATS, *pair).dropna(subset=pair).withColumnRenamed("old", "treated_before")
+    known = (others.unionByName(treated, allowMissingColumns=True).repartition(parts, "compound").groupBy(*pair)
+             .agg(F.max("old").alias("old"), F.max("treated_before").alias("treated_before")))
+
+    # These may have a way through a hub gene too; all other pairs of a hub gene are new if that way is.
+    of_group = of_group.withColumnRenamed("old", "old_too")
+    known_pairs = (known.join(groups, "compound", "left").join(F.broadcast(of_group), ["hub_genes", "disease"], "left")
+                   .select(*pair, F.greatest("old", "old_too").alias("old"), "treated_before").where(F.col("old").isNotNull()))
     before = F.col("old") & ~F.coalesce("treated_before", F.lit(False))
     after = F.col("treated_before").isNull()
-    return (pairs.join(treated, ["compound", "disease"], "left").where(before != after)
-            .select("compound", "disease", F.when(after, F.lit("added")).otherwise(F.lit("removed")).alias("change")))
+    changed = known_pairs.where(before != after).select(*pair, F.when(after, F.lit("added")).otherwise(F.lit("removed")).alias("change"))
+    new_of_group = (of_group.where(~F.col("old_too") & F.col("disease").isNotNull()).groupBy("hub_genes")
+                    .agg(F.collect_list("disease").alias("new")))
+    listed = known.groupBy("compound").agg(F.collect_list("disease").alias("known"))
+    new_at_hubs = (groups.join(listed, "compound", "left").join(F.broadcast(new_of_group), "hub_genes")
+                   .select("compound", F.explode(F.array_except("new", F.coalesce("known", F.array().cast("array<string>")))).alias("disease"),
+                           F.lit("added").alias("change")))
+    return changed.unionByName(new_at_hubs)
 
 
 def approx_repurposing_pair_count(edges: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from linkspark.operators import profile
+from linkspark.operators import profile, repurpose
 from linkspark.operators.skew import hot_ends, hot_keys, skew_join
 
 from helpers import bag, make_graph
@@ -52,3 +54,17 @@ def test_profiles_spread_popular_diseases_and_hub_genes(spark, monkeypatch, caps
 
 def test_a_key_with_a_million_rows_is_hot(spark):
     assert hot_keys(spark.range(1_000_000).select(F.lit("hub").alias("key")), ["key"]).count() == 1
+
+
+def test_new_pairs_of_a_hub_gene_are_not_shuffled(spark, capsys):
+    graph = make_graph(spark, "c1=one", "c1 CuG g1, c2 CuG g2, c5 CdG g2, a1 AdG g1, a2 AdG g2, a2 AuG g2, "
+                       "d1 DlA a1, d2 DlA a2, d3 DlA a1, c1 CtD d1, c2 CtD d2")
+    added = make_graph(spark, "c1=one", "c2 CuG g1, c3 CuG g1, c3 CdG g2, c4 CuG g2, c1 CtD d3, c3 CtD d1, d4 DlA a1").edges
+    hubs = repurpose.new_repurposing_pairs(graph.edges, added, hub_compounds=2, hubs=1)
+    short = {(r.compound[-2:], r.disease[-2:], r.change) for r in hubs.collect()}
+    assert short == {("c1", "d3", "removed"), ("c1", "d4", "added"), ("c2", "d1", "added"), ("c2", "d3", "added"), ("c2", "d4", "added"),
+                     ("c3", "d2", "added"), ("c3", "d3", "added"), ("c3", "d4", "added"), ("c4", "d2", "added")}
+    none = repurpose.new_repurposing_pairs(graph.edges, added, hub_compounds=99)
+    assert bag(none.collect()) == bag(hubs.collect())
+    repurpose.new_repurposing_pairs(graph.edges, added).explain()
+    assert not re.search(r"Join \[compound#\d+, disease#\d+\]", capsys.readouterr().out)
