@@ -95,13 +95,12 @@ def dedupe_edges(edges: DataFrame) -> DataFrame:
 def metagraph_summary(edges: DataFrame) -> DataFrame:
     """Edge rows, distinct edges, sources and targets per (source kind, metaedge, target kind).
 
-    Rows are first reduced to distinct ``(kinds, source, target)`` with their counts; the
-    group-level distinct counts then run over that much smaller table.
+    Rows are first reduced to distinct edges with their counts; the group-level distinct counts then run
+    over that much smaller table. The kinds follow from the ids and are added after that, so that no
+    task has to hold them for each edge.
     """
-    keyed = edges.select(id_kind("source").alias("source_kind"), "metaedge",
-                         id_kind("target").alias("target_kind"), "source", "target")
-    pairs = keyed.groupBy("source_kind", "metaedge", "target_kind", "source", "target").agg(
-        F.count("*").alias("n"))
+    pairs = edges.groupBy("source", "metaedge", "target").agg(F.count("*").alias("n")).select(
+        id_kind("source").alias("source_kind"), "metaedge", id_kind("target").alias("target_kind"), "source", "target", "n")
     return pairs.groupBy("source_kind", "metaedge", "target_kind").agg(
         F.sum("n").cast("bigint").alias("edge_rows"),
         F.count("*").alias("distinct_edges"),

@@ -9,13 +9,15 @@ gene to disease. Ids and names are made up for the test.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from linkspark.operators import degrees, inventory, profile, repurpose
 from linkspark.sources import store
 
-from helpers import make_graph
+from helpers import bag, make_graph
 
 SAMPLE_NODES = "a1=liver, d1=one, g1=G1, c1=First, c2=Second"
 SAMPLE_EDGES = "d1 DdG g1, c2 CbG g1, c2 CrC c1, c1 CtD d1, c1 CuG g1, d1 DlA a1, a1 AdG g1"
@@ -112,3 +114,11 @@ def test_dangling_and_counts(corner):
     assert [(r.source, r.missing_end) for r in dangling] == [("Compound::c9", "source")]
     counts = inventory.graph_counts(corner).first()
     assert tuple(counts) == (13, 13, 20, 19, 1)
+
+
+def test_schema_summary_holds_only_the_edge_for_each_distinct_edge(spark, capsys):
+    graph = make_graph(spark, "c1=one", "c1 CuG g1, c1 CuG g1, c2 CuG g1, c1 CbG g1")
+    summary = inventory.metagraph_summary(graph.edges)
+    assert bag(summary.collect()) == bag([("Compound", "CuG", "Gene", 3, 2, 2, 1), ("Compound", "CbG", "Gene", 1, 1, 1, 1)])
+    summary.explain()
+    assert re.search(r"keys=\[source#\d+, metaedge#\d+, target#\d+\]", capsys.readouterr().out)
