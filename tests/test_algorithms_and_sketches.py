@@ -39,6 +39,15 @@ def test_pagerank_matches_power_iteration(graph, hot_rows):
     assert max(abs(got[v] - r[index[v]]) / r[index[v]] for v in ids) < 1e-4
 
 
+def test_links_are_numbers_in_the_order_of_the_ids(graph):
+    vertices, links = algorithms._numbered_links(graph)
+    number = {r.id: r.n for r in vertices.collect()}
+    assert sorted(number, key=number.get) == sorted(number) and len(set(number.values())) == len(number)
+    assert {(r.u, r.v) for r in links.collect()} == {
+        (number[r.source], number[r.target]) for r in graph.edges.collect()
+        if r.source in number and r.target in number and r.source != r.target}
+
+
 def test_connected_components_match_union_find(spark):
     nodes = [(f"N::{i:02d}", None, "N") for i in range(12)]
     edges = [("N::05", "x", "N::03"), ("N::03", None, "N::07"), ("N::07", "x", "N::05"),
