@@ -16,16 +16,6 @@ from linkspark.operators.skew import HOT_ROWS, SALTS, content_salt
 from linkspark.session import cut_lineage
 
 
-def _links(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """Distinct vertex ids and distinct directed links between two different vertices."""
-    vertices = graph.node_ids()
-    links = (graph.edges.select("source", "target").distinct()
-             .where(F.col("source") != F.col("target"))
-             .join(vertices.select(F.col("id").alias("source")), "source", "left_semi")
-             .join(vertices.select(F.col("id").alias("target")), "target", "left_semi"))
-    return vertices, links
-
-
 def _numbered_links(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """Distinct vertices ``(id, n)``, numbered in the order of their ids, and the links ``(u, v)`` between two
     different ones by number, repeats included.
@@ -101,13 +91,14 @@ def pagerank(graph: Graph, damping: float = 0.85, tol: float = 1e-6, max_iter: i
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)``: weakly connected components labelled by their smallest id."""
-    vertices, links = _links(graph)
-    roots = component_roots(links.select(F.col("source").alias("u"), F.col("target").alias("v")))
-    labelled = (vertices.join(roots.withColumnRenamed("vertex", "id"), "id", "left")
-                .select("id", F.coalesce("root", "id").alias("component")))
+    vertices, links = _numbered_links(graph)
+    roots = component_roots(links)
+    labelled = (vertices.join(roots.withColumnRenamed("vertex", "n"), "n", "left")
+                .select("id", F.coalesce("root", "n").alias("root")))
     # Saved, so that adaptive execution can split the join on the component most vertices share.
-    sizes = cut_lineage(labelled.groupBy("component").agg(F.count("*").alias("size")))
-    return labelled.join(sizes, "component").select("id", "component", "size")
+    sizes = cut_lineage(labelled.groupBy("root").agg(F.count("*").alias("size"))
+                        .join(vertices.select(F.col("n").alias("root"), F.col("id").alias("component")), "root"))
+    return labelled.join(sizes, "root").select("id", "component", "size")
 
 
 # DuckDB statement over views named after the tables; the recursive walk is only for checking.
