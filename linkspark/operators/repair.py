@@ -6,25 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkspark.graph import ASSOCIATES, Graph
-from linkspark.operators.inventory import flag_known_ends
-from linkspark.operators.skew import skew_join
+from linkspark.operators.skew import hot_keys, skew_join
 
 EDGE = ["source", "metaedge", "target"]
 
 
 def _stripped(end: str) -> Column:
-    return F.regexp_replace(end, r"^[\t-\r ]+|[\t-\r ]+$", "")
+    return F.btrim(end, F.lit("\t\n\v\f\r "))
 
 
 def _capital(code: str) -> Column:
     return F.col(code).rlike("[A-Z]")
 
 
-def _mend_end(edges: DataFrame, nodes: DataFrame, end: str) -> DataFrame:
-    """Take white space off an end, unless a node has exactly this padded id."""
-    padded = nodes.where(F.col("id") != _stripped("id")).select(F.col("id").alias(end)).distinct().withColumn("_own", F.lit(True))
-    return (skew_join(edges, padded, end, "left").withColumn(end, F.when(F.col("_own"), F.col(end)).otherwise(_stripped(end)))
-            .drop("_own"))
+def _mend_end(edges: DataFrame, graph: Graph, end: str) -> DataFrame:
+    """Take white space off an end, unless a node has exactly this padded id, and add whether it is ``<end>_known``.
+
+    One lookup by the id without white space answers both. Hub ids are counted in the edge table itself, not in ``edges``,
+    which would run the lookups before this one again.
+    """
+    ids = graph.nodes.groupBy(_stripped("id").alias(end)).agg(
+        F.max(F.col("id") == _stripped("id")).alias("_plain"), F.collect_set(F.when(F.col("id") != _stripped("id"), F.col("id"))).alias("_padded"))
+    hot = hot_keys(graph.edges.select(_stripped(end).alias(end)), [end])
+    written = F.coalesce(F.col(f"delivered.{end}"), F.col(end))
+    own = F.coalesce(F.array_contains("_padded", written), F.lit(False))
+    return (skew_join(edges.withColumn(end, _stripped(end)), ids, end, "left", hot=hot)
+            .select(*[c for c in edges.columns if c != end], F.when(own, written).otherwise(F.col(end)).alias(end),
+                    (own | F.coalesce("_plain", F.lit(False))).alias(f"{end}_known")))
 
 
 def _mend_code(edges: DataFrame) -> DataFrame:
@@ -36,19 +44,22 @@ def _mend_code(edges: DataFrame) -> DataFrame:
 
 
 def mend_edges(graph: Graph) -> DataFrame:
-    """Every edge row as ``delivered``, its mended columns, and the ``reason`` why it is still broken, or null.
+    """Every edge row with its mended columns and, if it is still broken, the ``reason`` and the row as ``delivered``.
 
     In order: padded ends lose their white space if that makes them a node id, codes get their capitals back, and
-    associations written from gene to disease are turned round.
+    associations written from gene to disease are turned round. Only rows with a fault carry a copy of what was
+    delivered through the lookups, so that sorting the others takes half the memory.
     """
-    edges = graph.edges.select(*EDGE, F.struct(*EDGE).alias("delivered"))
-    mended = _mend_code(_mend_end(_mend_end(edges, graph.nodes, "source"), graph.nodes, "target"))
+    faulty = (F.col("source") != _stripped("source")) | (F.col("target") != _stripped("target")) | ~_capital("metaedge")
+    edges = graph.edges.select(*EDGE, F.when(faulty, F.struct(*EDGE)).alias("delivered"))
+    mended = _mend_end(_mend_end(_mend_code(edges), graph, "source"), graph, "target")
     turned = (F.col("metaedge") == ASSOCIATES) & F.col("source").startswith("Gene::") & F.col("target").startswith("Disease::")
-    mended = mended.select("delivered", F.when(turned, F.col("target")).otherwise(F.col("source")).alias("source"), "metaedge",
-                           F.when(turned, F.col("source")).otherwise(F.col("target")).alias("target"))
     reason = F.concat_ws(", ", F.when(~F.col("source_known") | ~F.col("target_known"), "unknown end"),
                          F.when(F.col("metaedge").isNull(), "no code").when(~_capital("metaedge"), "unknown code"))
-    return flag_known_ends(mended, graph.nodes).select("delivered", *EDGE, F.when(reason != "", reason).alias("reason"))
+    return mended.select(F.when(reason != "", F.coalesce("delivered", F.struct(*EDGE))).alias("delivered"),
+                         F.when(turned, F.col("target")).otherwise(F.col("source")).alias("source"), "metaedge",
+                         F.when(turned, F.col("source")).otherwise(F.col("target")).alias("target"),
+                         F.when(reason != "", reason).alias("reason"))
 
 
 def repair_edges(graph: Graph, store: str) -> tuple[DataFrame, DataFrame]:
@@ -58,11 +69,12 @@ def repair_edges(graph: Graph, store: str) -> tuple[DataFrame, DataFrame]:
     their reason. Repairing the repaired edges again changes none of them.
     """
     spark = graph.edges.sparkSession
-    rows = mend_edges(graph).withColumn("broken", F.col("reason").isNotNull())
-    rows.write.partitionBy("broken").parquet(f"{store}/rows")
+    rows = mend_edges(graph)
+    rows.write.parquet(f"{store}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{store}/rows")
-    rows.where("not broken").groupBy(*EDGE).agg(F.count("*").alias("copies")).write.parquet(f"{store}/edges")
-    return spark.read.parquet(f"{store}/edges"), rows.where("broken").select("delivered.*", "reason")
+    rows.where("reason IS NULL").groupBy(*EDGE).agg(F.count("*").alias("copies")).write.parquet(f"{store}/edges")
+    rows.where("reason IS NOT NULL").select("delivered.*", "reason").write.parquet(f"{store}/broken")
+    return spark.read.parquet(f"{store}/edges"), spark.read.parquet(f"{store}/broken")
 
 
 REPAIR_EDGES_SQL = r"""

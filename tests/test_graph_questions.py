@@ -104,6 +104,13 @@ def test_repair_rules_in_order(spark, tmp_path):
                                                     ("Compound::1", "cbg", "Gene::2", "unknown end, unknown code")}
 
 
+def test_only_broken_rows_keep_what_was_delivered(spark):
+    graph = Graph(spark.createDataFrame([("a", "a", "k"), ("b", "b", "k")], "id string, name string, kind string"),
+                  spark.createDataFrame([("a", "XyZ", "b"), (" a", "xyz", "b"), (" a", "XyZ", "c")], EDGE_SCHEMA))
+    assert {(r.source, r.metaedge, r.target, r.delivered and tuple(r.delivered), r.reason) for r in repair.mend_edges(graph).collect()} == {
+        ("a", "XyZ", "b", None, None), ("a", "XyZ", "c", (" a", "XyZ", "c"), "unknown end")}
+
+
 def test_target_distances_equal_a_walk_from_gene_to_gene(spark):
     edges = [(f"g{i}", "GiG", f"g{i + 1}") for i in range(6)] + [("g9", "GiG", "g0"), ("g0", "GiG", "g0"), ("g20", "GiG", "g21")]
     edges += [("c", "CbG", "g0"), ("c", "CbG", "g5"), ("c", "CuG", "g20")]
