@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkspark.graph import read_table
-from linkspark.operators import classify
+from linkspark.operators import classify, forests
 from linkspark.plans import jobs, streams
 from linkspark.streaming import scoring
 
@@ -31,6 +32,41 @@ def test_depth_is_chosen_on_train_rows_and_tested_once(spark, records, tmp_path)
     assert per_id.where("folds > 1").count() == 0
 
 
+def test_all_depths_are_read_off_trees_grown_once(spark, records, tmp_path, monkeypatch):
+    grown, grow_level = [], forests.grow_level
+    monkeypatch.setattr(forests, "grow_level", lambda blocks, splits, *rest: grown.append(len(splits)) or grow_level(blocks, splits, *rest))
+    rows = classify.tune_random_forest(records, str(tmp_path / "model"), depths=(2, 4), num_trees=15).collect()
+    assert grown == [0, 1, 2, 3]
+    train = classify.spread(classify.with_folds(classify.training_sets(records)[0]))
+    alone = forests.fold_accuracies(train, (2,), 15, classify.SEED)
+    assert rows[0]["cv_accuracy"] == pytest.approx(sum(alone[2]) / 3, abs=1e-12)
+    monkeypatch.setattr(forests, "COUNTERS", 1 << 13)
+    assert forests.fold_accuracies(train, (2,), 15, classify.SEED) == alone
+
+
+def test_fold_accuracies_are_those_of_spark_forests(spark, records):
+    train = classify.spread(classify.with_folds(classify.training_sets(records)[0]))
+    found = forests.fold_accuracies(train, (3, 6), 60, classify.SEED)
+    for depth in (3, 6):
+        for fold in range(3):
+            model = classify.random_forest(60).setMaxDepth(depth).fit(train.where(F.col("fold") != fold))
+            right = classify.predict(model, train.where(F.col("fold") == fold)).agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
+            assert found[depth][fold] == pytest.approx(right, abs=0.02)
+
+
+def test_best_split_and_shared_leaves():
+    # One tree, one tried feature: bin 0 holds 4 records of label 0, bin 1 holds 1 and 5 of labels 0 and 1.
+    counts = np.zeros((1, 1, forests.BINS, 2), int)
+    counts[0, 0, 0], counts[0, 0, 1] = (4, 0), (1, 5)
+    split = forests.best_splits(counts, np.array([[7]])).iloc[0]
+    assert (split["feature"], split["cut"]) == (7, 1)
+    assert split[["left0", "left1", "right0", "right1"]].tolist() == [4, 0, 1, 5]
+    array = np.array
+    splits = [(array([[0]]), array([[1]]))]
+    assert forests.leaf_shares([array([[[5, 5]]]), array([[[4, 0], [1, 5]]])], splits, 1).tolist() == [[0, 5 / 6]]
+    assert forests.leaf_shares([array([[[7, 3]]]), array([[[4, 0], [3, 3]]])], splits, 1).tolist() == [[0.3, 0.3]]
+
+
 def test_screening_catches_malignant_records(spark, records, tmp_path):
     rows = classify.screen_records(records, str(tmp_path / "model"), num_trees=20).collect()
     share = {label: sum(r["flagged"] for r in rows if r["label"] == label) / sum(r["label"] == label for r in rows) for label in (0, 1)}
